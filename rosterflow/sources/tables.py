@@ -49,12 +49,21 @@ def replace_table(df: DataFrame, table: str, location_root: str) -> int:
     return rows
 
 
+def table_location(spark: SparkSession, table: str) -> str:
+    """The storage folder the catalog records for ``table``."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where(F.col("col_name") == "Location").collect()
+    if not rows:
+        raise ValueError(f"{table} has no location")
+    return rows[0]["data_type"]
+
+
 def replace_partitions(df: DataFrame, table: str, partition_col: str, location: str) -> int:
     """Overwrite only the ``partition_col`` values present in ``df``; other days stay.
 
-    The table is created partitioned by ``partition_col`` on first use.
-    Rerunning a day replaces that day's rows, so a restart neither loses nor
-    doubles a day.
+    The table is created partitioned by ``partition_col`` at ``location`` on
+    first use.  Rows are written with dynamic partition overwrite, then the
+    catalog picks up new partitions.  Rerunning a day replaces that day's
+    rows, so a restart neither loses nor doubles a day.
     """
     spark = df.sparkSession
     namespace, _ = _split_name(table)
@@ -70,9 +79,13 @@ def replace_partitions(df: DataFrame, table: str, partition_col: str, location:
     seen = Observation("rows_written")
     (
         ordered.observe(seen, F.count(F.lit(1)).alias("rows"))
-        .write.option("partitionOverwriteMode", "dynamic")
-        .insertInto(table, overwrite=True)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(table_location(spark, table))
     )
+    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    spark.sql(f"REFRESH TABLE {table}")
     return int(seen.get["rows"])
 
 
