@@ -10,7 +10,8 @@ from rosterflow.jobs import sql as S
 from rosterflow.operators.duplicates import duplicate_rows, first_copies
 from rosterflow.operators.profile import late_rows, null_counts, range_violations as out_of_range
 from rosterflow.schemas import COMPANIES, COMPANY_FIELDS, PERSON_FIELDS, PERSONS
-from rosterflow.sources.landing import read_companies, read_persons
+from rosterflow.operators.runs import latest_loads
+from rosterflow.sources.landing import read_companies, read_persons, read_task_runs
 
 # Ranges (both ends included) that the daily job's sources promise.
 PERSON_RANGES = {"age": (22, 65), "salary": (40000, 150000)}
@@ -83,6 +84,23 @@ def _range_sql(table: str, ranges: dict) -> str:
 RANGE_VIOLATIONS_SQL = _range_sql("persons", PERSON_RANGES) + " UNION ALL " + _range_sql("companies", COMPANY_RANGES)
 
 
+def _after_load_sql(table: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, t.batch_date, l.loaded_at,
+       count(*) FILTER (WHERE t.landed_at > l.loaded_at) AS rows_after_load
+FROM {table} t JOIN loads l ON l.logical_date = t.batch_date
+GROUP BY t.batch_date, l.loaded_at
+"""
+
+
+ROWS_LANDED_AFTER_LOAD_SQL = (
+    "WITH r AS (SELECT DISTINCT * FROM task_runs), loads AS ("
+    "SELECT logical_date, max(ended_at) AS loaded_at FROM r "
+    "WHERE task_id = 'load' AND lower(state) = 'success' AND ended_at IS NOT NULL GROUP BY logical_date)"
+    + _after_load_sql("persons") + " UNION ALL " + _after_load_sql("companies")
+)
+
+
 def duplicate_person_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Person rows repeating an earlier row's nine content columns."""
     return duplicate_rows(read_persons(spark, landing_dir), PERSON_FIELDS)
@@ -128,3 +146,25 @@ def late_rows_per_batch(spark: SparkSession, landing_dir: str) -> DataFrame:
     return late_rows(read_persons(spark, landing_dir), "persons").unionByName(
         late_rows(read_companies(spark, landing_dir), "companies")
     )
+
+
+def _after_load(rows: DataFrame, loads: DataFrame, table_name: str) -> DataFrame:
+    joined = rows.select("batch_date", "landed_at").join(
+        F.broadcast(loads.select(F.col("logical_date").alias("batch_date"), "loaded_at")), "batch_date"
+    )
+    return joined.groupBy("batch_date", "loaded_at").agg(
+        F.sum(F.when(F.col("landed_at") > F.col("loaded_at"), 1).otherwise(0)).cast("bigint").alias("rows_after_load")
+    ).select(F.lit(table_name).alias("table_name"), "batch_date", "loaded_at", "rows_after_load")
+
+
+def rows_landed_after_load(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per table and logical day: rows that landed after that day's last successful load.
+
+    Those rows are missing from the stored table until the day is reloaded.
+    The run log has one row per day at most after aggregation, a size bound
+    that does not grow with the landed data, so it is broadcast.
+    """
+    loads = latest_loads(read_task_runs(spark, landing_dir))
+    return _after_load(read_persons(spark, landing_dir), loads, "persons").unionByName(
+        _after_load(read_companies(spark, landing_dir), loads, "companies")
+    )

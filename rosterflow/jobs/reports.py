@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterflow.jobs import sql as S
@@ -58,6 +58,11 @@ UNION ALL
 SELECT 'salary', bin + 1, CAST(NULL AS VARCHAR), bin_start, bin_end, employee_count FROM hs
 """
 )
+SALARY_BRACKET_SHARE_BY_COMPANY_SIZE_SQL = S.EMPLOYEES_CTE + """
+SELECT company_size, salary_bracket, count(*) AS employee_count,
+       count(*) / sum(count(*)) OVER (PARTITION BY company_size) AS share
+FROM employees GROUP BY company_size, salary_bracket
+"""
 SALARY_SUMMARY_BY_COMPANY_SIZE_SQL = S.EMPLOYEES_CTE + """
 SELECT company_size, count(*) AS employee_count, count(salary) AS salary_count,
        min(salary) AS min_salary, max(salary) AS max_salary,
@@ -149,3 +154,15 @@ def salary_summary_by_company_size(spark: SparkSession, landing_dir: str) -> Dat
 def _exact_mean(c: str):
     """Mean of the non-null values from an exact integer sum, divided once in double."""
     return F.sum(F.col(c).cast("bigint")).cast("double") / F.count(c).cast("double")
+
+
+def salary_bracket_share_by_company_size(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Each company size's employees split by salary bracket, as counts and shares of the size.
+
+    The shares are computed on the aggregated cross-count (at most one row
+    per size and bracket), so sizes of very different head counts compare
+    directly.
+    """
+    counted = count_by(merged_employees(spark, landing_dir), ["company_size", "salary_bracket"])
+    total = F.sum("employee_count").over(Window.partitionBy("company_size"))
+    return counted.withColumn("share", F.col("employee_count").cast("double") / total.cast("double"))

@@ -14,20 +14,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def histogram_range(df: DataFrame, value: str) -> tuple[float, float]:
-    """(lo, hi) of the non-null values, widened as NumPy does.
+def histogram_ranges(df: DataFrame, values: Sequence[str]) -> dict[str, tuple[float, float]]:
+    """(lo, hi) of the non-null values of each column, widened as NumPy does.
 
-    One aggregate pass that returns two numbers to the driver.
+    One aggregate pass for all columns; two numbers per column reach the driver.
     """
-    v = F.col(value).cast("double")
-    ok = v.isNotNull() & ~F.isnan(v)
-    row = df.select(F.min(F.when(ok, v)).alias("lo"), F.max(F.when(ok, v)).alias("hi")).first()
-    lo, hi = row["lo"], row["hi"]
-    if lo is None:
-        return 0.0, 1.0
-    if lo == hi:
-        return lo - 0.5, hi + 0.5
-    return float(lo), float(hi)
+    aggs = []
+    for i, value in enumerate(values):
+        v = F.col(value).cast("double")
+        ok = v.isNotNull() & ~F.isnan(v)
+        aggs += [F.min(F.when(ok, v)).alias(f"lo{i}"), F.max(F.when(ok, v)).alias(f"hi{i}")]
+    row = df.agg(*aggs).first()
+    out = {}
+    for i, value in enumerate(values):
+        lo, hi = row[f"lo{i}"], row[f"hi{i}"]
+        if lo is None:
+            out[value] = (0.0, 1.0)
+        elif lo == hi:
+            out[value] = (lo - 0.5, hi + 0.5)
+        else:
+            out[value] = (float(lo), float(hi))
+    return out
+
+
+def histogram_range(df: DataFrame, value: str) -> tuple[float, float]:
+    """(lo, hi) of the non-null values of one column, widened as NumPy does."""
+    return histogram_ranges(df, [value])[value]
 
 
 def bin_index(value: Column, lo: float, hi: float, bins: int) -> Column:

@@ -29,19 +29,26 @@ def default_buckets(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def cut_points(df: DataFrame, key: str, buckets: int) -> list:
-    """Strictly increasing cut points splitting ``key`` into about equal buckets.
+def cut_points_and_count(df: DataFrame, key: str, buckets: int) -> tuple[list, int]:
+    """Strictly increasing cut points splitting ``key`` into about equal buckets, and the row count.
 
-    One pass over the key column only; returns at most ``buckets - 1`` values,
-    so the list the driver holds is bounded by the parallelism, not the data.
+    One aggregate pass over the key column only; the driver receives at most
+    ``buckets - 1`` values, a list bounded by the parallelism, not the data.
     """
-    if buckets <= 1:
-        return []
-    probs = [i / buckets for i in range(1, buckets)]
-    raw = df.approxQuantile(key, probs, 1.0 / (4 * buckets))
+    probs = [i / buckets for i in range(1, buckets)] or [0.5]
+    row = df.agg(
+        F.percentile_approx(F.col(key), probs, 4 * buckets).alias("cuts"),
+        F.count(F.lit(1)).alias("n"),
+    ).first()
+    raw = (row["cuts"] or []) if buckets > 1 else []
     integral = isinstance(df.schema[key].dataType, T.IntegralType)
     cuts = sorted({int(c) if integral else c for c in raw if c is not None})
-    return cuts
+    return cuts, int(row["n"])
+
+
+def cut_points(df: DataFrame, key: str, buckets: int) -> list:
+    """Cut points of ``key`` for ``buckets`` buckets (see ``cut_points_and_count``)."""
+    return cut_points_and_count(df, key, buckets)[0]
 
 
 def bucket_of(c: Column, cuts: Sequence) -> Column:
@@ -66,15 +73,19 @@ def rank_within(
     name: str = "pos",
     first_name: str | None = None,
     buckets: int | None = None,
+    counts: dict | None = None,
 ) -> DataFrame:
     """Add ``name``: the 1-based rank of ``order_by`` within each group of ``by``.
 
     ``order_by`` must be unique within a group and never NULL.  Groups compare
     NULLs as equal.  With ``first_name`` the group's smallest ``order_by`` is
-    added too.  The rank is a BIGINT.
+    added too.  The rank is a BIGINT.  When ``counts`` is given, the input's
+    row count (known from the cut-point pass) is stored under ``counts[name]``.
     """
     n_buckets = buckets or default_buckets(df)
-    cuts = cut_points(df, order_by, n_buckets)
+    cuts, n_rows = cut_points_and_count(df, order_by, n_buckets)
+    if counts is not None:
+        counts[name] = n_rows
     keyed = df.withColumn(_BUCKET, bucket_of(F.col(order_by), cuts))
     group_cols: list[str] = []
     if by:
@@ -101,6 +112,8 @@ def rank_within(
     return out.drop(_BUCKET, _GROUP, _OFFSET)
 
 
-def with_ordinal(df: DataFrame, order_by: str, name: str = "pos", buckets: int | None = None) -> DataFrame:
+def with_ordinal(
+    df: DataFrame, order_by: str, name: str = "pos", buckets: int | None = None, counts: dict | None = None
+) -> DataFrame:
     """Number all rows 1..n without gaps in ascending ``order_by``."""
-    return rank_within(df, order_by, (), name=name, buckets=buckets)
+    return rank_within(df, order_by, (), name=name, buckets=buckets, counts=counts)

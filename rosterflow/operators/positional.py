@@ -14,6 +14,7 @@ def zip_join(
     right_order: str,
     name: str = "pos",
     buckets: int | None = None,
+    counts: dict | None = None,
 ) -> DataFrame:
     """Pair the i-th row of ``left`` with the i-th row of ``right``.
 
@@ -21,8 +22,13 @@ def zip_join(
     rank present on both sides, so surplus rows of the longer side are
     dropped.  Column names other than the order columns must not clash.
     The equi-join on the dense rank lets the planner (and AQE at run time)
-    choose between a sort-merge and a broadcast join.
+    choose between a sort-merge and a broadcast join.  With ``counts`` the
+    two input row counts are stored under "left" and "right".
     """
-    ranked_left = with_ordinal(left, left_order, name=name, buckets=buckets)
-    ranked_right = with_ordinal(right, right_order, name=name, buckets=buckets)
+    seen_left: dict = {}
+    seen_right: dict = {}
+    ranked_left = with_ordinal(left, left_order, name=name, buckets=buckets, counts=seen_left)
+    ranked_right = with_ordinal(right, right_order, name=name, buckets=buckets, counts=seen_right)
+    if counts is not None:
+        counts["left"], counts["right"] = seen_left[name], seen_right[name]
     return ranked_left.join(ranked_right, name, "inner")

@@ -70,13 +70,16 @@ def build_employees(
     companies_enriched: DataFrame,
     order_by: str = "src_pos",
     buckets: int | None = None,
+    counts: dict | None = None,
 ) -> DataFrame:
     """Pair the i-th person with the i-th company (both in ``order_by`` order).
 
     employee_id = i from 1; surplus rows of the longer side are dropped; the
     person keeps its own email and country, the company contributes its name,
-    email, cleaned industry and bands.
+    email, cleaned industry and bands.  With ``counts`` the enriched input
+    row counts are stored under "enriched_persons" and "enriched_companies".
     """
+    seen: dict = {}
     zipped = zip_join(
         _person_side(persons_enriched, order_by),
         _company_side(companies_enriched, order_by),
@@ -84,7 +87,10 @@ def build_employees(
         "_c_order",
         name="pos",
         buckets=buckets,
+        counts=seen,
     )
+    if counts is not None:
+        counts["enriched_persons"], counts["enriched_companies"] = seen["left"], seen["right"]
     return project_employee(zipped)
 
 

@@ -47,13 +47,8 @@ def run_pipeline(
     year = current_year() if as_of_year is None else as_of_year
     persons_enriched = enrich_persons(persons)
     companies_enriched = enrich_companies(companies, year)
-    employees = build_employees(persons_enriched, companies_enriched)
-    counts = {
-        "persons": persons.count(),
-        "companies": companies.count(),
-        "enriched_persons": persons_enriched.count(),
-        "enriched_companies": companies_enriched.count(),
-    }
+    counts = {"persons": persons.count(), "companies": companies.count()}
+    employees = build_employees(persons_enriched, companies_enriched, counts=counts)
     counts["employees"] = replace_table(employees, table, location_root)
     stored = read_table(spark, table)
     counts["loaded"] = stored.count()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.operators.counts import count_by_ranked
-from rosterflow.operators.histogram import histogram
+from rosterflow.operators.histogram import histogram, histogram_ranges
 
 REPORT_COLUMNS = ["panel", "position", "label", "bin_start", "bin_end", "employee_count"]
 
@@ -27,8 +27,8 @@ def _label_panel(employees: DataFrame, label: str) -> DataFrame:
     )
 
 
-def _histogram_panel(employees: DataFrame, value: str, bins: int) -> DataFrame:
-    return histogram(employees, value, bins).select(
+def _histogram_panel(employees: DataFrame, value: str, bins: int, value_range: tuple[float, float]) -> DataFrame:
+    return histogram(employees, value, bins, value_range=value_range).select(
         F.lit(value).alias("panel"),
         (F.col("bin") + 1).cast("int").alias("position"),
         F.lit(None).cast("string").alias("label"),
@@ -39,10 +39,14 @@ def _histogram_panel(employees: DataFrame, value: str, bins: int) -> DataFrame:
 
 
 def employee_report(employees: DataFrame, bins: int = 15) -> DataFrame:
-    """Counts by salary bracket and by company size, and histograms of age and salary."""
+    """Counts by salary bracket and by company size, and histograms of age and salary.
+
+    Both histogram ranges come from one pass over the two columns.
+    """
+    ranges = histogram_ranges(employees, ["age", "salary"])
     return (
         _label_panel(employees, "salary_bracket")
         .unionByName(_label_panel(employees, "company_size"))
-        .unionByName(_histogram_panel(employees, "age", bins))
-        .unionByName(_histogram_panel(employees, "salary", bins))
+        .unionByName(_histogram_panel(employees, "age", bins, ranges["age"]))
+        .unionByName(_histogram_panel(employees, "salary", bins, ranges["salary"]))
     )

@@ -70,6 +70,9 @@ CASES = {
     "stream_landing_counts_per_batch": (
         streams.stream_landing_counts_per_batch, streams.STREAM_LANDING_COUNTS_PER_BATCH_SQL),
     "stream_employees_merge": (streams.stream_employees_merge, employees.MERGE_EMPLOYEES_SQL),
+    "salary_bracket_share_by_company_size": (
+        reports.salary_bracket_share_by_company_size, reports.SALARY_BRACKET_SHARE_BY_COMPANY_SIZE_SQL),
+    "rows_landed_after_load": (quality.rows_landed_after_load, quality.ROWS_LANDED_AFTER_LOAD_SQL),
 }
 
 FOLDERS = ["sf0.01", "odd"]
