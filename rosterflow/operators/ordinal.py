@@ -17,8 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_BUCKET = "_ord_bucket"
-_GROUP = "_ord_group"
+_CELL = "_ord_cell"
 _COUNT = "_ord_count"
 _OFFSET = "_ord_offset"
 _FIRST = "_ord_first"
@@ -86,30 +85,34 @@ def rank_within(
     cuts, n_rows = cut_points_and_count(df, order_by, n_buckets)
     if counts is not None:
         counts[name] = n_rows
-    keyed = df.withColumn(_BUCKET, bucket_of(F.col(order_by), cuts))
-    group_cols: list[str] = []
+    bucket = bucket_of(F.col(order_by), cuts)
+    # One cell column = (group, bucket).  Partitioning by the whole cell, never
+    # by the group alone, keeps a hot group spread over its buckets.
     if by:
-        keyed = keyed.withColumn(_GROUP, F.struct(*[F.col(b) for b in by]))
-        group_cols = [_GROUP]
+        cell = F.struct(F.struct(*[F.col(b) for b in by]).alias("g"), bucket.alias("b"))
+    else:
+        cell = F.struct(bucket.alias("b"))
+    keyed = df.withColumn(_CELL, cell)
 
     aggs = [F.count(F.lit(1)).alias(_COUNT)]
     if first_name:
         aggs.append(F.min(order_by).alias(_FIRST))
-    counts = keyed.groupBy(*group_cols, _BUCKET).agg(*aggs)
-    before = Window.partitionBy(*group_cols).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    cols = [*group_cols, _BUCKET, F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).alias(_OFFSET)]
+    per_cell = keyed.groupBy(_CELL).agg(*aggs)
+    group_of = [F.col(f"{_CELL}.g")] if by else []
+    before = Window.partitionBy(*group_of).orderBy(F.col(f"{_CELL}.b")).rowsBetween(Window.unboundedPreceding, -1)
+    cols = [_CELL, F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).alias(_OFFSET)]
     if first_name:
-        cols.append(F.min(_FIRST).over(Window.partitionBy(*group_cols)).alias(first_name))
-    offsets = counts.select(*cols)
+        cols.append(F.min(_FIRST).over(Window.partitionBy(*group_of)).alias(first_name))
+    offsets = per_cell.select(*cols)
 
-    if group_cols:
-        joined = keyed.join(offsets, [*group_cols, _BUCKET])
+    if by:
+        joined = keyed.join(offsets, _CELL)
     else:
         # One row per bucket: the broadcast side is bounded by the bucket count.
-        joined = keyed.join(F.broadcast(offsets), _BUCKET)
-    in_bucket = Window.partitionBy(*group_cols, _BUCKET).orderBy(order_by)
-    out = joined.withColumn(name, (F.row_number().over(in_bucket) + F.col(_OFFSET)).cast("bigint"))
-    return out.drop(_BUCKET, _GROUP, _OFFSET)
+        joined = keyed.join(F.broadcast(offsets), _CELL)
+    in_cell = Window.partitionBy(_CELL).orderBy(order_by)
+    out = joined.withColumn(name, (F.row_number().over(in_cell) + F.col(_OFFSET)).cast("bigint"))
+    return out.drop(_CELL, _OFFSET)
 
 
 def with_ordinal(

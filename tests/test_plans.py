@@ -1,23 +1,53 @@
-"""Physical plans: no Python in the hot path, no single-task windows, pushed-down scans."""
+"""Physical plans: no Python in the hot path, no single-task step over raw rows,
+ranks partitioned by the whole (group, bucket) cell, pruned and pushed-down scans."""
 
-from rosterflow.jobs import columns, employees, reports
+import pytest
 
+from rosterflow.jobs import columns, employees, quality, reports
 
-def _plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
 
+@pytest.fixture()
+def static_plans(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.enabled")
 
-def test_merge_has_no_single_partition_exchange(spark, sf0001):
-    plan = _plan(employees.merged_employees(spark, sf0001))
-    assert "SinglePartition" not in plan.split("BroadcastExchange")[0] or "Exchange SinglePartition" not in plan
-    assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+def _plan_lines(df):
+    return df._jdf.queryExecution().executedPlan().toString().splitlines()
+
+
+def _single_partition_inputs(lines):
+    """The operator directly below every SinglePartition exchange."""
+    return [lines[i + 1] for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
+
+
+def test_merge_plan(spark, sf0001, static_plans):
+    lines = _plan_lines(employees.merged_employees(spark, sf0001))
+    text = "\n".join(lines)
+    assert "PythonUDF" not in text and "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+    # Only the per-bucket count tables (one row per bucket) are gathered in one task.
+    below = _single_partition_inputs(lines)
+    assert len(below) == 2
+    assert all("HashAggregate" in line for line in below)
+
+
+def test_group_rank_is_partitioned_by_whole_cell(spark, sf0001, static_plans):
+    lines = _plan_lines(quality.duplicate_person_rows(spark, sf0001))
+    for i, line in enumerate(lines):
+        if "row_number()" in line:
+            window_input = "\n".join(lines[i + 1:i + 4])
+            assert "Exchange hashpartitioning(_ord_cell" in window_input
+            break
+    else:
+        pytest.fail("no row_number window in the plan")
 
 
 def test_band_job_prunes_columns(spark, sf0001):
-    plan = _plan(columns.age_category(spark, sf0001))
-    assert "ReadSchema: struct<src_pos:bigint,age:int>" in plan
+    text = "\n".join(_plan_lines(columns.age_category(spark, sf0001)))
+    assert "ReadSchema: struct<src_pos:bigint,age:int>" in text
 
 
 def test_count_uses_partial_aggregation(spark, sf0001):
-    plan = _plan(reports.count_by_email_domain(spark, sf0001))
-    assert "partial_count" in plan
+    text = "\n".join(_plan_lines(reports.count_by_email_domain(spark, sf0001)))
+    assert "partial_count" in text
