@@ -81,9 +81,8 @@ def merged_employees(spark: SparkSession, landing_dir: str, as_of_year: int = AS
     return _employees(spark, landing_dir, as_of_year)
 
 
-def _report_enriched(df: DataFrame, order_by: str, what: str) -> None:
-    log.info("loaded %d %s", df.count(), what)
-    for row in df.orderBy(order_by).limit(5).collect():
+def _preview(df: DataFrame, order_by: str, what: str, n: int = 5) -> None:
+    for row in df.orderBy(order_by).limit(n).collect():
         log.info("preview %s: %s", what, row.asDict())
 
 
@@ -96,8 +95,9 @@ def enrich_persons(spark: SparkSession, landing_dir: str, export_path: str | Non
     """
     persons = read_persons(spark, landing_dir)
     enriched = enrich_persons_df(persons)
-    _report_enriched(enriched, "src_pos", "persons")
-    write_single_csv(enriched, export_path or fresh_path(spark, "persons_enriched") + ".csv", "src_pos")
+    _preview(enriched, "src_pos", "persons")
+    rows = write_single_csv(enriched, export_path or fresh_path(spark, "persons_enriched") + ".csv", "src_pos")
+    log.info("loaded and enriched %d persons", rows)
     return enriched
 
 
@@ -107,17 +107,21 @@ def enrich_companies(
     """Landed companies plus company_size, company_age, revenue_category and industry_clean."""
     companies = read_companies(spark, landing_dir)
     enriched = enrich_companies_df(companies, as_of_year)
-    _report_enriched(enriched, "src_pos", "companies")
-    write_single_csv(enriched, export_path or fresh_path(spark, "companies_enriched") + ".csv", "src_pos")
+    _preview(enriched, "src_pos", "companies")
+    rows = write_single_csv(enriched, export_path or fresh_path(spark, "companies_enriched") + ".csv", "src_pos")
+    log.info("loaded and enriched %d companies", rows)
     return enriched
 
 
 def merge_employees(spark: SparkSession, landing_dir: str, export_path: str | None = None) -> DataFrame:
     """Pair enriched persons with enriched companies by position; export and count the rows."""
-    employees = _employees(spark, landing_dir)
-    target = export_path or fresh_path(spark, "employees_merged") + ".csv"
-    write_single_csv(employees, target, "employee_id")
-    log.info("merged %d rows", employees.count())
+    counts: dict = {}
+    persons = enrich_persons_df(read_persons(spark, landing_dir))
+    companies = enrich_companies_df(read_companies(spark, landing_dir), AS_OF_YEAR)
+    employees = build_employees(persons, companies, counts=counts)
+    log.info("pairing %d persons with %d companies", counts["enriched_persons"], counts["enriched_companies"])
+    rows = write_single_csv(employees, export_path or fresh_path(spark, "employees_merged") + ".csv", "employee_id")
+    log.info("merged %d rows", rows)
     return employees
 
 

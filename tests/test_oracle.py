@@ -19,6 +19,10 @@ CASES = {
     "industry_from_phrase": (columns.industry_from_phrase, columns.INDUSTRY_FROM_PHRASE_SQL),
     "contact_email": (columns.contact_email, columns.CONTACT_EMAIL_SQL),
     "merge_employees": (employees.merged_employees, employees.MERGE_EMPLOYEES_SQL),
+    "merge_employees_with_export": (employees.merge_employees, employees.MERGE_EMPLOYEES_SQL),
+    "enrich_persons": (employees.enrich_persons, employees.ENRICH_PERSONS_SQL),
+    "enrich_companies": (employees.enrich_companies, employees.ENRICH_COMPANIES_SQL),
+    "stored_table_scan": (employees.stored_table_scan, employees.MERGE_EMPLOYEES_SQL),
     "positional_join": (employees.positional_join, employees.POSITIONAL_JOIN_SQL),
     "dense_row_id": (employees.dense_row_id, employees.DENSE_ROW_ID_SQL),
     "preview_rows": (employees.preview_rows, employees.PREVIEW_ROWS_SQL),
