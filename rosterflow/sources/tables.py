@@ -26,6 +26,15 @@ def _split_name(table: str) -> tuple[str | None, str]:
     return (".".join(parts[:-1]) or None, parts[-1])
 
 
+def _remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a version folder this call created, after its write failed."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
 def replace_table(df: DataFrame, table: str, location_root: str) -> int:
     """Replace the catalog table ``table`` with the rows of ``df``; return the row count.
 
@@ -39,7 +48,11 @@ def replace_table(df: DataFrame, table: str, location_root: str) -> int:
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
     version = f"{location_root.rstrip('/')}/{table}/v-{uuid.uuid4().hex}"
     seen = Observation("rows_written")
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(version)
+    try:
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(version)
+    except Exception:
+        _remove_own_folder(spark, version)
+        raise
     rows = int(seen.get["rows"])
     if spark.catalog.tableExists(table):
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")

@@ -95,6 +95,8 @@ def test_failed_load_keeps_previous_table(spark, scratch):
     with pytest.raises(Exception):
         replace_table(conform(wide), table, scratch)
     assert read_table(spark, table).count() == 3
+    versions = os.listdir(os.path.join(scratch, table))
+    assert len(versions) == 1
 
 
 def test_conform_rejects_values_that_do_not_fit(spark):
