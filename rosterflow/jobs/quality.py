@@ -150,7 +150,7 @@ def late_rows_per_batch(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def _after_load(rows: DataFrame, loads: DataFrame, table_name: str) -> DataFrame:
     joined = rows.select("batch_date", "landed_at").join(
-        F.broadcast(loads.select(F.col("logical_date").alias("batch_date"), "loaded_at")), "batch_date"
+        loads.select(F.col("logical_date").alias("batch_date"), "loaded_at"), "batch_date"
     )
     return joined.groupBy("batch_date", "loaded_at").agg(
         F.sum(F.when(F.col("landed_at") > F.col("loaded_at"), 1).otherwise(0)).cast("bigint").alias("rows_after_load")
@@ -161,8 +161,8 @@ def rows_landed_after_load(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per table and logical day: rows that landed after that day's last successful load.
 
     Those rows are missing from the stored table until the day is reloaded.
-    The run log has one row per day at most after aggregation, a size bound
-    that does not grow with the landed data, so it is broadcast.
+    The load table has one row per logical day; the planner (and AQE, from
+    the measured size at run time) decides whether to broadcast it.
     """
     loads = latest_loads(read_task_runs(spark, landing_dir))
     return _after_load(read_persons(spark, landing_dir), loads, "persons").unionByName(

@@ -117,3 +117,20 @@ def test_golden_companies(spark):
     )
     got = enrich_companies(df, 2025).select("company_size", "company_age", "revenue_category", "industry_clean").collect()
     assert [tuple(r) for r in got] == [r[4:] for r in GOLDEN_COMPANIES]
+
+
+def test_uniform_int_job_on_whole_table(spark, sf001):
+    from rosterflow.jobs.columns import uniform_int as uniform_int_job
+
+    df = uniform_int_job(spark, sf001)
+    rows = df.collect()
+    n = len(rows)
+    counts = {}
+    for r in rows:
+        counts[r["value"]] = counts.get(r["value"], 0) + 1
+    assert set(counts) <= set(range(22, 66))
+    expected = n / 44
+    chi2 = sum((counts.get(v, 0) - expected) ** 2 / expected for v in range(22, 66))
+    assert chi2 < 77.4
+    again = {r["src_pos"]: r["value"] for r in uniform_int_job(spark, sf001).repartition(5).collect()}
+    assert again == {r["src_pos"]: r["value"] for r in rows}
