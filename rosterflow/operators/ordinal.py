@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _CELL = "_ord_cell"
+_BUCKETIZED = "_ord_b"
 _COUNT = "_ord_count"
 _OFFSET = "_ord_offset"
 _FIRST = "_ord_first"
@@ -50,6 +51,11 @@ def cut_points(df: DataFrame, key: str, buckets: int) -> list:
     return cut_points_and_count(df, key, buckets)[0]
 
 
+# Up to this many cut points the bucket is a code-generated comparison tree;
+# beyond it, Spark ML's Bucketizer (a JVM binary search) keeps the expression small.
+TREE_LIMIT = 255
+
+
 def bucket_of(c: Column, cuts: Sequence) -> Column:
     """Index i of the bucket holding ``c``: ``cuts[i-1] <= c < cuts[i]``.
 
@@ -65,6 +71,20 @@ def bucket_of(c: Column, cuts: Sequence) -> Column:
     return build(0, len(cuts))
 
 
+def _bucketize(df: DataFrame, key: str, cuts: Sequence) -> DataFrame:
+    """Add the bucket of ``key`` with a binary search over the cut points.
+
+    The key is compared as a double; that cast is monotone, so the buckets
+    stay ordered ranges of the key.
+    """
+    from pyspark.ml.feature import Bucketizer
+
+    splits = [float("-inf")] + sorted({float(c) for c in cuts}) + [float("inf")]
+    keyed = df.withColumn("_ord_key", F.col(key).cast("double"))
+    out = Bucketizer(splits=splits, inputCol="_ord_key", outputCol=_BUCKETIZED, handleInvalid="keep").transform(keyed)
+    return out.withColumn(_BUCKETIZED, F.col(_BUCKETIZED).cast("int")).drop("_ord_key")
+
+
 def rank_within(
     df: DataFrame,
     order_by: str,
@@ -85,7 +105,11 @@ def rank_within(
     cuts, n_rows = cut_points_and_count(df, order_by, n_buckets)
     if counts is not None:
         counts[name] = n_rows
-    bucket = bucket_of(F.col(order_by), cuts)
+    if len(cuts) <= TREE_LIMIT:
+        bucket = bucket_of(F.col(order_by), cuts)
+    else:
+        df = _bucketize(df, order_by, cuts)
+        bucket = F.col(_BUCKETIZED)
     # One cell column = (group, bucket).  Partitioning by the whole cell, never
     # by the group alone, keeps a hot group spread over its buckets.
     if by:
@@ -112,7 +136,7 @@ def rank_within(
         joined = keyed.join(F.broadcast(offsets), _CELL)
     in_cell = Window.partitionBy(_CELL).orderBy(order_by)
     out = joined.withColumn(name, (F.row_number().over(in_cell) + F.col(_OFFSET)).cast("bigint"))
-    return out.drop(_CELL, _OFFSET)
+    return out.drop(_CELL, _OFFSET, _BUCKETIZED)
 
 
 def with_ordinal(

@@ -16,7 +16,7 @@ def test_keys_in_any_partitioning(spark):
     assert got == {10: 1, 25: 2, 40: 3}
 
 
-@pytest.mark.parametrize("parts, buckets", [(1, 1), (3, 4), (8, 16), (5, 64)])
+@pytest.mark.parametrize("parts, buckets", [(1, 1), (3, 4), (8, 16), (5, 64), (4, 700)])
 def test_with_ordinal_is_dense_rank(spark, parts, buckets):
     rng = random.Random(parts)
     keys = rng.sample(range(-10**12, 10**12), 5000)
@@ -40,14 +40,15 @@ def test_bucket_of_matches_bisect(spark):
         assert r["b"] == bisect.bisect_right(cuts, r["id"])
 
 
-def test_rank_within_hot_group(spark):
+@pytest.mark.parametrize("buckets", [16, 300])
+def test_rank_within_hot_group(spark, buckets):
     # One group holds a third of the rows; groups include NULL.
     rows = []
     for i in range(3000):
         g = "hot" if i % 3 == 0 else (None if i % 7 == 0 else f"g{i % 11}")
         rows.append((i * 7 + 3, g))
     df = spark.createDataFrame(rows, "k long, g string").repartition(5)
-    got = {r["k"]: (r["n"], r["first"]) for r in rank_within(df, "k", by=["g"], name="n", first_name="first", buckets=16).collect()}
+    got = {r["k"]: (r["n"], r["first"]) for r in rank_within(df, "k", by=["g"], name="n", first_name="first", buckets=buckets).collect()}
     want = {}
     by_group = {}
     for k, g in sorted(rows):
