@@ -70,17 +70,13 @@ FROM p JOIN c ON p.batch_date = c.batch_date AND p.pos = c.pos
 """
 
 
-def _employees(spark: SparkSession, landing_dir: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
+def merged_employees(spark: SparkSession, landing_dir: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
+    """The 18-column employee rows: the i-th person paired with the i-th company."""
     persons = enrich_persons_df(read_persons(spark, landing_dir))
     companies = enrich_companies_df(read_companies(spark, landing_dir), as_of_year)
     return build_employees(persons, companies)
 
 
-def merged_employees(spark: SparkSession, landing_dir: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
-    """The 18-column employee rows: the i-th person paired with the i-th company."""
-    return _employees(spark, landing_dir, as_of_year)
-
-
 def _preview(df: DataFrame, order_by: str, what: str, n: int = 5) -> None:
     for row in df.orderBy(order_by).limit(n).collect():
         log.info("preview %s: %s", what, row.asDict())
@@ -142,7 +138,7 @@ def dense_row_id(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def conform_employee_schema(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Merged rows coerced by name to the stored columns and types, failing on misfits."""
-    return conform(_employees(spark, landing_dir), schemas.EMPLOYEES)
+    return conform(merged_employees(spark, landing_dir), schemas.EMPLOYEES)
 
 
 def preview_rows(spark: SparkSession, landing_dir: str, n: int = 5) -> DataFrame:
@@ -153,7 +149,7 @@ def preview_rows(spark: SparkSession, landing_dir: str, n: int = 5) -> DataFrame
 
 def _store(spark: SparkSession, landing_dir: str, table: str | None = None) -> tuple[str, int]:
     name = table or f"{NAMESPACE}.{fresh_name('employees')}"
-    rows = replace_table(_employees(spark, landing_dir), name, fresh_path(spark, "tables"))
+    rows = replace_table(merged_employees(spark, landing_dir), name, fresh_path(spark, "tables"))
     return name, rows
 
 
