@@ -46,6 +46,38 @@ def cut_points_and_count(df: DataFrame, key: str, buckets: int) -> tuple[list, i
     return cuts, int(row["n"])
 
 
+def cut_points_of_each(frames: Sequence[tuple[DataFrame, str]], buckets: int) -> list[tuple[list, int]]:
+    """``cut_points_and_count`` for several (frame, key) pairs in one aggregate pass.
+
+    The key columns are unioned with a tag and aggregated per tag, so ranking
+    two tables costs one job, not two.
+    """
+    if len(frames) == 1:
+        return [cut_points_and_count(frames[0][0], frames[0][1], buckets)]
+    key_types = {df.schema[key].dataType for df, key in frames}
+    common = key_types.pop() if len(key_types) == 1 else T.DoubleType()
+    tagged = [df.select(F.lit(i).alias("_side"), F.col(key).cast(common).alias("_key")) for i, (df, key) in enumerate(frames)]
+    union = tagged[0]
+    for part in tagged[1:]:
+        union = union.unionByName(part)
+    probs = [i / buckets for i in range(1, buckets)] or [0.5]
+    rows = {
+        r["_side"]: r
+        for r in union.groupBy("_side").agg(
+            F.percentile_approx(F.col("_key"), probs, 4 * buckets).alias("cuts"),
+            F.count(F.lit(1)).alias("n"),
+        ).collect()
+    }
+    integral = isinstance(common, T.IntegralType)
+    out = []
+    for i in range(len(frames)):
+        row = rows.get(i)
+        raw = (row["cuts"] or []) if (row is not None and buckets > 1) else []
+        cuts = sorted({int(c) if integral else c for c in raw if c is not None})
+        out.append((cuts, int(row["n"]) if row is not None else 0))
+    return out
+
+
 def cut_points(df: DataFrame, key: str, buckets: int) -> list:
     """Cut points of ``key`` for ``buckets`` buckets (see ``cut_points_and_count``)."""
     return cut_points_and_count(df, key, buckets)[0]
@@ -93,6 +125,7 @@ def rank_within(
     first_name: str | None = None,
     buckets: int | None = None,
     counts: dict | None = None,
+    cuts: tuple[list, int] | None = None,
 ) -> DataFrame:
     """Add ``name``: the 1-based rank of ``order_by`` within each group of ``by``.
 
@@ -100,9 +133,11 @@ def rank_within(
     NULLs as equal.  With ``first_name`` the group's smallest ``order_by`` is
     added too.  The rank is a BIGINT.  When ``counts`` is given, the input's
     row count (known from the cut-point pass) is stored under ``counts[name]``.
+    ``cuts`` passes cut points and count computed beforehand (for example for
+    two tables in one pass).
     """
     n_buckets = buckets or default_buckets(df)
-    cuts, n_rows = cut_points_and_count(df, order_by, n_buckets)
+    cuts, n_rows = cuts if cuts is not None else cut_points_and_count(df, order_by, n_buckets)
     if counts is not None:
         counts[name] = n_rows
     if len(cuts) <= TREE_LIMIT:
@@ -140,7 +175,12 @@ def rank_within(
 
 
 def with_ordinal(
-    df: DataFrame, order_by: str, name: str = "pos", buckets: int | None = None, counts: dict | None = None
+    df: DataFrame,
+    order_by: str,
+    name: str = "pos",
+    buckets: int | None = None,
+    counts: dict | None = None,
+    cuts: tuple[list, int] | None = None,
 ) -> DataFrame:
     """Number all rows 1..n without gaps in ascending ``order_by``."""
-    return rank_within(df, order_by, (), name=name, buckets=buckets, counts=counts)
+    return rank_within(df, order_by, (), name=name, buckets=buckets, counts=counts, cuts=cuts)

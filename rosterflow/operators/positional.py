@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from rosterflow.operators.ordinal import with_ordinal
+from rosterflow.operators.ordinal import cut_points_of_each, default_buckets, with_ordinal
 
 
 def zip_join(
@@ -25,10 +25,10 @@ def zip_join(
     choose between a sort-merge and a broadcast join.  With ``counts`` the
     two input row counts are stored under "left" and "right".
     """
-    seen_left: dict = {}
-    seen_right: dict = {}
-    ranked_left = with_ordinal(left, left_order, name=name, buckets=buckets, counts=seen_left)
-    ranked_right = with_ordinal(right, right_order, name=name, buckets=buckets, counts=seen_right)
+    n_buckets = buckets or default_buckets(left)
+    left_cuts, right_cuts = cut_points_of_each([(left, left_order), (right, right_order)], n_buckets)
+    ranked_left = with_ordinal(left, left_order, name=name, buckets=n_buckets, cuts=left_cuts)
+    ranked_right = with_ordinal(right, right_order, name=name, buckets=n_buckets, cuts=right_cuts)
     if counts is not None:
-        counts["left"], counts["right"] = seen_left[name], seen_right[name]
+        counts["left"], counts["right"] = left_cuts[1], right_cuts[1]
     return ranked_left.join(ranked_right, name, "inner")
