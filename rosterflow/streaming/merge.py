@@ -19,10 +19,10 @@ instead of being mis-paired.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.operators.ordinal import with_ordinal
+from rosterflow.operators.ordinal import default_buckets, with_ordinal
 from rosterflow.plans.employees import PERSON_PART, project_employee
 from rosterflow.schemas import EMPLOYEE_COLUMNS, EMPLOYEES
 from rosterflow.session import path_exists
@@ -66,31 +66,46 @@ class PositionalMerge:
         last = progress.where(F.col("batch_id") < batch_id).orderBy(F.col("batch_id").desc()).limit(1).collect()
         return last[0].asDict() if last else zero
 
+    def _side_stats(self, batch: DataFrame) -> dict:
+        """Per side in one pass: row count, smallest and largest src_pos, cut points."""
+        buckets = default_buckets(batch)
+        probs = [i / buckets for i in range(1, buckets)] or [0.5]
+        rows = batch.groupBy("side").agg(
+            F.count(F.lit(1)).alias("n"),
+            F.min("src_pos").alias("lo"),
+            F.max("src_pos").alias("hi"),
+            F.percentile_approx("src_pos", probs, 4 * buckets).alias("cuts"),
+        ).collect()
+        return {r["side"]: r for r in rows}
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         prev = self._previous(spark, batch_id)
+        stats = self._side_stats(batch)
         now = dict(prev)
-        for side, part in (("persons", "p"), ("companies", "c")):
-            rows = batch.where(F.col("side") == side).select("src_pos", f"{part}.*")
-            seen = Observation(f"{side}_{batch_id}")
-            ranked = with_ordinal(rows, "src_pos", name="_rank")
-            ranked = ranked.withColumn("pos", F.col("_rank") + F.lit(prev[side])).drop("_rank")
-            (
-                ranked.observe(seen, F.count(F.lit(1)).alias("n"), F.min("src_pos").alias("lo"), F.max("src_pos").alias("hi"))
-                .write.mode("overwrite")
-                .parquet(f"{self.state_dir}/{side}/batch_id={batch_id}")
-            )
-            stats = seen.get
-            if stats["n"] and prev[f"{side}_max"] is not None and stats["lo"] <= prev[f"{side}_max"]:
-                raise RuntimeError(f"{side} landed out of order: src_pos {stats['lo']} after {prev[side + '_max']}")
-            now[side] = prev[side] + int(stats["n"])
-            if stats["n"]:
-                now[f"{side}_max"] = stats["hi"]
+        positioned = []
+        for side in SIDES:
+            st = stats.get(side)
+            n = int(st["n"]) if st is not None else 0
+            if n and prev[f"{side}_max"] is not None and st["lo"] <= prev[f"{side}_max"]:
+                raise RuntimeError(f"{side} landed out of order: src_pos {st['lo']} after {prev[side + '_max']}")
+            cuts = sorted({int(c) for c in (st["cuts"] or [])}) if n else []
+            rows = batch.where(F.col("side") == side)
+            ranked = with_ordinal(rows, "src_pos", name="_rank", cuts=(cuts, n))
+            positioned.append(ranked.withColumn("pos", F.col("_rank") + F.lit(prev[side])).select("side", "pos", "p", "c"))
+            now[side] = prev[side] + n
+            if n:
+                now[f"{side}_max"] = st["hi"]
+        # Both sides' positioned rows in one write, keyed by batch so a replay overwrites.
+        positioned[0].unionByName(positioned[1]).write.mode("overwrite").partitionBy("side").parquet(
+            f"{self.state_dir}/positioned/batch_id={batch_id}"
+        )
         now["paired"] = min(now["persons"], now["companies"])
         if now["paired"] > prev["paired"]:
+            state = spark.read.parquet(f"{self.state_dir}/positioned")
             window = F.col("pos").between(prev["paired"] + 1, now["paired"])
-            p = spark.read.parquet(f"{self.state_dir}/persons").where(window).select("pos", *PERSON_PART)
-            c = spark.read.parquet(f"{self.state_dir}/companies").where(window).select("pos", *COMPANY_PART)
+            p = state.where((F.col("side") == "persons") & window).select("pos", "p.*")
+            c = state.where((F.col("side") == "companies") & window).select("pos", "c.*")
             project_employee(p.join(c, "pos")).write.mode("overwrite").parquet(f"{self.output}/batch_id={batch_id}")
         record = spark.createDataFrame(
             [(now["persons"], now["companies"], now["paired"], now["persons_max"], now["companies_max"])],
