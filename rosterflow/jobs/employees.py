@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rosterflow import schemas
 from rosterflow.jobs import sql as S
+from rosterflow.operators.counts import row_counts as stage_row_counts
 from rosterflow.operators.ordinal import with_ordinal
 from rosterflow.operators.positional import zip_join
 from rosterflow.plans.employees import build_daily_employees, build_employees, conform
@@ -201,8 +202,7 @@ def row_counts(spark: SparkSession, landing_dir: str, table: str | None = None)
         fresh_path(spark, "tables"),
         as_of_year=AS_OF_YEAR,
     )
-    rows = list(result.stage_counts.items())
-    return spark.createDataFrame(rows, "stage string, row_count bigint")
+    return stage_row_counts(spark, result.stage_counts)
 
 
 def daily_employees(spark: SparkSession, landing_dir: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -30,6 +30,11 @@ def count_by_ranked(df: DataFrame, label: str, name: str = "employee_count", ran
     return ranked.select(label, name, rank_name)
 
 
-def row_counts(stages: dict[str, int]) -> list[tuple[str, int]]:
-    """(stage, row_count) pairs in stage order, for a report of row conservation."""
-    return [(stage, int(n)) for stage, n in stages.items()]
+def row_counts(spark: SparkSession, stages: dict[str, int | DataFrame]) -> DataFrame:
+    """A (stage, row_count) table, one row per stage, for a report of row conservation.
+
+    A stage is given either as a count already observed during a write or
+    scan, or as a DataFrame, which is then counted.
+    """
+    rows = [(stage, int(n if isinstance(n, int) else n.count())) for stage, n in stages.items()]
+    return spark.createDataFrame(rows, "stage string, row_count bigint")

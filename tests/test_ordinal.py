@@ -79,3 +79,11 @@ def test_duplicates_and_first_copies(spark):
     assert dups == [(2, 1, 2), (5, 1, 3), (7, 6, 2)]
     firsts = sorted(r["src_pos"] for r in first_copies(df, ["c1", "c2"]).collect())
     assert firsts == [1, 3, 4, 6]
+
+
+def test_row_counts_table(spark):
+    from rosterflow.operators.counts import row_counts
+
+    df = spark.range(7)
+    got = {r["stage"]: r["row_count"] for r in row_counts(spark, {"input": df, "written": 7}).collect()}
+    assert got == {"input": 7, "written": 7}
