@@ -56,8 +56,8 @@ def test_file_position_with_split_files(spark, scratch):
 def test_single_file_export(spark, scratch):
     df = spark.createDataFrame(TRICKY, SCHEMA).repartition(4)
     target = os.path.join(scratch, "export.csv")
-    write_single_csv(df, target, "k")
-    write_single_csv(df, target, "k")
+    assert write_single_csv(df, target, "k") == 5
+    assert write_single_csv(df, target, "k") == 5
     assert os.path.isfile(target)
     assert [f for f in os.listdir(scratch) if not f.startswith(".")] == ["export.csv"]
     text = open(target, encoding="utf-8").read()
@@ -120,3 +120,34 @@ def test_replace_partitions_only_touches_given_days(spark, scratch):
     replace_partitions(again, table, "batch_date", location)
     got = sorted((str(r["batch_date"]), r["employee_id"]) for r in read_table(spark, table).collect())
     assert got == [("2025-10-01", 1), ("2025-10-01", 2), ("2025-10-02", 1)]
+
+
+def test_single_file_export_by_concatenation(spark, scratch, monkeypatch):
+    """The parallel path, with a local stand-in for the file system's concat."""
+    from rosterflow.sources import csv as csv_module
+
+    def local_concat(_spark, target, sources):
+        local_target = target.replace("file:", "")
+        # Appending by hand invalidates the local checksum file of the target.
+        crc = os.path.join(os.path.dirname(local_target), "." + os.path.basename(local_target) + ".crc")
+        if os.path.exists(crc):
+            os.remove(crc)
+        with open(local_target, "ab") as out:
+            for src in sources:
+                local = src.replace("file:", "")
+                with open(local, "rb") as part:
+                    out.write(part.read())
+                os.remove(local)
+
+    monkeypatch.setattr(csv_module, "supports_concat", lambda _spark, _path: True)
+    monkeypatch.setattr(csv_module, "concat_files", local_concat)
+    rows = [(k, f"v{k}", "x, \"y\"" if k % 7 == 0 else "", None, "line\nbreak" if k % 11 == 0 else "z") for k in range(300)]
+    df = spark.createDataFrame(rows, SCHEMA).repartition(5)
+    target = os.path.join(scratch, "parallel.csv")
+    assert write_single_csv(df, target, "k") == 300
+    assert [f for f in os.listdir(scratch) if not f.startswith(".")] == ["parallel.csv"]
+    text = open(target, encoding="utf-8").read()
+    assert text.startswith("k,a,b,c,d\n") and text.count("k,a,b,c,d") == 1
+    back = read_csv_with_position(spark, target, df.schema, name="line_no").collect()
+    assert sorted((r["line_no"], r["k"]) for r in back) == [(k + 1, k) for k in range(300)]
+    assert sorted(tuple(r)[1:] for r in back) == sorted(rows)
