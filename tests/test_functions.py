@@ -81,8 +81,8 @@ def test_uniform_int_chi_square(spark):
     assert chi2 < 77.4
 
 
-# The enriched rows shown in the original job's run logs (as of 2025); the logs cut
-# e-mail addresses short, so a made-up local part stands before each logged domain.
+# Known inputs with their expected derived values (company age as of 2025).  Only the
+# domain of each e-mail address matters; the local part "x" is made up for the test.
 GOLDEN_PERSONS = [
     ("Patricia", "Warner", "x@hotmail.com", 63, 52927, "Patricia Warner", "hotmail.com", "Senior", "Entry"),
     ("Eileen", "Berger", "x@yahoo.com", 35, 113812, "Eileen Berger", "yahoo.com", "Mid-Career", "Senior"),
