@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterflow.jobs import sql as S
-from rosterflow.jobs.employees import merged_employees
+from rosterflow.jobs.employees import DAILY_EMPLOYEE_LOAD_SQL, daily_employees, merged_employees
 from rosterflow.operators.counts import count_by, count_by_ranked
 from rosterflow.operators.histogram import histogram, histogram_range
+from rosterflow.plans.report import employee_report_per_group
 
 
 def _ranked_sql(label: str) -> str:
@@ -166,3 +167,57 @@ def salary_bracket_share_by_company_size(spark: SparkSession, landing_dir: str)
     counted = count_by(merged_employees(spark, landing_dir), ["company_size", "salary_bracket"])
     total = F.sum("employee_count").over(Window.partitionBy("company_size"))
     return counted.withColumn("share", F.col("employee_count").cast("double") / total.cast("double"))
+
+
+def _per_day_hist_ctes(value: str, name: str) -> str:
+    return f"""
+, {name}_e AS (
+  SELECT batch_date,
+         CASE WHEN min({value}) IS NULL THEN 0.0 WHEN min({value}) = max({value}) THEN min({value}) - 0.5
+              ELSE CAST(min({value}) AS DOUBLE) END AS lo,
+         CASE WHEN min({value}) IS NULL THEN 1.0 WHEN min({value}) = max({value}) THEN max({value}) + 0.5
+              ELSE CAST(max({value}) AS DOUBLE) END AS hi
+  FROM daily GROUP BY batch_date
+), {name}_g AS (
+  SELECT d.batch_date, CAST(d.{value} AS DOUBLE) AS x, e.lo, (e.hi - e.lo) / 15 AS w,
+         least(greatest(CAST(floor((CAST(d.{value} AS DOUBLE) - e.lo) * (15 / (e.hi - e.lo))) AS INTEGER), 0), 14)
+           AS g
+  FROM daily d JOIN {name}_e e ON d.batch_date = e.batch_date WHERE d.{value} IS NOT NULL
+), {name}_k AS (
+  SELECT batch_date,
+         CASE WHEN x < lo + g * w THEN g - 1 WHEN x >= lo + (g + 1) * w AND g < 14 THEN g + 1 ELSE g END AS bin,
+         count(*) AS n
+  FROM {name}_g GROUP BY ALL
+), {name} AS (
+  SELECT e.batch_date, '{value}' AS panel, CAST(b.bin + 1 AS INTEGER) AS position, CAST(NULL AS VARCHAR) AS label,
+         e.lo + b.bin * ((e.hi - e.lo) / 15) AS bin_start, e.lo + (b.bin + 1) * ((e.hi - e.lo) / 15) AS bin_end,
+         CAST(coalesce(k.n, 0) AS BIGINT) AS employee_count
+  FROM {name}_e e CROSS JOIN (SELECT range AS bin FROM range(15)) b
+  LEFT JOIN {name}_k k ON k.batch_date = e.batch_date AND k.bin = b.bin
+)
+"""
+
+
+def _per_day_label_sql(label: str) -> str:
+    return f"""
+SELECT batch_date, '{label}' AS panel,
+       CAST(row_number() OVER (PARTITION BY batch_date ORDER BY {label}) AS INTEGER) AS position,
+       {label} AS label, CAST(NULL AS DOUBLE) AS bin_start, CAST(NULL AS DOUBLE) AS bin_end, count(*) AS employee_count
+FROM daily GROUP BY batch_date, {label}
+"""
+
+
+EMPLOYEE_REPORT_PER_BATCH_DATE_SQL = (
+    f"WITH daily AS ({DAILY_EMPLOYEE_LOAD_SQL})"
+    + _per_day_hist_ctes("age", "ha")
+    + _per_day_hist_ctes("salary", "hs")
+    + _per_day_label_sql("salary_bracket")
+    + " UNION ALL "
+    + _per_day_label_sql("company_size")
+    + " UNION ALL SELECT * FROM ha UNION ALL SELECT * FROM hs"
+)
+
+
+def employee_report_per_batch_date(spark: SparkSession, landing_dir: str, bins: int = 15) -> DataFrame:
+    """The four-panel report for every logical day, from the employees paired within each day."""
+    return employee_report_per_group(daily_employees(spark, landing_dir), "batch_date", bins)

@@ -107,3 +107,63 @@ def histogram(
         "bin", "bin_start", "bin_end", F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name)
     )
     return out
+
+
+def _widened(lo: Column, hi: Column) -> tuple[Column, Column]:
+    """NumPy's range rules on columns: empty gives 0..1, constant widens by 0.5."""
+    new_lo = F.when(lo.isNull(), F.lit(0.0)).when(lo == hi, lo - F.lit(0.5)).otherwise(lo)
+    new_hi = F.when(lo.isNull(), F.lit(1.0)).when(lo == hi, hi + F.lit(0.5)).otherwise(hi)
+    return new_lo, new_hi
+
+
+def _bin_of(x: Column, lo: Column, hi: Column, bins: int) -> Column:
+    """``bin_index`` with per-row edges given as columns."""
+    width = (hi - lo) / F.lit(float(bins))
+    guess = F.floor((x - lo) * (F.lit(float(bins)) / (hi - lo))).cast("int")
+    guess = F.least(F.greatest(guess, F.lit(0)), F.lit(bins - 1))
+    start = lo + guess.cast("double") * width
+    end = lo + (guess + 1).cast("double") * width
+    fixed = F.when(x < start, guess - 1).when((x >= end) & (guess < bins - 1), guess + 1).otherwise(guess)
+    return F.when(x.isNotNull() & ~F.isnan(x) & (x >= lo) & (x <= hi), fixed)
+
+
+def histogram_per_group(
+    df: DataFrame, value: str, by: Sequence[str], bins: int = 15, name: str = "employee_count"
+) -> DataFrame:
+    """Counts per bin where each group has its own range (its own min and max).
+
+    Columns: ``*by, bin, bin_start, bin_end, name``; every group present gets
+    ``bins`` rows.  Ranges are a grouped aggregate joined back to the rows by
+    the planner's choice of join, so nothing passes through the driver; counting
+    is a partial aggregate.
+    """
+    by = list(by)
+    v = F.col(value).cast("double")
+    ok = v.isNotNull() & ~F.isnan(v)
+    ranges = df.groupBy(*by).agg(F.min(F.when(ok, v)).alias("_lo"), F.max(F.when(ok, v)).alias("_hi"))
+    lo, hi = _widened(F.col("_lo"), F.col("_hi"))
+    ranges = ranges.select(*by, lo.alias("_lo"), hi.alias("_hi"))
+    r = ranges.alias("r")
+    d = df.select(*by, v.alias("_x")).alias("d")
+    keys = [F.col(f"d.{c}").eqNullSafe(F.col(f"r.{c}")) for c in by]
+    binned = d.join(r, keys).select(
+        *[F.col(f"d.{c}").alias(c) for c in by],
+        _bin_of(F.col("d._x"), F.col("r._lo"), F.col("r._hi"), bins).alias("bin"),
+    )
+    counted = binned.where(F.col("bin").isNotNull()).groupBy(*by, "bin").agg(F.count(F.lit(1)).alias(name))
+    width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
+    grid = ranges.select(*by, "_lo", "_hi", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin")).select(
+        *by,
+        "bin",
+        (F.col("_lo") + F.col("bin").cast("double") * width).alias("bin_start"),
+        (F.col("_lo") + (F.col("bin") + 1).cast("double") * width).alias("bin_end"),
+    )
+    g, k = grid.alias("g"), counted.alias("k")
+    match = [F.col(f"g.{c}").eqNullSafe(F.col(f"k.{c}")) for c in by] + [F.col("g.bin") == F.col("k.bin")]
+    return g.join(k, match, "left").select(
+        *[F.col(f"g.{c}").alias(c) for c in by],
+        F.col("g.bin").alias("bin"),
+        F.col("g.bin_start").alias("bin_start"),
+        F.col("g.bin_end").alias("bin_end"),
+        F.coalesce(F.col(f"k.{name}"), F.lit(0)).cast("bigint").alias(name),
+    )

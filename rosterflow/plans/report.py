@@ -7,11 +7,11 @@ are unioned into one long table so a single result carries the report.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterflow.operators.counts import count_by_ranked
-from rosterflow.operators.histogram import histogram, histogram_ranges
+from rosterflow.operators.histogram import histogram, histogram_per_group, histogram_ranges
 
 REPORT_COLUMNS = ["panel", "position", "label", "bin_start", "bin_end", "employee_count"]
 
@@ -50,3 +50,37 @@ def employee_report(employees: DataFrame, bins: int = 15) -> DataFrame:
         .unionByName(_histogram_panel(employees, "age", bins, ranges["age"]))
         .unionByName(_histogram_panel(employees, "salary", bins, ranges["salary"]))
     )
+
+
+def employee_report_per_group(employees: DataFrame, by: str, bins: int = 15) -> DataFrame:
+    """The four-panel report computed separately for every value of ``by``.
+
+    Label ranks are within each group; each group's histograms span that
+    group's own observed range.
+    """
+
+    def labels(label: str) -> DataFrame:
+        counted = employees.groupBy(by, label).agg(F.count(F.lit(1)).alias("employee_count"))
+        rank = F.row_number().over(Window.partitionBy(by).orderBy(F.col(label).asc_nulls_first()))
+        return counted.select(
+            by,
+            F.lit(label).alias("panel"),
+            rank.cast("int").alias("position"),
+            F.col(label).alias("label"),
+            F.lit(None).cast("double").alias("bin_start"),
+            F.lit(None).cast("double").alias("bin_end"),
+            F.col("employee_count").cast("bigint"),
+        )
+
+    def hist(value: str) -> DataFrame:
+        return histogram_per_group(employees, value, [by], bins).select(
+            by,
+            F.lit(value).alias("panel"),
+            (F.col("bin") + 1).cast("int").alias("position"),
+            F.lit(None).cast("string").alias("label"),
+            "bin_start",
+            "bin_end",
+            "employee_count",
+        )
+
+    return labels("salary_bracket").unionByName(labels("company_size")).unionByName(hist("age")).unionByName(hist("salary"))

@@ -49,3 +49,20 @@ def test_grouped_histogram_shares_bins(spark):
     assert len(got) == 45
     assert sum(r["employee_count"] for r in got) == 102
     assert len({(r["bin"], r["bin_start"]) for r in got}) == 15
+
+
+def test_per_group_ranges_match_numpy(spark):
+    from rosterflow.operators.histogram import histogram_per_group
+
+    groups = {"a": [1.0, 2.0, 2.5, 9.0], "b": [7.0, 7.0], "c": [None], "d": [-3.0, 40.0, 11.1, 0.0, 40.0]}
+    rows = [(g, v) for g, vs in groups.items() for v in vs]
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = {}
+    for r in histogram_per_group(df, "x", ["g"], 15).collect():
+        got.setdefault(r["g"], []).append((r["bin"], r["employee_count"], r["bin_start"]))
+    for g, vs in groups.items():
+        clean = np.array([v for v in vs if v is not None], dtype=float)
+        want, edges = np.histogram(clean, bins=15) if len(clean) else np.histogram(clean, bins=15, range=(0.0, 1.0))
+        have = sorted(got[g])
+        assert [c for _, c, _ in have] == list(want)
+        assert np.allclose([s for _, _, s in have], edges[:-1])
