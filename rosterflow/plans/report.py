@@ -10,45 +10,62 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterflow.operators.counts import count_by_ranked
-from rosterflow.operators.histogram import histogram, histogram_per_group, histogram_ranges
+from rosterflow.operators.histogram import bin_index, histogram_per_group, histogram_ranges
 
 REPORT_COLUMNS = ["panel", "position", "label", "bin_start", "bin_end", "employee_count"]
 
 
-def _label_panel(employees: DataFrame, label: str) -> DataFrame:
-    return count_by_ranked(employees, label).select(
-        F.lit(label).alias("panel"),
-        F.col("position").cast("int"),
-        F.col(label).alias("label"),
-        F.lit(None).cast("double").alias("bin_start"),
-        F.lit(None).cast("double").alias("bin_end"),
-        F.col("employee_count").cast("bigint"),
-    )
-
-
-def _histogram_panel(employees: DataFrame, value: str, bins: int, value_range: tuple[float, float]) -> DataFrame:
-    return histogram(employees, value, bins, value_range=value_range).select(
-        F.lit(value).alias("panel"),
-        (F.col("bin") + 1).cast("int").alias("position"),
-        F.lit(None).cast("string").alias("label"),
-        "bin_start",
-        "bin_end",
-        "employee_count",
-    )
-
-
 def employee_report(employees: DataFrame, bins: int = 15) -> DataFrame:
     """Counts by salary bracket and by company size, and histograms of age and salary.
 
-    Both histogram ranges come from one pass over the two columns.
+    Two passes over the table: one for both histogram ranges, then one in
+    which every row emits its four (panel, label or bin) entries and a single
+    partial aggregate counts them all.  Ranking labels and filling empty bins
+    then work on the aggregated rows only (a few per panel), so the table is
+    scanned once for the counts.
     """
     ranges = histogram_ranges(employees, ["age", "salary"])
-    return (
-        _label_panel(employees, "salary_bracket")
-        .unionByName(_label_panel(employees, "company_size"))
-        .unionByName(_histogram_panel(employees, "age", bins, ranges["age"]))
-        .unionByName(_histogram_panel(employees, "salary", bins, ranges["salary"]))
+    null_label = F.lit(None).cast("string")
+    null_bin = F.lit(None).cast("int")
+    entries = F.array(
+        F.struct(F.lit("salary_bracket").alias("panel"), F.col("salary_bracket").alias("label"), null_bin.alias("bin")),
+        F.struct(F.lit("company_size").alias("panel"), F.col("company_size").alias("label"), null_bin.alias("bin")),
+        F.struct(F.lit("age").alias("panel"), null_label.alias("label"), bin_index(F.col("age"), *ranges["age"], bins).alias("bin")),
+        F.struct(
+            F.lit("salary").alias("panel"), null_label.alias("label"),
+            bin_index(F.col("salary"), *ranges["salary"], bins).alias("bin"),
+        ),
+    )
+    is_hist = F.col("panel").isin("age", "salary")
+    counted = (
+        employees.select(F.inline(entries))
+        .where(~(is_hist & F.col("bin").isNull()))
+        .groupBy("panel", "label", "bin")
+        .agg(F.count(F.lit(1)).alias("employee_count"))
+    )
+    spark = employees.sparkSession
+    grids = []
+    for panel in ("age", "salary"):
+        lo, hi = ranges[panel]
+        width = (hi - lo) / bins
+        b = F.col("id").cast("int")
+        grids.append(spark.range(bins).select(
+            F.lit(panel).alias("panel"),
+            b.alias("bin"),
+            (F.lit(lo) + b.cast("double") * F.lit(width)).alias("bin_start"),
+            (F.lit(lo) + (b + 1).cast("double") * F.lit(width)).alias("bin_end"),
+        ))
+    grid = grids[0].unionByName(grids[1])
+    # Label rows have no bin and find no grid row; empty bins come from the grid alone.
+    merged = counted.join(grid, ["panel", "bin"], "full_outer")
+    label_rank = F.row_number().over(Window.partitionBy("panel").orderBy(F.col("label").asc_nulls_first()))
+    return merged.select(
+        "panel",
+        F.when(is_hist, F.col("bin") + 1).otherwise(label_rank).cast("int").alias("position"),
+        "label",
+        "bin_start",
+        "bin_end",
+        F.coalesce(F.col("employee_count"), F.lit(0)).cast("bigint").alias("employee_count"),
     )
 
 
