@@ -151,3 +151,14 @@ def test_single_file_export_by_concatenation(spark, scratch, monkeypatch):
     back = read_csv_with_position(spark, target, df.schema, name="line_no").collect()
     assert sorted((r["line_no"], r["k"]) for r in back) == [(k + 1, k) for k in range(300)]
     assert sorted(tuple(r)[1:] for r in back) == sorted(rows)
+
+
+def test_file_position_across_capped_files(spark, scratch):
+    rows = [(k, f"v{k}", "a\nb" if k % 13 == 0 else "", None, "x") for k in range(1200)]
+    df = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    path = os.path.join(scratch, "capped")
+    write_csv(df, path, order_by="k", partitions=2, max_records_per_file=45)
+    files = [f for f in os.listdir(path) if f.endswith(".csv")]
+    assert len(files) >= 1200 // 45
+    got = read_csv_with_position(spark, path, df.schema).select("file_pos", "k").collect()
+    assert sorted((r["k"], r["file_pos"]) for r in got) == [(k, k + 1) for k in range(1200)]
