@@ -75,3 +75,18 @@ def test_classifier_scores_every_employee(spark, sf001):
     accuracy = held.where(F.col("predicted_bracket") == F.col("salary_bracket")).count() / held.count()
     majority = held.groupBy("salary_bracket").count().agg(F.max("count")).first()[0] / held.count()
     assert accuracy >= majority - 0.05
+
+
+def test_sample_is_repeatable_and_balanced(spark):
+    from rosterflow.operators.estimates import bernoulli_sample
+
+    df = spark.range(200000).withColumn("band", F.col("id") % 3)
+    a = {r["id"] for r in bernoulli_sample(df, 0.05, 9, "id").collect()}
+    b = {r["id"] for r in bernoulli_sample(df.repartition(7), 0.05, 9, "id").collect()}
+    assert a == b
+    n, p = 200000, 0.05
+    assert abs(len(a) - n * p) <= 4 * math.sqrt(n * p * (1 - p)) + 1
+    per_band = [sum(1 for i in a if i % 3 == k) for k in range(3)]
+    assert max(per_band) - min(per_band) < 0.2 * (n * p / 3)
+    assert bernoulli_sample(df, 0.0, 9, "id").count() == 0
+    assert bernoulli_sample(df, 1.0, 9, "id").count() == n
