@@ -162,3 +162,12 @@ def test_file_position_across_capped_files(spark, scratch):
     assert len(files) >= 1200 // 45
     got = read_csv_with_position(spark, path, df.schema).select("file_pos", "k").collect()
     assert sorted((r["k"], r["file_pos"]) for r in got) == [(k, k + 1) for k in range(1200)]
+
+
+def test_reader_of_previous_version_is_unaffected(spark, scratch):
+    table = "testing_ns.employees_readers"
+    replace_table(_employees(spark, 4), table, scratch)
+    before = read_table(spark, table)
+    replace_table(_employees(spark, 2), table, scratch)
+    assert before.count() == 4
+    assert read_table(spark, table).count() == 2
