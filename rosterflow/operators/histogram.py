@@ -81,32 +81,35 @@ def histogram(
 
     With ``by``, every group present gets all ``bins`` rows on one shared set
     of edges.  The counting is a partial aggregate to at most
-    (groups x bins) rows; zero bins are filled by a join with the small bin
-    table.
+    (groups x (bins + 1)) rows, after one range pass; zero bins are filled from
+    the bin table (no ``by``) or from each group's map of at most ``bins``
+    counts (with ``by``).
     """
     lo, hi = value_range if value_range is not None else histogram_range(df, value)
     by = list(by)
-    counted = (
-        df.select(*by, bin_index(F.col(value), lo, hi, bins).alias("bin"))
-        .where(F.col("bin").isNotNull())
-        .groupBy(*by, "bin")
-        .agg(F.count(F.lit(1)).alias(name))
-    )
-    frame = _bins_frame(df, lo, hi, bins)
+    binned = df.select(*by, bin_index(F.col(value), lo, hi, bins).alias("bin"))
     if by:
-        groups = df.select(*by).distinct()
-        seq = F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin")
-        grid = groups.select(*by, seq).join(F.broadcast(frame), "bin")
-        keys = [grid[c].eqNullSafe(counted[c]) for c in by] + [grid["bin"] == counted["bin"]]
-        out = grid.join(counted, keys, "left").select(
-            *[grid[c] for c in by], grid["bin"], grid["bin_start"], grid["bin_end"],
-            F.coalesce(counted[name], F.lit(0)).cast("bigint").alias(name),
+        # One pass: counts per (group, bin), NULL bins kept so that groups whose
+        # values are all NULL still appear; then per group a map of at most
+        # ``bins`` entries, exploded over every bin.
+        counted = binned.groupBy(*by, "bin").agg(F.count(F.lit(1)).alias("_n"))
+        entry = F.when(F.col("bin").isNotNull(), F.struct(F.col("bin"), F.col("_n")))
+        per_group = counted.groupBy(*by).agg(F.map_from_entries(F.collect_list(entry)).alias("_m"))
+        width = (hi - lo) / bins
+        b = F.col("bin")
+        return per_group.select(*by, "_m", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin")).select(
+            *by,
+            b,
+            (F.lit(lo) + b.cast("double") * F.lit(width)).alias("bin_start"),
+            (F.lit(lo) + (b + 1).cast("double") * F.lit(width)).alias("bin_end"),
+            F.coalesce(F.element_at(F.col("_m"), b), F.lit(0)).cast("bigint").alias(name),
         )
-        return out
-    out = frame.join(F.broadcast(counted), "bin", "left").select(
+    counted = binned.where(F.col("bin").isNotNull()).groupBy("bin").agg(F.count(F.lit(1)).alias(name))
+    frame = _bins_frame(df, lo, hi, bins)
+    # At most ``bins`` rows on each side.
+    return frame.join(F.broadcast(counted), "bin", "left").select(
         "bin", "bin_start", "bin_end", F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name)
     )
-    return out
 
 
 def _widened(lo: Column, hi: Column) -> tuple[Column, Column]:
