@@ -136,37 +136,37 @@ def histogram_per_group(
     """Counts per bin where each group has its own range (its own min and max).
 
     Columns: ``*by, bin, bin_start, bin_end, name``; every group present gets
-    ``bins`` rows.  Ranges are a grouped aggregate joined back to the rows by
-    the planner's choice of join, so nothing passes through the driver; counting
-    is a partial aggregate.
+    ``bins`` rows.  The rows are first reduced to counts per (group, value) in
+    one partial aggregate; group ranges, binning and the join between them
+    then work on those counts only, so nothing passes through the driver and
+    the raw rows are scanned once.
     """
     by = list(by)
     v = F.col(value).cast("double")
-    ok = v.isNotNull() & ~F.isnan(v)
-    ranges = df.groupBy(*by).agg(F.min(F.when(ok, v)).alias("_lo"), F.max(F.when(ok, v)).alias("_hi"))
+    per_value = df.select(*by, F.when(v.isNotNull() & ~F.isnan(v), v).alias("_x")).groupBy(*by, "_x").agg(
+        F.count(F.lit(1)).alias("_c")
+    )
+    ranges = per_value.groupBy(*by).agg(F.min("_x").alias("_lo"), F.max("_x").alias("_hi"))
     lo, hi = _widened(F.col("_lo"), F.col("_hi"))
-    ranges = ranges.select(*by, lo.alias("_lo"), hi.alias("_hi"))
-    r = ranges.alias("r")
-    d = df.select(*by, v.alias("_x")).alias("d")
-    keys = [F.col(f"d.{c}").eqNullSafe(F.col(f"r.{c}")) for c in by]
-    binned = d.join(r, keys).select(
-        *[F.col(f"d.{c}").alias(c) for c in by],
-        _bin_of(F.col("d._x"), F.col("r._lo"), F.col("r._hi"), bins).alias("bin"),
+    r = ranges.select(*by, lo.alias("_lo"), hi.alias("_hi")).alias("r")
+    pv = per_value.alias("pv")
+    keys = [F.col(f"pv.{c}").eqNullSafe(F.col(f"r.{c}")) for c in by]
+    binned = pv.join(r, keys).select(
+        *[F.col(f"r.{c}").alias(c) for c in by],
+        F.col("r._lo").alias("_lo"),
+        F.col("r._hi").alias("_hi"),
+        _bin_of(F.col("pv._x"), F.col("r._lo"), F.col("r._hi"), bins).alias("bin"),
+        F.col("pv._c").alias("_c"),
     )
-    counted = binned.where(F.col("bin").isNotNull()).groupBy(*by, "bin").agg(F.count(F.lit(1)).alias(name))
+    per_bin = binned.groupBy(*by, "_lo", "_hi", "bin").agg(F.sum("_c").alias("_n"))
+    entry = F.when(F.col("bin").isNotNull(), F.struct(F.col("bin"), F.col("_n")))
+    per_group = per_bin.groupBy(*by, "_lo", "_hi").agg(F.map_from_entries(F.collect_list(entry)).alias("_m"))
     width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
-    grid = ranges.select(*by, "_lo", "_hi", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin")).select(
+    b = F.col("bin")
+    return per_group.select(*by, "_lo", "_hi", "_m", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin")).select(
         *by,
-        "bin",
-        (F.col("_lo") + F.col("bin").cast("double") * width).alias("bin_start"),
-        (F.col("_lo") + (F.col("bin") + 1).cast("double") * width).alias("bin_end"),
-    )
-    g, k = grid.alias("g"), counted.alias("k")
-    match = [F.col(f"g.{c}").eqNullSafe(F.col(f"k.{c}")) for c in by] + [F.col("g.bin") == F.col("k.bin")]
-    return g.join(k, match, "left").select(
-        *[F.col(f"g.{c}").alias(c) for c in by],
-        F.col("g.bin").alias("bin"),
-        F.col("g.bin_start").alias("bin_start"),
-        F.col("g.bin_end").alias("bin_end"),
-        F.coalesce(F.col(f"k.{name}"), F.lit(0)).cast("bigint").alias(name),
+        b,
+        (F.col("_lo") + b.cast("double") * width).alias("bin_start"),
+        (F.col("_lo") + (b + 1).cast("double") * width).alias("bin_end"),
+        F.coalesce(F.element_at(F.col("_m"), b), F.lit(0)).cast("bigint").alias(name),
     )
