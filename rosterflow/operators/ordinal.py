@@ -24,50 +24,35 @@ _OFFSET = "_ord_offset"
 _FIRST = "_ord_first"
 
 
-def default_buckets(df: DataFrame) -> int:
-    """One bucket per shuffle partition, the parallelism the session is sized for."""
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
+# Rows a (group, bucket) cell should hold at most: one task sorts a cell, and
+# no runtime re-plan splits it, so the bucket count follows the row count.
+ROWS_PER_BUCKET = 1_000_000
+# Upper bound on buckets, which bounds the cut points the driver holds.
+MAX_BUCKETS = 8192
 
-def cut_points_and_count(df: DataFrame, key: str, buckets: int) -> tuple[list, int]:
-    """Strictly increasing cut points splitting ``key`` into about equal buckets, and the row count.
-
-    One aggregate pass over the key column only; the driver receives at most
-    ``buckets - 1`` values, a list bounded by the parallelism, not the data.
-    """
-    probs = [i / buckets for i in range(1, buckets)] or [0.5]
-    row = df.agg(
-        F.percentile_approx(F.col(key), probs, 4 * buckets).alias("cuts"),
-        F.count(F.lit(1)).alias("n"),
-    ).first()
-    raw = (row["cuts"] or []) if buckets > 1 else []
-    integral = isinstance(df.schema[key].dataType, T.IntegralType)
-    cuts = sorted({int(c) if integral else c for c in raw if c is not None})
-    return cuts, int(row["n"])
 
+def default_buckets(df: DataFrame) -> int:
+    """At least one bucket per shuffle partition, the parallelism the session is sized for."""
+    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
-def cut_points_of_each(frames: Sequence[tuple[DataFrame, str]], buckets: int) -> list[tuple[list, int]]:
-    """``cut_points_and_count`` for several (frame, key) pairs in one aggregate pass.
 
-    The key columns are unioned with a tag and aggregated per tag, so ranking
-    two tables costs one job, not two.
-    """
-    if len(frames) == 1:
-        return [cut_points_and_count(frames[0][0], frames[0][1], buckets)]
+def _sketch(frames: Sequence[tuple[DataFrame, str]], buckets: int) -> list[tuple[list, int]]:
+    """One aggregate pass: approximate ``buckets``-quantiles and the row count of each key column."""
     key_types = {df.schema[key].dataType for df, key in frames}
     common = key_types.pop() if len(key_types) == 1 else T.DoubleType()
-    tagged = [df.select(F.lit(i).alias("_side"), F.col(key).cast(common).alias("_key")) for i, (df, key) in enumerate(frames)]
-    union = tagged[0]
-    for part in tagged[1:]:
-        union = union.unionByName(part)
     probs = [i / buckets for i in range(1, buckets)] or [0.5]
-    rows = {
-        r["_side"]: r
-        for r in union.groupBy("_side").agg(
-            F.percentile_approx(F.col("_key"), probs, 4 * buckets).alias("cuts"),
-            F.count(F.lit(1)).alias("n"),
-        ).collect()
-    }
+    aggs = [F.percentile_approx(F.col("_key"), probs, 4 * buckets).alias("cuts"), F.count(F.lit(1)).alias("n")]
+    if len(frames) == 1:
+        df, key = frames[0]
+        rows = {0: df.select(F.col(key).cast(common).alias("_key")).agg(*aggs).first()}
+    else:
+        tagged = [
+            df.select(F.lit(i).alias("_side"), F.col(key).cast(common).alias("_key")) for i, (df, key) in enumerate(frames)
+        ]
+        union = tagged[0]
+        for part in tagged[1:]:
+            union = union.unionByName(part)
+        rows = {r["_side"]: r for r in union.groupBy("_side").agg(*aggs).collect()}
     integral = isinstance(common, T.IntegralType)
     out = []
     for i in range(len(frames)):
@@ -78,6 +63,35 @@ def cut_points_of_each(frames: Sequence[tuple[DataFrame, str]], buckets: int) ->
     return out
 
 
+def cut_points_of_each(
+    frames: Sequence[tuple[DataFrame, str]], buckets: int, rows_per_bucket: int = ROWS_PER_BUCKET
+) -> list[tuple[list, int]]:
+    """Cut points and row count for each (frame, key) pair, all in one aggregate pass.
+
+    The key columns are unioned with a tag and aggregated per tag, so ranking
+    two tables costs one job, not two.  When a frame holds more than
+    ``buckets * rows_per_bucket`` rows, its cut points are taken again (one
+    more pass over the key column) with enough buckets for about
+    ``rows_per_bucket`` rows each, up to ``MAX_BUCKETS``.  The driver receives
+    at most ``MAX_BUCKETS - 1`` values per frame.
+    """
+    out = _sketch(frames, buckets)
+    wanted = [min(MAX_BUCKETS, -(-n // rows_per_bucket)) for _, n in out]
+    bigger = [i for i, w in enumerate(wanted) if w > buckets]
+    if bigger:
+        redo = _sketch([frames[i] for i in bigger], max(wanted[i] for i in bigger))
+        for i, result in zip(bigger, redo):
+            out[i] = result
+    return out
+
+
+def cut_points_and_count(
+    df: DataFrame, key: str, buckets: int, rows_per_bucket: int = ROWS_PER_BUCKET
+) -> tuple[list, int]:
+    """Strictly increasing cut points splitting ``key`` into about equal buckets, and the row count."""
+    return cut_points_of_each([(df, key)], buckets, rows_per_bucket)[0]
+
+
 def cut_points(df: DataFrame, key: str, buckets: int) -> list:
     """Cut points of ``key`` for ``buckets`` buckets (see ``cut_points_and_count``)."""
     return cut_points_and_count(df, key, buckets)[0]
@@ -126,6 +140,7 @@ def rank_within(
     buckets: int | None = None,
     counts: dict | None = None,
     cuts: tuple[list, int] | None = None,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Add ``name``: the 1-based rank of ``order_by`` within each group of ``by``.
 
@@ -137,7 +152,7 @@ def rank_within(
     two tables in one pass).
     """
     n_buckets = buckets or default_buckets(df)
-    cuts, n_rows = cuts if cuts is not None else cut_points_and_count(df, order_by, n_buckets)
+    cuts, n_rows = cuts if cuts is not None else cut_points_and_count(df, order_by, n_buckets, rows_per_bucket)
     if counts is not None:
         counts[name] = n_rows
     if len(cuts) <= TREE_LIMIT:

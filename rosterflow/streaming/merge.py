@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.operators.ordinal import default_buckets, with_ordinal
+from rosterflow.operators.ordinal import ROWS_PER_BUCKET, cut_points_and_count, default_buckets, with_ordinal
 from rosterflow.plans.employees import PERSON_PART, project_employee
 from rosterflow.schemas import EMPLOYEE_COLUMNS, EMPLOYEES
 from rosterflow.session import path_exists
@@ -89,8 +89,12 @@ class PositionalMerge:
             n = int(st["n"]) if st is not None else 0
             if n and prev[f"{side}_max"] is not None and st["lo"] <= prev[f"{side}_max"]:
                 raise RuntimeError(f"{side} landed out of order: src_pos {st['lo']} after {prev[side + '_max']}")
-            cuts = sorted({int(c) for c in (st["cuts"] or [])}) if n else []
             rows = batch.where(F.col("side") == side)
+            if n > default_buckets(batch) * ROWS_PER_BUCKET:
+                # A large batch (such as a backfill) gets more buckets from a second key pass.
+                cuts = cut_points_and_count(rows, "src_pos", default_buckets(batch))[0]
+            else:
+                cuts = sorted({int(c) for c in (st["cuts"] or [])}) if n else []
             ranked = with_ordinal(rows, "src_pos", name="_rank", cuts=(cuts, n))
             positioned.append(ranked.withColumn("pos", F.col("_rank") + F.lit(prev[side])).select("side", "pos", "p", "c"))
             now[side] = prev[side] + n

@@ -87,3 +87,27 @@ def test_row_counts_table(spark):
     df = spark.range(7)
     got = {r["stage"]: r["row_count"] for r in row_counts(spark, {"input": df, "written": 7}).collect()}
     assert got == {"input": 7, "written": 7}
+
+
+def test_bucket_count_follows_row_count(spark):
+    from rosterflow.operators.ordinal import cut_points_and_count
+
+    df = spark.range(0, 50000).withColumnRenamed("id", "k")
+    few, n = cut_points_and_count(df, "k", 2, rows_per_bucket=10**9)
+    many, _ = cut_points_and_count(df, "k", 2, rows_per_bucket=1000)
+    assert n == 50000 and len(few) == 1 and 40 <= len(many) <= 50
+    sizes = [b - a for a, b in zip([0] + many, many + [50000])]
+    assert max(sizes) < 2000
+
+
+@pytest.mark.parametrize("rows_per_bucket", [500, 40])
+def test_rank_with_buckets_grown_from_row_count(spark, rows_per_bucket):
+    keys = random.Random(5).sample(range(10**9), 20000)
+    rows = [(k, "hot" if i % 3 == 0 else f"g{i % 5}") for i, k in enumerate(keys)]
+    df = spark.createDataFrame(rows, "k long, g string").repartition(4)
+    got = {r["k"]: r["n"] for r in rank_within(df, "k", by=["g"], name="n", buckets=2, rows_per_bucket=rows_per_bucket).collect()}
+    want = {}
+    for g in {g for _, g in rows}:
+        for i, k in enumerate(sorted(k for k, gg in rows if gg == g)):
+            want[k] = i + 1
+    assert got == want
