@@ -20,7 +20,7 @@ from rosterflow.plans.report import employee_report
 from rosterflow.session import fresh_name, fresh_path
 from rosterflow.sources.csv import write_single_csv
 from rosterflow.sources.landing import read_companies, read_persons
-from rosterflow.sources.tables import read_table, replace_partitions, replace_table
+from rosterflow.sources.tables import read_table, read_table_in_ranges, replace_partitions, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -150,7 +150,7 @@ def preview_rows(spark: SparkSession, landing_dir: str, n: int = 5) -> DataFrame
 
 def _store(spark: SparkSession, landing_dir: str, table: str | None = None) -> tuple[str, int]:
     name = table or f"{NAMESPACE}.{fresh_name('employees')}"
-    rows = replace_table(merged_employees(spark, landing_dir), name, fresh_path(spark, "tables"))
+    rows = replace_table(merged_employees(spark, landing_dir), name, fresh_path(spark, "tables"), sort_within="employee_id")
     return name, rows
 
 
@@ -161,10 +161,10 @@ def load_employees(spark: SparkSession, landing_dir: str, table: str | None = No
     return read_table(spark, name)
 
 
-def stored_table_scan(spark: SparkSession, landing_dir: str, table: str | None = None) -> DataFrame:
-    """The stored employee table read back whole, split across parallel tasks."""
+def stored_table_scan(spark: SparkSession, landing_dir: str, table: str | None = None, ranges: int = 4) -> DataFrame:
+    """The stored employee table read back whole as parallel employee_id ranges."""
     name, _ = _store(spark, landing_dir, table)
-    return read_table(spark, name)
+    return read_table_in_ranges(spark, name, "employee_id", ranges)
 
 
 def analyze_employees(spark: SparkSession, landing_dir: str, table: str | None = None, bins: int = 15) -> DataFrame:

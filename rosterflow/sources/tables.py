@@ -35,12 +35,14 @@ def _remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def replace_table(df: DataFrame, table: str, location_root: str) -> int:
+def replace_table(df: DataFrame, table: str, location_root: str, sort_within: str | None = None) -> int:
     """Replace the catalog table ``table`` with the rows of ``df``; return the row count.
 
     The namespace is created if missing.  The rows are written to a new folder
     under ``location_root``; only after the write has committed is the table
-    switched to it.  Loading twice leaves one copy.
+    switched to it.  Loading twice leaves one copy.  With ``sort_within`` each
+    file is sorted by that column (no shuffle), so Parquet row-group
+    statistics let range filters on it skip most of the data.
     """
     spark = df.sparkSession
     namespace, _ = _split_name(table)
@@ -48,8 +50,9 @@ def replace_table(df: DataFrame, table: str, location_root: str) -> int:
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
     version = f"{location_root.rstrip('/')}/{table}/v-{uuid.uuid4().hex}"
     seen = Observation("rows_written")
+    out = df.sortWithinPartitions(sort_within) if sort_within else df
     try:
-        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(version)
+        out.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(version)
     except Exception:
         _remove_own_folder(spark, version)
         raise
@@ -105,3 +108,30 @@ def replace_partitions(df: DataFrame, table: str, partition_col: str, location:
 def read_table(spark: SparkSession, table: str) -> DataFrame:
     """Read a stored table; the scan is split across tasks by file and row group."""
     return spark.table(table)
+
+
+def read_table_in_ranges(spark: SparkSession, table: str, column: str, ranges: int) -> DataFrame:
+    """Read a stored table as ``ranges`` scans over consecutive ranges of ``column``.
+
+    The bounds come from one aggregate over the column.  Each scan filters its
+    range (pushed down to the Parquet reader); rows whose ``column`` is NULL
+    go with the first range, so every row is read exactly once whatever the
+    number of ranges.
+    """
+    base = spark.table(table)
+    bounds = base.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
+    lo, hi = bounds["lo"], bounds["hi"]
+    if lo is None or ranges <= 1:
+        return base
+    step = (hi - lo + 1) / ranges
+    edges = [lo + int(i * step) for i in range(ranges)] + [hi + 1]
+    parts = []
+    for i in range(ranges):
+        cond = (F.col(column) >= F.lit(edges[i])) & (F.col(column) < F.lit(edges[i + 1]))
+        if i == 0:
+            cond = cond | F.col(column).isNull()
+        parts.append(base.where(cond))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rosterflow import schemas
 from rosterflow.plans.employees import conform
 from rosterflow.sources.csv import read_csv, read_csv_with_position, write_csv, write_single_csv
-from rosterflow.sources.tables import read_table, replace_partitions, replace_table
+from rosterflow.sources.tables import read_table, read_table_in_ranges, replace_partitions, replace_table
 
 # Made-up rows with awkward text: quotes, commas, padding, NULL-like words, newlines.
 TRICKY = [
@@ -171,3 +171,15 @@ def test_reader_of_previous_version_is_unaffected(spark, scratch):
     replace_table(_employees(spark, 2), table, scratch)
     assert before.count() == 4
     assert read_table(spark, table).count() == 2
+
+
+@pytest.mark.parametrize("ranges", [1, 3, 7, 40])
+def test_range_reads_return_every_row_once(spark, scratch, ranges):
+    table = f"testing_ns.employees_ranges_{ranges}"
+    rows = _employees(spark, 25).withColumn(
+        "employee_id", F.when(F.col("employee_id") % 6 == 0, F.lit(None)).otherwise(F.col("employee_id") * 3).cast("int")
+    )
+    replace_table(rows, table, scratch, sort_within="employee_id")
+    got = sorted((r["employee_id"] is None, r["employee_id"] or 0, r["firstname"]) for r in read_table_in_ranges(spark, table, "employee_id", ranges).collect())
+    want = sorted((r["employee_id"] is None, r["employee_id"] or 0, r["firstname"]) for r in rows.collect())
+    assert got == want
