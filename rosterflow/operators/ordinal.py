@@ -2,11 +2,13 @@
 
 A global ``row_number().over(Window.orderBy(key))`` moves every row into one
 task.  Instead the key range is cut into buckets at fixed cut points (taken
-once from ``approxQuantile`` and frozen as literals, so every pass sees the
-same buckets).  Rows are counted per (group, bucket); a running sum over
-those few counts gives each bucket's offset; the row number inside a bucket is
-a window partitioned by (group, bucket).  A group that holds a large share of
-all rows is therefore still spread over many tasks.
+once with ``percentile_approx`` and frozen as literals, so every pass and
+every recomputation sees the same buckets).  Rows are counted per (group,
+bucket); a running sum over those few counts gives each bucket's offset; the
+row number inside a bucket is a window partitioned by the whole (group,
+bucket) cell.  A group that holds a large share of all rows is therefore
+still spread over many tasks, and the bucket count grows with the row count
+so that no cell outgrows one task.
 """
 
 from __future__ import annotations
@@ -182,7 +184,7 @@ def rank_within(
     if by:
         joined = keyed.join(offsets, _CELL)
     else:
-        # One row per bucket: the broadcast side is bounded by the bucket count.
+        # One row per bucket: the broadcast side has at most MAX_BUCKETS rows.
         joined = keyed.join(F.broadcast(offsets), _CELL)
     in_cell = Window.partitionBy(_CELL).orderBy(order_by)
     out = joined.withColumn(name, (F.row_number().over(in_cell) + F.col(_OFFSET)).cast("bigint"))
