@@ -51,3 +51,18 @@ def test_band_job_prunes_columns(spark, sf0001):
 def test_count_uses_partial_aggregation(spark, sf0001):
     text = "\n".join(_plan_lines(reports.count_by_email_domain(spark, sf0001)))
     assert "partial_count" in text
+
+
+PYTHON_NODES = ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonMapInArrow")
+
+
+def _jobs():
+    from rosterflow.__main__ import available_jobs
+
+    return {k: v for k, v in sorted(available_jobs().items()) if k != "csv_scan_inferred"}
+
+
+@pytest.mark.parametrize("name", sorted(_jobs()))
+def test_no_python_in_job_plans(spark, sf0001, name):
+    text = "\n".join(_plan_lines(_jobs()[name](spark, sf0001)))
+    assert not [node for node in PYTHON_NODES if node in text]
