@@ -7,12 +7,15 @@ folder; the returned DataFrame reads the output after the query finished.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from rosterflow import schemas
 from rosterflow.functions.dates import current_year
 from rosterflow.plans.enrich import enrich_companies, enrich_persons
-from rosterflow.session import fresh_path
+from rosterflow.session import fresh_name, fresh_path
+from rosterflow.sources.tables import read_table
 from rosterflow.streaming import jobs as SJ
+from rosterflow.streaming.daily import DailyPairing, daily_input
 from rosterflow.streaming.merge import PositionalMerge, merge_input, read_merged
 from rosterflow.streaming.sources import landing_stream
 
@@ -101,3 +104,22 @@ def stream_employees_merge(
     query = both.writeStream.option("checkpointLocation", f"{base}/checkpoint").foreachBatch(step)
     query.trigger(availableNow=True).start().awaitTermination()
     return read_merged(spark, f"{base}/output")
+
+
+def stream_daily_employee_load(
+    spark: SparkSession, landing_dir: str, as_of_year: int = AS_OF_YEAR, max_files: int | None = None,
+    table: str | None = None,
+) -> DataFrame:
+    """The day-partitioned employee table kept current as rows land; late rows re-pair their day."""
+    base = fresh_path(spark, "stream_daily_employee_load")
+    name = table or f"workforce.{fresh_name('daily_employees_stream')}"
+    both = daily_input(
+        enrich_persons(_stream(spark, landing_dir, "persons", max_files)),
+        enrich_companies(_stream(spark, landing_dir, "companies", max_files), as_of_year),
+    )
+    step = DailyPairing(f"{base}/state", name, f"{base}/table")
+    query = both.writeStream.option("checkpointLocation", f"{base}/checkpoint").foreachBatch(step)
+    query.trigger(availableNow=True).start().awaitTermination()
+    if not spark.catalog.tableExists(name):
+        return spark.createDataFrame([], T.StructType([T.StructField("batch_date", T.DateType())] + schemas.EMPLOYEES.fields))
+    return read_table(spark, name).select("batch_date", *schemas.EMPLOYEE_COLUMNS)

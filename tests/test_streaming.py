@@ -92,3 +92,10 @@ def test_windowed_counts_never_exceed_rows(spark, landing):
     total = out.agg(F.sum("person_count")).first()[0] or 0
     assert 0 < total <= _landed_persons(spark, landing).count()
     assert out.where(F.col("window_end") <= F.col("window_start")).count() == 0
+
+
+def test_daily_stream_equals_batch_daily_pairing(spark, landing, sf0001):
+    streamed = ST.stream_daily_employee_load(spark, landing, max_files=1)
+    batch = E.daily_employees(spark, sf0001)
+    cols = ["batch_date", *schemas.EMPLOYEE_COLUMNS]
+    assert _rows(streamed, cols) == _rows(batch, cols)
