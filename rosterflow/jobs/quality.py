@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow import functions as RF
-from rosterflow.operators.duplicates import duplicate_rows, first_copies
+from rosterflow.operators.duplicates import duplicate_rows, first_copies, relanding_intervals
 from rosterflow.operators.profile import late_rows, null_counts, range_violations as out_of_range
 from rosterflow.operators.runs import latest_loads
 from rosterflow.schemas import COMPANIES, COMPANY_FIELDS, PERSON_FIELDS, PERSONS
@@ -30,6 +30,21 @@ SELECT src_pos, first_src_pos, copy_no FROM (
 
 DUPLICATE_PERSON_ROWS_SQL = _dup_sql("persons", PERSON_FIELDS)
 DUPLICATE_COMPANY_ROWS_SQL = _dup_sql("companies", COMPANY_FIELDS)
+COMPANY_RELANDING_INTERVALS_SQL = f"""
+WITH d AS (
+  SELECT {", ".join(COMPANY_FIELDS)}, batch_date, count(*) AS copies, min(src_pos) AS first_on_day
+  FROM companies GROUP BY ALL),
+w AS (
+  SELECT batch_date, copies,
+         min(first_on_day) OVER c AS first_src_pos,
+         sum(copies) OVER c AS total,
+         row_number() OVER (c ORDER BY batch_date) AS landing_no,
+         lag(batch_date) OVER (c ORDER BY batch_date) AS prev_batch_date
+  FROM d WINDOW c AS (PARTITION BY {", ".join(COMPANY_FIELDS)}))
+SELECT first_src_pos, batch_date, landing_no, copies, prev_batch_date,
+       CAST(batch_date - prev_batch_date AS INTEGER) AS days_since_prev
+FROM w WHERE total >= 2
+"""
 DISTINCT_PERSONS_SQL = f"""
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY {", ".join(PERSON_FIELDS)} ORDER BY src_pos) AS rn FROM persons
@@ -110,6 +125,15 @@ def duplicate_company_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
     return duplicate_rows(read_companies(spark, landing_dir), COMPANY_FIELDS)
 
 
+def company_relanding_intervals(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Each repeated company content's landing days and the days between consecutive landings.
+
+    A company record that lands again days later points at an upstream
+    source re-sending old records; the gaps show how far back it reaches.
+    """
+    return relanding_intervals(read_companies(spark, landing_dir), COMPANY_FIELDS)
+
+
 def distinct_persons(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The first landed copy of each person content, all columns unchanged."""
     return first_copies(read_persons(spark, landing_dir), PERSON_FIELDS)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterflow.operators.ordinal import rank_within
@@ -39,3 +39,40 @@ def first_copies(df: DataFrame, content: Sequence[str], order_by: str = "src_pos
     rest = [order_by] + [c for c in rest if c != order_by]
     picked = df.groupBy(*content).agg(F.min(F.struct(*rest)).alias("_first"))
     return picked.select(*[F.col(f"_first.{c}").alias(c) if c in rest else F.col(c) for c in df.columns])
+
+
+def relanding_intervals(
+    df: DataFrame, content: Sequence[str], day: str = "batch_date", order_by: str = "src_pos"
+) -> DataFrame:
+    """Every landing day of each content that landed more than once, with the gap to its previous day.
+
+    Columns: ``first_<order_by>`` (the earliest row with the content, which
+    names it), ``day``, ``landing_no`` (1-based among the content's days),
+    ``copies`` (its rows on that day), ``prev_<day>`` and ``days_since_prev``
+    (both NULL on the first day).  Contents with a single row are left out;
+    a content repeated only within one day gives one row with ``copies`` >= 2.
+
+    Rows are first counted per (content, day) in a partial aggregate, so a
+    content holding a large share of all rows is combined map-side.  The
+    window that follows sees at most one row per logical day for each
+    content, a group size bounded by the calendar, not by the data.
+    """
+    first = f"first_{order_by}"
+    prev = f"prev_{day}"
+    per_day = df.groupBy(*content, day).agg(
+        F.count(F.lit(1)).alias("copies"), F.min(order_by).alias("_first_on_day")
+    )
+    # One partition and order for every window function, so they share a sort.
+    ordered = Window.partitionBy(*content).orderBy(day)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marked = per_day.select(
+        F.min("_first_on_day").over(whole).alias(first),
+        F.sum("copies").over(whole).alias("_total"),
+        F.col(day),
+        F.row_number().over(ordered).cast("bigint").alias("landing_no"),
+        "copies",
+        F.lag(day).over(ordered).alias(prev),
+    )
+    return marked.where(F.col("_total") >= 2).select(
+        first, day, "landing_no", "copies", prev, F.datediff(F.col(day), F.col(prev)).alias("days_since_prev")
+    )

@@ -77,6 +77,7 @@ CASES = {
     "salary_bracket_share_by_company_size": (
         reports.salary_bracket_share_by_company_size, reports.SALARY_BRACKET_SHARE_BY_COMPANY_SIZE_SQL),
     "rows_landed_after_load": (quality.rows_landed_after_load, quality.ROWS_LANDED_AFTER_LOAD_SQL),
+    "company_relanding_intervals": (quality.company_relanding_intervals, quality.COMPANY_RELANDING_INTERVALS_SQL),
     "stream_daily_employee_load": (streams.stream_daily_employee_load, employees.DAILY_EMPLOYEE_LOAD_SQL),
     "employee_report_per_batch_date": (
         reports.employee_report_per_batch_date, reports.EMPLOYEE_REPORT_PER_BATCH_DATE_SQL),

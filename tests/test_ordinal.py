@@ -1,11 +1,12 @@
 """Ordinals and positional pairing equal their brute-force definitions at any partitioning."""
 
+import datetime
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from rosterflow.operators.duplicates import duplicate_rows, first_copies
+from rosterflow.operators.duplicates import duplicate_rows, first_copies, relanding_intervals
 from rosterflow.operators.ordinal import bucket_of, rank_within, with_ordinal
 from rosterflow.operators.positional import zip_join
 
@@ -81,6 +82,51 @@ def test_duplicates_and_first_copies(spark):
     assert firsts == [1, 3, 4, 6]
 
 
+def test_relanding_intervals_fixed_rows(spark):
+    d = datetime.date
+    rows = [
+        (1, "a", None, d(2025, 10, 1)), (2, "a", None, d(2025, 10, 1)), (3, "a", None, d(2025, 10, 8)),
+        (4, "a", "x", d(2025, 10, 1)), (5, None, None, d(2025, 12, 31)), (6, None, None, d(2025, 10, 2)),
+        (7, "b", "y", d(2025, 11, 5)), (8, "b", "y", d(2025, 11, 5)),
+    ]
+    df = spark.createDataFrame(rows, "src_pos long, c1 string, c2 string, batch_date date")
+    got = sorted(tuple(r) for r in relanding_intervals(df, ["c1", "c2"]).collect())
+    assert got == [
+        (1, d(2025, 10, 1), 1, 2, None, None),
+        (1, d(2025, 10, 8), 2, 1, d(2025, 10, 1), 7),
+        (5, d(2025, 10, 2), 1, 1, None, None),
+        (5, d(2025, 12, 31), 2, 1, d(2025, 10, 2), 90),
+        (7, d(2025, 11, 5), 1, 2, None, None),
+    ]
+
+
+def test_relanding_intervals_equals_brute_force(spark):
+    rng = random.Random(7)
+    start = datetime.date(2025, 10, 1)
+    rows = [
+        (pos, rng.choice(["p", "q", None]), rng.choice([1, 2, None]), start + datetime.timedelta(days=rng.randrange(5)))
+        for pos in range(1, 400)
+    ]
+    # The hot content holds a third of all rows.
+    rows += [(pos, "hot", 0, start + datetime.timedelta(days=pos % 3)) for pos in range(400, 600)]
+    df = spark.createDataFrame(rows, "src_pos long, c1 string, c2 int, batch_date date").repartition(7)
+    groups = {}
+    for pos, c1, c2, day in rows:
+        groups.setdefault((c1, c2), []).append((pos, day))
+    want = []
+    for members in groups.values():
+        if len(members) < 2:
+            continue
+        first = min(p for p, _ in members)
+        days = sorted({day for _, day in members})
+        for i, day in enumerate(days):
+            prev = days[i - 1] if i else None
+            copies = sum(1 for _, x in members if x == day)
+            want.append((first, day, i + 1, copies, prev, (day - prev).days if prev else None))
+    got = sorted(tuple(r) for r in relanding_intervals(df, ["c1", "c2"]).collect())
+    assert got == sorted(want)
+
+
 def test_row_counts_table(spark):
     from rosterflow.operators.counts import row_counts
 
