@@ -24,7 +24,8 @@ SLICE_BYTES = 1 << 21
 
 _FOLD = np.arange(256)
 _FOLD[0x41:0x5B] += 0x20
-_BYTE_CODE = np.random.default_rng(20240501).integers(1, 2**63, 256, dtype=np.uint64)[_FOLD]
+_EXACT_CODE = np.random.default_rng(20240501).integers(1, 2**63, 256, dtype=np.uint64)
+_FOLDED_CODE = _EXACT_CODE[_FOLD]
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
@@ -73,6 +74,13 @@ def _power(kind: str, base: np.uint64, n: int) -> np.ndarray:
     return _powers[kind][:n]
 
 
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, fold: bool = False) -> np.ndarray:
+    """A 64-bit hash of the bytes of each span, the same wherever they lie."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((_FOLDED_CODE if fold else _EXACT_CODE)[data] * _power("up", _BASE, len(data)), out=sums[1:])
+    return mix((sums[end] - sums[start]) * _power("down", _BASE_INVERSE, len(data) + 1)[start])
+
+
 def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     """The words of the texts that lie at ``offsets`` in ``data``."""
     if not len(data):
@@ -87,10 +95,7 @@ def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     ends[:-1] &= ~inside[1:] | edge[1:-1]
     start = np.flatnonzero(starts)
     end = np.flatnonzero(ends) + 1
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODE[data] * _power("up", _BASE, len(data)), out=sums[1:])
-    hashes = mix((sums[end] - sums[start]) * _power("down", _BASE_INVERSE, len(data))[start])
-    return Words(hashes, np.searchsorted(start, offsets), start, end)
+    return Words(span_hashes(data, start, end, fold=True), np.searchsorted(start, offsets), start, end)
 
 
 def word_hash(word: str) -> int:
