@@ -242,7 +242,7 @@ def decode_pieces(vocabulary: Pieces, ids: np.ndarray, first: np.ndarray) -> tup
 
 def _encoder(vocabulary, sharpness: float, seed: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = vocabulary.value
+        pieces = Pieces(**vocabulary.value)
         for batch in batches:
             keys = mix(batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64) + np.uint64(seed))
             for lo, hi, data, offsets in text_slices(batch.column(1), SLICE_BYTES):
@@ -270,7 +270,7 @@ def encode_documents(
     again and compared with its text before it is returned.  The driver reads the
     model file; tasks get its vocabulary, whose size the file bounds.
     """
-    vocabulary = documents.sparkSession.sparkContext.broadcast(load_pieces(model_file))
+    vocabulary = documents.sparkSession.sparkContext.broadcast(vars(load_pieces(model_file)))
     rows = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     out = rows.mapInArrow(_encoder(vocabulary, sharpness, seed), "id long, pieces array<int>, n_pieces int")
     return out.withColumnRenamed("id", id_col)
@@ -278,13 +278,14 @@ def encode_documents(
 
 def decode_documents(encoded: DataFrame, model_file: str, id_col: str = "doc_id", pieces_col: str = "pieces") -> DataFrame:
     """The texts of ``encode_documents``: ``id_col`` and ``text``; null pieces count as none."""
-    vocabulary = encoded.sparkSession.sparkContext.broadcast(load_pieces(model_file))
+    vocabulary = encoded.sparkSession.sparkContext.broadcast(vars(load_pieces(model_file)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = Pieces(**vocabulary.value)
         for batch in batches:
             lists = [x or [] for x in batch.column(1).to_pylist()]
             first = np.concatenate([[0], np.cumsum([len(x) for x in lists])]).astype(np.int64)
-            data, ends = decode_pieces(vocabulary.value, np.array([i for x in lists for i in x], np.int64), first)
+            data, ends = decode_pieces(known, np.array([i for x in lists for i in x], np.int64), first)
             texts = [data[a:b].tobytes().decode() for a, b in zip(ends[:-1], ends[1:])]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["id", "text"])
 
