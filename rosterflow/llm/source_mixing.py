@@ -194,3 +194,23 @@ def mix_sources(
         F.aggregate("copies", F.lit(0).cast("long"), lambda total, c: total + c.words).alias("taken"),
         "copies",
     )
+
+
+def mixed_texts(documents: DataFrame, mix: DataFrame, id_col: str = "doc_id", text_col: str = "text", shards: int = 64) -> DataFrame:
+    """The documents as often as ``mix_sources`` takes them, by shard and in the order inside it.
+
+    All columns stay; a copy that the mix cuts short has its first words only.
+    """
+    copies = mix.select(F.col(id_col).alias("id"), "size", F.explode("copies").alias("copy"))
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"))
+    text = F.col("row")[text_col]
+    # Each piece is a word with the space behind it, but for space that a text begins with.
+    pieces = F.split(text, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
+    wanted = (F.col("copy.words") + text.rlike(r"^[\x20\x09-\x0D]").cast("int")).cast("int")
+    cut = F.when(F.col("copy.words") < F.col("size"), F.array_join(F.slice(pieces, 1, wanted), "")).otherwise(text)
+    return (
+        rows.join(copies, F.col("row")[id_col] == F.col("id"))
+        .repartition(shards, "copy.shard")
+        .sortWithinPartitions("copy.shard", "copy.place")
+        .select(*[(cut if c == text_col else F.col("row")[c]).alias(c) for c in documents.columns])
+    )
