@@ -78,14 +78,19 @@ def hypergeometric(total: Column, marked: Column, drawn: Column, u: Column) -> C
     reach = 12 * F.sqrt(mean * (1 - share)) + 3
     low = F.greatest(F.lit(0).cast("long"), drawn - total + marked, F.floor(mean - reach).cast("long"))
     high = F.least(drawn, marked, F.ceil(mean + reach).cast("long"))
-    base = _log_choose(total_d, drawn_d)
+    first = low.cast("double")
+    chance = _log_choose(marked_d, first) + _log_choose(total_d - marked_d, drawn_d - first) - _log_choose(total_d, drawn_d)
 
     def add(state: Column, k: Column) -> Column:
-        kd = k.cast("double")
-        chance = F.exp(_log_choose(marked_d, kd) + _log_choose(total_d - marked_d, drawn_d - kd) - base)
-        return F.struct((state.below + chance).alias("below"), F.when(state.below < u, k).otherwise(state.k).alias("k"))
+        more = (marked_d - k) * (drawn_d - k) / ((k + 1) * (total_d - marked_d - drawn_d + k + 1))
+        return F.struct(
+            (state.below + state.chance).alias("below"),
+            (state.chance * more).alias("chance"),
+            F.when(state.below < u, k).otherwise(state.k).alias("k"),
+        )
 
-    return F.aggregate(F.sequence(low, high), F.struct(F.lit(0.0).alias("below"), low.alias("k")), add, lambda state: state.k)
+    start = F.struct(F.lit(0.0).alias("below"), F.exp(chance).alias("chance"), low.alias("k"))
+    return F.aggregate(F.sequence(low, high), start, add, lambda state: state.k)
 
 
 def deal_blocks(sources: DataFrame, levels: int, seed: int) -> DataFrame:
@@ -104,11 +109,12 @@ def deal_blocks(sources: DataFrame, levels: int, seed: int) -> DataFrame:
         def draw(state: Column, i: Column) -> Column:
             marked = F.element_at("blocks", i)
             left = hypergeometric(state.total, marked, state.drawn, _uniform(F.lit(seed), F.lit(level), F.col("shard"), i))
-            return F.struct(
+            after = lambda left: F.struct(
                 (state.total - marked).alias("total"),
                 (state.drawn - left).alias("drawn"),
                 F.concat(state.left, F.array(left)).alias("left"),
             )
+            return F.transform(F.array(left), after)[0]  # so that the draw happens once
 
         start = F.struct(
             F.col("total"), F.floor(F.col("total") / 2).cast("long").alias("drawn"), F.array().cast("array<bigint>").alias("left")
