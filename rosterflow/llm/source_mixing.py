@@ -58,12 +58,10 @@ def source_targets(sources: DataFrame, weights: Sequence[int], share: float, mos
 
 
 def _log_factorial(x: Column) -> Column:
-    """Stirling's series, moved up by eight so that it is exact to double precision from 0 on."""
-    z = x + 9.0
-    below = F.lit(1.0)
-    for i in range(1, 9):
-        below = below * (x + float(i))
-    return (z - 0.5) * F.log(z) - z + 0.5 * math.log(2 * math.pi) + 1 / (12 * z) - 1 / (360 * z * z * z) - F.log(below)
+    """Stirling's series, moved up by three so that its error stays below 1e-7 from 0 on."""
+    z = x + 4.0
+    series = (z - 0.5) * F.log(z) - z + 0.5 * math.log(2 * math.pi) + (1 / 12 - (1 / 360 - 1 / (1260 * z * z)) / (z * z)) / z
+    return series - F.log((x + 1.0) * (x + 2.0) * (x + 3.0))
 
 
 def _log_choose(n: Column, k: Column) -> Column:
@@ -124,6 +122,7 @@ def deal_blocks(sources: DataFrame, levels: int, seed: int) -> DataFrame:
         half = lambda side, part: F.struct((2 * F.col("shard") + side).alias("shard"), part.alias("blocks"))
         rest = F.zip_with("blocks", "left", lambda a, b: a - b)
         nodes = halved.select(F.explode(F.array(half(0, F.col("left")), half(1, rest))).alias("node")).select("node.shard", "node.blocks")
+        nodes = materialize(nodes, "split")  # a plan of all levels would weigh on the driver
     ends = Window.partitionBy("source_no").orderBy("shard")
     dealt = nodes.select("shard", F.posexplode("blocks").alias("at", "blocks")).select("shard", (F.col("at") + 1).alias("source_no"), "blocks")
     return (
