@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from rosterflow.llm.words import mix, span_hashes, text_slices
 
 MARK = "▁"
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 20
 _EMPTY = np.uint64(2**64 - 1)
 
 
