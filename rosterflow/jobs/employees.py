@@ -17,7 +17,7 @@ from rosterflow.plans.enrich import enrich_companies as enrich_companies_df
 from rosterflow.plans.enrich import enrich_persons as enrich_persons_df
 from rosterflow.plans.pipeline import run_pipeline
 from rosterflow.plans.report import employee_report
-from rosterflow.session import fresh_name, fresh_path
+from rosterflow.session import fresh_name, fresh_path, table_root
 from rosterflow.sources.csv import write_single_csv
 from rosterflow.sources.landing import read_companies, read_persons
 from rosterflow.sources.tables import read_table, read_table_in_ranges, replace_partitions, replace_table
@@ -26,6 +26,8 @@ log = logging.getLogger(__name__)
 
 AS_OF_YEAR = 2025
 NAMESPACE = "workforce"
+#: Every load replaces this table unless the caller names another.
+EMPLOYEE_TABLE = f"{NAMESPACE}.employees"
 
 ENRICH_PERSONS_SQL = S.ENRICHED_PERSONS_SQL
 ENRICH_COMPANIES_SQL = S.ENRICHED_COMPANIES_SQL
@@ -149,8 +151,8 @@ def preview_rows(spark: SparkSession, landing_dir: str, n: int = 5) -> DataFrame
 
 
 def _store(spark: SparkSession, landing_dir: str, table: str | None = None) -> tuple[str, int]:
-    name = table or f"{NAMESPACE}.{fresh_name('employees')}"
-    rows = replace_table(merged_employees(spark, landing_dir), name, fresh_path(spark, "tables"), sort_within="employee_id")
+    name = table or EMPLOYEE_TABLE
+    rows = replace_table(merged_employees(spark, landing_dir), name, table_root(spark), sort_within="employee_id")
     return name, rows
 
 
@@ -179,13 +181,13 @@ def run_employee_etl(
     spark: SparkSession, landing_dir: str, table: str | None = None, as_of_year: int = AS_OF_YEAR
 ) -> DataFrame:
     """The whole daily job; returns the report built from the table this run stored."""
-    name = table or f"{NAMESPACE}.{fresh_name('employees')}"
+    name = table or EMPLOYEE_TABLE
     result = run_pipeline(
         spark,
         read_persons(spark, landing_dir),
         read_companies(spark, landing_dir),
         name,
-        fresh_path(spark, "tables"),
+        table_root(spark),
         as_of_year=as_of_year,
     )
     return result.report
@@ -193,13 +195,13 @@ def run_employee_etl(
 
 def row_counts(spark: SparkSession, landing_dir: str, table: str | None = None) -> DataFrame:
     """Rows at each stage of the daily job, from a real run of it."""
-    name = table or f"{NAMESPACE}.{fresh_name('employees')}"
+    name = table or EMPLOYEE_TABLE
     result = run_pipeline(
         spark,
         read_persons(spark, landing_dir),
         read_companies(spark, landing_dir),
         name,
-        fresh_path(spark, "tables"),
+        table_root(spark),
         as_of_year=AS_OF_YEAR,
     )
     return stage_row_counts(spark, result.stage_counts)

@@ -101,8 +101,8 @@ RANGE_VIOLATIONS_SQL = _range_sql("persons", PERSON_RANGES) + " UNION ALL " + _r
 def _after_load_sql(table: str) -> str:
     return f"""
 SELECT '{table}' AS table_name, t.batch_date, l.loaded_at,
-       count(*) FILTER (WHERE t.landed_at > l.loaded_at) AS rows_after_load
-FROM {table} t JOIN loads l ON l.logical_date = t.batch_date
+       count(*) FILTER (WHERE l.loaded_at IS NULL OR t.landed_at > l.loaded_at) AS rows_after_load
+FROM {table} t LEFT JOIN loads l ON l.logical_date = t.batch_date
 GROUP BY t.batch_date, l.loaded_at
 """
 
@@ -173,17 +173,18 @@ def late_rows_per_batch(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def _after_load(rows: DataFrame, loads: DataFrame, table_name: str) -> DataFrame:
     joined = rows.select("batch_date", "landed_at").join(
-        loads.select(F.col("logical_date").alias("batch_date"), "loaded_at"), "batch_date"
+        loads.select(F.col("logical_date").alias("batch_date"), "loaded_at"), "batch_date", "left"
     )
     return joined.groupBy("batch_date", "loaded_at").agg(
-        F.sum(F.when(F.col("landed_at") > F.col("loaded_at"), 1).otherwise(0)).cast("bigint").alias("rows_after_load")
+        F.sum(F.when(F.col("loaded_at").isNull() | (F.col("landed_at") > F.col("loaded_at")), 1).otherwise(0)).cast("bigint").alias("rows_after_load")
     ).select(F.lit(table_name).alias("table_name"), "batch_date", "loaded_at", "rows_after_load")
 
 
 def rows_landed_after_load(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per table and logical day: rows that landed after that day's last successful load.
 
-    Those rows are missing from the stored table until the day is reloaded.
+    Those rows are missing from the stored table until the day is reloaded.  A
+    day that was never loaded misses all its rows; its ``loaded_at`` is null.
     The load table has one row per logical day; the planner (and AQE, from
     the measured size at run time) decides whether to broadcast it.
     """

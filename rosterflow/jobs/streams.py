@@ -1,7 +1,9 @@
 """Streaming jobs over a landing folder: each drains what has landed and returns the result.
 
-Outputs and checkpoints live in fresh folders below the session's shared
-folder; the returned DataFrame reads the output after the query finished.
+Output, state and progress live in ``work_dir``.  A job called again with the
+same folder goes on where it stopped; without one it starts anew in a fresh
+folder below the session's shared folder.  The returned DataFrame reads the
+output after the query finished.
 """
 
 from __future__ import annotations
@@ -36,23 +38,23 @@ def _stream(spark: SparkSession, folder: str, table: str, max_files: int | None
     return landing_stream(spark, folder, schemas.LANDING[table], f"{table}*.parquet", max_files)
 
 
-def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
-    base = fresh_path(spark, name)
+def _paths(spark: SparkSession, name: str, work_dir: str | None) -> tuple[str, str]:
+    base = work_dir or fresh_path(spark, name)
     return f"{base}/output", f"{base}/checkpoint"
 
 
-def stream_enrich_persons(spark: SparkSession, landing_dir: str, max_files: int | None = None) -> DataFrame:
+def stream_enrich_persons(spark: SparkSession, landing_dir: str, max_files: int | None = None, work_dir: str | None = None) -> DataFrame:
     """Persons enriched as they land, appended to an output folder; returns the folder's rows."""
-    output, checkpoint = _paths(spark, "stream_enrich_persons")
+    output, checkpoint = _paths(spark, "stream_enrich_persons", work_dir)
     SJ.append_enriched(_stream(spark, landing_dir, "persons", max_files), "persons", output, checkpoint).awaitTermination()
     return spark.read.parquet(output)
 
 
 def stream_enrich_companies(
-    spark: SparkSession, landing_dir: str, as_of_year: int = AS_OF_YEAR, max_files: int | None = None
+    spark: SparkSession, landing_dir: str, as_of_year: int = AS_OF_YEAR, max_files: int | None = None, work_dir: str | None = None
 ) -> DataFrame:
     """Companies enriched as they land, with one as-of year for the whole stream."""
-    output, checkpoint = _paths(spark, "stream_enrich_companies")
+    output, checkpoint = _paths(spark, "stream_enrich_companies", work_dir)
     query = SJ.append_enriched(
         _stream(spark, landing_dir, "companies", max_files), "companies", output, checkpoint, as_of_year
     )
@@ -60,17 +62,17 @@ def stream_enrich_companies(
     return spark.read.parquet(output)
 
 
-def stream_salary_bracket_counts(spark: SparkSession, landing_dir: str, max_files: int | None = None) -> DataFrame:
+def stream_salary_bracket_counts(spark: SparkSession, landing_dir: str, max_files: int | None = None, work_dir: str | None = None) -> DataFrame:
     """Running persons per salary bracket."""
-    output, checkpoint = _paths(spark, "stream_salary_bracket_counts")
+    output, checkpoint = _paths(spark, "stream_salary_bracket_counts", work_dir)
     counts = SJ.salary_bracket_counts(_stream(spark, landing_dir, "persons", max_files))
     SJ.running_counts(counts, output, checkpoint).awaitTermination()
     return spark.read.parquet(output)
 
 
-def stream_landing_counts_per_batch(spark: SparkSession, landing_dir: str, max_files: int | None = None) -> DataFrame:
+def stream_landing_counts_per_batch(spark: SparkSession, landing_dir: str, max_files: int | None = None, work_dir: str | None = None) -> DataFrame:
     """Running rows per table and logical day, late rows included."""
-    output, checkpoint = _paths(spark, "stream_landing_counts")
+    output, checkpoint = _paths(spark, "stream_landing_counts", work_dir)
     counts = SJ.landing_counts(
         _stream(spark, landing_dir, "persons", max_files), _stream(spark, landing_dir, "companies", max_files)
     )
@@ -80,10 +82,10 @@ def stream_landing_counts_per_batch(spark: SparkSession, landing_dir: str, max_f
 
 def stream_windowed_counts_with_watermark(
     spark: SparkSession, landing_dir: str, window: str = "1 hour", lateness: str = "6 hours",
-    max_files: int | None = None,
+    max_files: int | None = None, work_dir: str | None = None,
 ) -> DataFrame:
     """Persons per hour of landing; rows too late for their window's watermark are dropped."""
-    output, checkpoint = _paths(spark, "stream_windowed_counts")
+    output, checkpoint = _paths(spark, "stream_windowed_counts", work_dir)
     SJ.windowed_counts(
         _stream(spark, landing_dir, "persons", max_files), output, checkpoint, window, lateness
     ).awaitTermination()
@@ -91,10 +93,10 @@ def stream_windowed_counts_with_watermark(
 
 
 def stream_employees_merge(
-    spark: SparkSession, landing_dir: str, as_of_year: int = AS_OF_YEAR, max_files: int | None = None
+    spark: SparkSession, landing_dir: str, as_of_year: int = AS_OF_YEAR, max_files: int | None = None, work_dir: str | None = None
 ) -> DataFrame:
     """Employees paired by landing position as both streams arrive."""
-    base = fresh_path(spark, "stream_employees_merge")
+    base = work_dir or fresh_path(spark, "stream_employees_merge")
     year = as_of_year if as_of_year is not None else current_year()
     both = merge_input(
         enrich_persons(_stream(spark, landing_dir, "persons", max_files)),
@@ -107,11 +109,13 @@ def stream_employees_merge(
 
 
 def stream_daily_employee_load(
-    spark: SparkSession, landing_dir: str, as_of_year: int = AS_OF_YEAR, max_files: int | None = None,
+    spark: SparkSession, landing_dir: str, as_of_year: int = AS_OF_YEAR, max_files: int | None = None, work_dir: str | None = None,
     table: str | None = None,
 ) -> DataFrame:
     """The day-partitioned employee table kept current as rows land; late rows re-pair their day."""
-    base = fresh_path(spark, "stream_daily_employee_load")
+    base = work_dir or fresh_path(spark, "stream_daily_employee_load")
+    if work_dir and not table:
+        raise ValueError("a stream that can resume needs the name of its table")
     name = table or f"workforce.{fresh_name('daily_employees_stream')}"
     both = daily_input(
         enrich_persons(_stream(spark, landing_dir, "persons", max_files)),

@@ -49,7 +49,7 @@ def run_pipeline(
     companies_enriched = enrich_companies(companies, year)
     counts = {"persons": persons.count(), "companies": companies.count()}
     employees = build_employees(persons_enriched, companies_enriched, counts=counts)
-    counts["employees"] = replace_table(employees, table, location_root)
+    counts["employees"] = replace_table(employees, table, location_root, sort_within="employee_id")
     stored = read_table(spark, table)
     counts["loaded"] = stored.count()
     for stage, n in counts.items():

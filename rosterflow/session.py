@@ -34,6 +34,11 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/rosterflow/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def table_root(spark: SparkSession) -> str:
+    """Where stored tables live: a folder of the catalog's warehouse, which outlasts checkpoints."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/rosterflow"
+
+
 def fresh_name(prefix: str) -> str:
     """A new table name, so repeated runs never collide."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"

@@ -42,7 +42,8 @@ def replace_table(df: DataFrame, table: str, location_root: str, sort_within: st
     under ``location_root``; only after the write has committed is the table
     switched to it.  Loading twice leaves one copy.  With ``sort_within`` each
     file is sorted by that column (no shuffle), so Parquet row-group
-    statistics let range filters on it skip most of the data.
+    statistics let range filters on it skip most of the data.  Columns may
+    change between loads; the table is then missing for a moment.
     """
     spark = df.sparkSession
     namespace, _ = _split_name(table)
@@ -57,7 +58,12 @@ def replace_table(df: DataFrame, table: str, location_root: str, sort_within: st
         _remove_own_folder(spark, version)
         raise
     rows = int(seen.get["rows"])
-    if spark.catalog.tableExists(table):
+    exists = spark.catalog.tableExists(table)
+    if exists and [(f.name, f.dataType) for f in spark.table(table).schema] != [(f.name, f.dataType) for f in df.schema]:
+        # The catalog can't switch schema and location in one step; the old rows stay in their folder.
+        spark.sql(f"DROP TABLE {table}")
+        exists = False
+    if exists:
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
         spark.sql(f"REFRESH TABLE {table}")
     else:

@@ -13,8 +13,11 @@ def landing_stream(
     file_glob: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the Parquet files in ``folder`` whose names match ``file_glob``, oldest first."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob).option("latestFirst", "false")
+    """Stream the Parquet tables in ``folder`` whose names match ``file_glob``, oldest first.
+
+    A table may be one file or a folder of part files.
+    """
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{file_glob}")

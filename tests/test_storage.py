@@ -183,3 +183,34 @@ def test_range_reads_return_every_row_once(spark, scratch, ranges):
     got = sorted((r["employee_id"] is None, r["employee_id"] or 0, r["firstname"]) for r in read_table_in_ranges(spark, table, "employee_id", ranges).collect())
     want = sorted((r["employee_id"] is None, r["employee_id"] or 0, r["firstname"]) for r in rows.collect())
     assert got == want
+
+
+def test_text_like_the_null_marker_survives(spark, scratch):
+    # Made-up values that a reader could take for NULL.
+    values = ["\\N", "\\\\N", "N", "", None, "\\N\n", "a\\N"]
+    df = spark.createDataFrame(list(enumerate(values)), "k int, v string")
+    write_csv(df, f"{scratch}/parts", order_by="k", partitions=2)
+    write_single_csv(df, f"{scratch}/one.csv", "k")
+    for found in (
+        read_csv(spark, f"{scratch}/parts", df.schema),
+        read_csv(spark, f"{scratch}/one.csv", df.schema),
+        read_csv_with_position(spark, f"{scratch}/parts", df.schema),
+    ):
+        assert {r["k"]: r["v"] for r in found.collect()} == dict(enumerate(values))
+
+
+def test_load_with_a_changed_column(spark, scratch):
+    table = "workforce.changing_columns"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    replace_table(spark.createDataFrame([(1, "x")], "employee_id int, a string"), table, scratch)
+    replace_table(spark.createDataFrame([(1, "y")], "employee_id int, b string"), table, scratch)
+    assert [tuple(r) for r in read_table(spark, table).select("employee_id", "b").collect()] == [(1, "y")]
+
+
+def test_default_loads_share_one_table(spark, sf0001):
+    from rosterflow.jobs.employees import EMPLOYEE_TABLE, load_employees
+
+    rows = load_employees(spark, sf0001).count()
+    tables = spark.sql("SHOW TABLES IN workforce").count()
+    assert load_employees(spark, sf0001).count() == rows == spark.table(EMPLOYEE_TABLE).count()
+    assert spark.sql("SHOW TABLES IN workforce").count() == tables

@@ -99,3 +99,21 @@ def test_daily_stream_equals_batch_daily_pairing(spark, landing, sf0001):
     batch = E.daily_employees(spark, sf0001)
     cols = ["batch_date", *schemas.EMPLOYEE_COLUMNS]
     assert _rows(streamed, cols) == _rows(batch, cols)
+
+
+def test_pairing_streams_resume_over_folder_tables(spark, landing, sf0001, tmp_path):
+    """Tables are folders of part files; half of them land after the first run has stopped."""
+    folder, work = tmp_path / "tables", tmp_path / "work"
+    spark.sql("DROP TABLE IF EXISTS workforce.resumed_days")
+    files = sorted(os.listdir(landing))
+    for half in (0, 1):
+        for name in (f for f in files if f.endswith(".parquet") and (f.split("-")[1] >= "0002") == bool(half)):
+            table = folder / f"{name.split('-')[0]}.parquet"
+            os.makedirs(table, exist_ok=True)
+            os.link(os.path.join(landing, name), table / name)
+        merged = ST.stream_employees_merge(spark, str(folder), work_dir=f"{work}/merge")
+        daily = ST.stream_daily_employee_load(spark, str(folder), table="workforce.resumed_days", work_dir=f"{work}/daily")
+    cols = ["employee_id", "lastname", "company_name"]
+    key = lambda df, c: sorted(map(repr, (tuple(r) for r in df.select(*c).collect())))
+    assert key(merged, cols) == key(E.merged_employees(spark, sf0001), cols)
+    assert key(daily, ["batch_date", *cols]) == key(E.daily_employees(spark, sf0001), ["batch_date", *cols])
