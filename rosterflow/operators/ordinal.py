@@ -1,36 +1,44 @@
 """Gap-free 1-based row numbers in key order, without a single-task window.
 
 A global ``row_number().over(Window.orderBy(key))`` moves every row into one
-task.  Instead the key range is cut into buckets at fixed cut points (taken
-once with ``percentile_approx`` and frozen as literals, so every pass and
-every recomputation sees the same buckets).  Rows are counted per (group,
-bucket); a running sum over those few counts gives each bucket's offset; the
-row number inside a bucket is a window partitioned by the whole (group,
-bucket) cell.  A group that holds a large share of all rows is therefore
-still spread over many tasks, and the bucket count grows with the row count
-so that no cell outgrows one task.
+task.  Instead the key range is cut by a fixed grid: a bucket holds the keys
+that agree in all but their last ``bits`` bits.  Keys are unique, so no bucket
+can hold more than 2^bits rows, however many rows there are in all.  Rows are
+ranked inside each (group, bucket) cell and counted per cell; a running sum
+over those counts gives each cell's offset.  A group that holds a large share
+of all rows is therefore still spread over many tasks, and a recomputed task
+sees the same cells, since a cell depends on the key alone.
+
+The running sum sees one row per cell.  Keys should be landing positions or
+the like: on keys with gaps of millions every cell holds few rows, and there
+are about as many cells as rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _CELL = "_ord_cell"
-_BUCKETIZED = "_ord_b"
 _COUNT = "_ord_count"
 _OFFSET = "_ord_offset"
 _FIRST = "_ord_first"
+_IN_CELL = "_ord_in_cell"
 
+# One task sorts a cell, and no runtime re-plan splits it: at most 2^20 rows.
+MAX_BITS = 20
 
-# Rows a (group, bucket) cell should hold at most: one task sorts a cell, and
-# no runtime re-plan splits it, so the bucket count follows the row count.
-ROWS_PER_BUCKET = 1_000_000
-# Upper bound on buckets, which bounds the cut points the driver holds.
-MAX_BUCKETS = 8192
+
+class KeyRange(NamedTuple):
+    """Smallest and largest key (None without rows) and the number of rows."""
+
+    lo: int | None
+    hi: int | None
+    rows: int
 
 
 def default_buckets(df: DataFrame) -> int:
@@ -38,99 +46,32 @@ def default_buckets(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def _sketch(frames: Sequence[tuple[DataFrame, str]], buckets: int) -> list[tuple[list, int]]:
-    """One aggregate pass: approximate ``buckets``-quantiles and the row count of each key column."""
-    key_types = {df.schema[key].dataType for df, key in frames}
-    common = key_types.pop() if len(key_types) == 1 else T.DoubleType()
-    probs = [i / buckets for i in range(1, buckets)] or [0.5]
-    aggs = [F.percentile_approx(F.col("_key"), probs, 4 * buckets).alias("cuts"), F.count(F.lit(1)).alias("n")]
-    if len(frames) == 1:
-        df, key = frames[0]
-        rows = {0: df.select(F.col(key).cast(common).alias("_key")).agg(*aggs).first()}
-    else:
-        tagged = [
-            df.select(F.lit(i).alias("_side"), F.col(key).cast(common).alias("_key")) for i, (df, key) in enumerate(frames)
-        ]
-        union = tagged[0]
-        for part in tagged[1:]:
-            union = union.unionByName(part)
-        rows = {r["_side"]: r for r in union.groupBy("_side").agg(*aggs).collect()}
-    integral = isinstance(common, T.IntegralType)
-    out = []
-    for i in range(len(frames)):
-        row = rows.get(i)
-        raw = (row["cuts"] or []) if (row is not None and buckets > 1) else []
-        cuts = sorted({int(c) if integral else c for c in raw if c is not None})
-        out.append((cuts, int(row["n"]) if row is not None else 0))
-    return out
-
-
-def cut_points_of_each(
-    frames: Sequence[tuple[DataFrame, str]], buckets: int, rows_per_bucket: int = ROWS_PER_BUCKET
-) -> list[tuple[list, int]]:
-    """Cut points and row count for each (frame, key) pair, all in one aggregate pass.
-
-    The key columns are unioned with a tag and aggregated per tag, so ranking
-    two tables costs one job, not two.  When a frame holds more than
-    ``buckets * rows_per_bucket`` rows, its cut points are taken again (one
-    more pass over the key column) with enough buckets for about
-    ``rows_per_bucket`` rows each, up to ``MAX_BUCKETS``.  The driver receives
-    at most ``MAX_BUCKETS - 1`` values per frame.
-    """
-    out = _sketch(frames, buckets)
-    wanted = [min(MAX_BUCKETS, -(-n // rows_per_bucket)) for _, n in out]
-    bigger = [i for i, w in enumerate(wanted) if w > buckets]
-    if bigger:
-        redo = _sketch([frames[i] for i in bigger], max(wanted[i] for i in bigger))
-        for i, result in zip(bigger, redo):
-            out[i] = result
-    return out
-
-
-def cut_points_and_count(
-    df: DataFrame, key: str, buckets: int, rows_per_bucket: int = ROWS_PER_BUCKET
-) -> tuple[list, int]:
-    """Strictly increasing cut points splitting ``key`` into about equal buckets, and the row count."""
-    return cut_points_of_each([(df, key)], buckets, rows_per_bucket)[0]
-
-
-def cut_points(df: DataFrame, key: str, buckets: int) -> list:
-    """Cut points of ``key`` for ``buckets`` buckets (see ``cut_points_and_count``)."""
-    return cut_points_and_count(df, key, buckets)[0]
-
-
-# Up to this many cut points the bucket is a code-generated comparison tree;
-# beyond it, Spark ML's Bucketizer (a JVM binary search) keeps the expression small.
-TREE_LIMIT = 255
-
-
-def bucket_of(c: Column, cuts: Sequence) -> Column:
-    """Index i of the bucket holding ``c``: ``cuts[i-1] <= c < cuts[i]``.
+def key_ranges(frames: Sequence[tuple[DataFrame, str]]) -> list[KeyRange]:
+    """The key range and row count of each (frame, key), all in one job.
 
-    A balanced tree of comparisons, so each row does log2(len(cuts)) tests.
+    Every task sends three numbers per frame, whatever the number of rows.
     """
+    tagged = [
+        df.select(F.lit(i).alias("side"), F.col(key).cast("bigint").alias("key")) for i, (df, key) in enumerate(frames)
+    ]
+    union = tagged[0]
+    for part in tagged[1:]:
+        union = union.unionByName(part)
+    found = union.groupBy("side").agg(F.min("key"), F.max("key"), F.count(F.lit(1))).collect()
+    by_side = {side: KeyRange(lo, hi, rows) for side, lo, hi, rows in found}
+    return [by_side.get(i, KeyRange(None, None, 0)) for i in range(len(frames))]
 
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(c < F.lit(cuts[mid]), build(lo, mid)).otherwise(build(mid + 1, hi))
 
-    return build(0, len(cuts))
+def bucket_bits(keys: KeyRange, buckets: int, max_bits: int = MAX_BITS) -> int:
+    """The widest grid with about ``buckets`` buckets or more, and at most 2^max_bits keys in each."""
+    if not keys.rows:
+        return 0
+    return min(max_bits, max(0, ((keys.hi - keys.lo) // buckets).bit_length() - 1))
 
 
-def _bucketize(df: DataFrame, key: str, cuts: Sequence) -> DataFrame:
-    """Add the bucket of ``key`` with a binary search over the cut points.
-
-    The key is compared as a double; that cast is monotone, so the buckets
-    stay ordered ranges of the key.
-    """
-    from pyspark.ml.feature import Bucketizer
-
-    splits = [float("-inf")] + sorted({float(c) for c in cuts}) + [float("inf")]
-    keyed = df.withColumn("_ord_key", F.col(key).cast("double"))
-    out = Bucketizer(splits=splits, inputCol="_ord_key", outputCol=_BUCKETIZED, handleInvalid="keep").transform(keyed)
-    return out.withColumn(_BUCKETIZED, F.col(_BUCKETIZED).cast("int")).drop("_ord_key")
+def bucket_of(key: str, bits: int) -> Column:
+    """The bucket of ``key``; buckets ascend with the keys, negative ones too."""
+    return F.shiftright(F.col(key).cast("bigint"), bits)
 
 
 def rank_within(
@@ -140,35 +81,24 @@ def rank_within(
     name: str = "pos",
     first_name: str | None = None,
     buckets: int | None = None,
-    counts: dict | None = None,
-    cuts: tuple[list, int] | None = None,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    keys: KeyRange | None = None,
+    max_bits: int = MAX_BITS,
 ) -> DataFrame:
     """Add ``name``: the 1-based rank of ``order_by`` within each group of ``by``.
 
-    ``order_by`` must be unique within a group and never NULL.  Groups compare
-    NULLs as equal.  With ``first_name`` the group's smallest ``order_by`` is
-    added too.  The rank is a BIGINT.  When ``counts`` is given, the input's
-    row count (known from the cut-point pass) is stored under ``counts[name]``.
-    ``cuts`` passes cut points and count computed beforehand (for example for
-    two tables in one pass).
+    ``order_by`` must be a whole number, unique within a group and never NULL.
+    Groups compare NULLs as equal.  With ``first_name`` the group's smallest
+    ``order_by`` is added too.  The rank is a BIGINT.  ``keys`` passes a key
+    range found beforehand (for example for two tables in one job).
     """
-    n_buckets = buckets or default_buckets(df)
-    cuts, n_rows = cuts if cuts is not None else cut_points_and_count(df, order_by, n_buckets, rows_per_bucket)
-    if counts is not None:
-        counts[name] = n_rows
-    if len(cuts) <= TREE_LIMIT:
-        bucket = bucket_of(F.col(order_by), cuts)
-    else:
-        df = _bucketize(df, order_by, cuts)
-        bucket = F.col(_BUCKETIZED)
+    if not isinstance(df.schema[order_by].dataType, T.IntegralType):
+        raise TypeError(f"{order_by} must be a whole number")
+    keys = keys or key_ranges([(df, order_by)])[0]
+    bucket = bucket_of(order_by, bucket_bits(keys, buckets or default_buckets(df), max_bits))
     # One cell column = (group, bucket).  Partitioning by the whole cell, never
     # by the group alone, keeps a hot group spread over its buckets.
-    if by:
-        cell = F.struct(F.struct(*[F.col(b) for b in by]).alias("g"), bucket.alias("b"))
-    else:
-        cell = F.struct(bucket.alias("b"))
-    keyed = df.withColumn(_CELL, cell)
+    group = [F.struct(*[F.col(b) for b in by]).alias("g")] if by else []
+    keyed = df.withColumn(_CELL, F.struct(*group, bucket.alias("b")))
 
     aggs = [F.count(F.lit(1)).alias(_COUNT)]
     if first_name:
@@ -181,23 +111,34 @@ def rank_within(
         cols.append(F.min(_FIRST).over(Window.partitionBy(*group_of)).alias(first_name))
     offsets = per_cell.select(*cols)
 
-    if by:
-        joined = keyed.join(offsets, _CELL)
-    else:
-        # One row per bucket: the broadcast side has at most MAX_BUCKETS rows.
-        joined = keyed.join(F.broadcast(offsets), _CELL)
-    in_cell = Window.partitionBy(_CELL).orderBy(order_by)
-    out = joined.withColumn(name, (F.row_number().over(in_cell) + F.col(_OFFSET)).cast("bigint"))
-    return out.drop(_CELL, _OFFSET, _BUCKETIZED)
+    # Ranking first leaves the rows partitioned and sorted by cell, as a merge join needs them.
+    ranked = keyed.withColumn(_IN_CELL, F.row_number().over(Window.partitionBy(_CELL).orderBy(order_by)))
+    out = ranked.join(offsets, _CELL).withColumn(name, (F.col(_IN_CELL) + F.col(_OFFSET)).cast("bigint"))
+    return out.drop(_CELL, _OFFSET, _IN_CELL)
 
 
 def with_ordinal(
-    df: DataFrame,
-    order_by: str,
-    name: str = "pos",
-    buckets: int | None = None,
-    counts: dict | None = None,
-    cuts: tuple[list, int] | None = None,
+    df: DataFrame, order_by: str, name: str = "pos", buckets: int | None = None, keys: KeyRange | None = None
 ) -> DataFrame:
     """Number all rows 1..n without gaps in ascending ``order_by``."""
-    return rank_within(df, order_by, (), name=name, buckets=buckets, counts=counts, cuts=cuts)
+    return rank_within(df, order_by, (), name=name, buckets=buckets, keys=keys)
+
+
+def first_in_order(df: DataFrame, order_by: str, n: int, keys: KeyRange | None = None) -> DataFrame:
+    """The ``n`` rows with the smallest ``order_by``, as a filter on that column.
+
+    The n-th key is found from counts per bucket and then inside its bucket,
+    so no rows are sorted or moved but those of one bucket's key column.
+    """
+    keys = keys or key_ranges([(df, order_by)])[0]
+    if n >= keys.rows:
+        return df
+    if n <= 0:
+        return df.where(F.lit(False))
+    bucket = bucket_of(order_by, bucket_bits(keys, default_buckets(df)))
+    counted = df.groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("c"))
+    upto = counted.select("b", "c", F.sum("c").over(Window.orderBy("b")).alias("upto"))
+    b, c, last = upto.where(F.col("upto") >= n).orderBy("b").first()
+    left = n - (last - c)
+    cut = df.where(bucket == b).select(order_by).orderBy(order_by).limit(left).agg(F.max(order_by)).first()[0]
+    return df.where(F.col(order_by) <= cut)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from rosterflow.operators.ordinal import cut_points_of_each, default_buckets, with_ordinal
+from rosterflow.operators.ordinal import key_ranges, with_ordinal
 
 
 def zip_join(
@@ -25,10 +25,9 @@ def zip_join(
     choose between a sort-merge and a broadcast join.  With ``counts`` the
     two input row counts are stored under "left" and "right".
     """
-    n_buckets = buckets or default_buckets(left)
-    left_cuts, right_cuts = cut_points_of_each([(left, left_order), (right, right_order)], n_buckets)
-    ranked_left = with_ordinal(left, left_order, name=name, buckets=n_buckets, cuts=left_cuts)
-    ranked_right = with_ordinal(right, right_order, name=name, buckets=n_buckets, cuts=right_cuts)
+    left_keys, right_keys = key_ranges([(left, left_order), (right, right_order)])
+    ranked_left = with_ordinal(left, left_order, name=name, buckets=buckets, keys=left_keys)
+    ranked_right = with_ordinal(right, right_order, name=name, buckets=buckets, keys=right_keys)
     if counts is not None:
-        counts["left"], counts["right"] = left_cuts[1], right_cuts[1]
+        counts["left"], counts["right"] = left_keys.rows, right_keys.rows
     return ranked_left.join(ranked_right, name, "inner")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rosterflow import schemas
-from rosterflow.operators.ordinal import cut_points_of_each, default_buckets, rank_within
+from rosterflow.operators.ordinal import key_ranges, rank_within
 from rosterflow.operators.positional import zip_join
 
 PERSON_PART = [
@@ -109,10 +109,9 @@ def build_daily_employees(
     """
     person_side = _person_side(persons_enriched, order_by, day_col)
     company_side = _company_side(companies_enriched, order_by, day_col)
-    n_buckets = buckets or default_buckets(person_side)
-    p_cuts, c_cuts = cut_points_of_each([(person_side, "_p_order"), (company_side, "_c_order")], n_buckets)
-    p = rank_within(person_side, "_p_order", by=[day_col], name="pos", buckets=n_buckets, cuts=p_cuts)
-    c = rank_within(company_side, "_c_order", by=[day_col], name="pos", buckets=n_buckets, cuts=c_cuts)
+    p_keys, c_keys = key_ranges([(person_side, "_p_order"), (company_side, "_c_order")])
+    p = rank_within(person_side, "_p_order", by=[day_col], name="pos", buckets=buckets, keys=p_keys)
+    c = rank_within(company_side, "_c_order", by=[day_col], name="pos", buckets=buckets, keys=c_keys)
     zipped = p.join(c, [day_col, "pos"], "inner")
     return conform(
         zipped.withColumnRenamed("pos", "employee_id").select(day_col, *schemas.EMPLOYEE_COLUMNS),

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.operators.ordinal import ROWS_PER_BUCKET, cut_points_and_count, default_buckets, with_ordinal
+from rosterflow.operators.ordinal import KeyRange, with_ordinal
 from rosterflow.plans.employees import PERSON_PART, project_employee
 from rosterflow.schemas import EMPLOYEE_COLUMNS, EMPLOYEES
 from rosterflow.session import path_exists
@@ -66,40 +66,26 @@ class PositionalMerge:
         last = progress.where(F.col("batch_id") < batch_id).orderBy(F.col("batch_id").desc()).limit(1).collect()
         return last[0].asDict() if last else zero
 
-    def _side_stats(self, batch: DataFrame) -> dict:
-        """Per side in one pass: row count, smallest and largest src_pos, cut points."""
-        buckets = default_buckets(batch)
-        probs = [i / buckets for i in range(1, buckets)] or [0.5]
-        rows = batch.groupBy("side").agg(
-            F.count(F.lit(1)).alias("n"),
-            F.min("src_pos").alias("lo"),
-            F.max("src_pos").alias("hi"),
-            F.percentile_approx("src_pos", probs, 4 * buckets).alias("cuts"),
-        ).collect()
-        return {r["side"]: r for r in rows}
+    def _side_ranges(self, batch: DataFrame) -> dict[str, KeyRange]:
+        """Per side in one pass: smallest and largest src_pos and the row count."""
+        rows = batch.groupBy("side").agg(F.min("src_pos"), F.max("src_pos"), F.count(F.lit(1))).collect()
+        return {side: KeyRange(lo, hi, n) for side, lo, hi, n in rows}
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         prev = self._previous(spark, batch_id)
-        stats = self._side_stats(batch)
+        ranges = self._side_ranges(batch)
         now = dict(prev)
         positioned = []
         for side in SIDES:
-            st = stats.get(side)
-            n = int(st["n"]) if st is not None else 0
-            if n and prev[f"{side}_max"] is not None and st["lo"] <= prev[f"{side}_max"]:
-                raise RuntimeError(f"{side} landed out of order: src_pos {st['lo']} after {prev[side + '_max']}")
-            rows = batch.where(F.col("side") == side)
-            if n > default_buckets(batch) * ROWS_PER_BUCKET:
-                # A large batch (such as a backfill) gets more buckets from a second key pass.
-                cuts = cut_points_and_count(rows, "src_pos", default_buckets(batch))[0]
-            else:
-                cuts = sorted({int(c) for c in (st["cuts"] or [])}) if n else []
-            ranked = with_ordinal(rows, "src_pos", name="_rank", cuts=(cuts, n))
+            keys = ranges.get(side, KeyRange(None, None, 0))
+            if keys.rows and prev[f"{side}_max"] is not None and keys.lo <= prev[f"{side}_max"]:
+                raise RuntimeError(f"{side} landed out of order: src_pos {keys.lo} after {prev[side + '_max']}")
+            ranked = with_ordinal(batch.where(F.col("side") == side), "src_pos", name="_rank", keys=keys)
             positioned.append(ranked.withColumn("pos", F.col("_rank") + F.lit(prev[side])).select("side", "pos", "p", "c"))
-            now[side] = prev[side] + n
-            if n:
-                now[f"{side}_max"] = st["hi"]
+            now[side] = prev[side] + keys.rows
+            if keys.rows:
+                now[f"{side}_max"] = keys.hi
         # Both sides' positioned rows in one write, keyed by batch so a replay overwrites.
         positioned[0].unionByName(positioned[1]).write.mode("overwrite").partitionBy("side").parquet(
             f"{self.state_dir}/positioned/batch_id={batch_id}"

@@ -4,10 +4,9 @@ import datetime
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from rosterflow.operators.duplicates import duplicate_rows, first_copies, relanding_intervals
-from rosterflow.operators.ordinal import bucket_of, rank_within, with_ordinal
+from rosterflow.operators.ordinal import KeyRange, bucket_bits, bucket_of, first_in_order, rank_within, with_ordinal
 from rosterflow.operators.positional import zip_join
 
 
@@ -32,13 +31,28 @@ def test_with_ordinal_empty(spark):
     assert with_ordinal(df, "k").count() == 0
 
 
-def test_bucket_of_matches_bisect(spark):
-    import bisect
+@pytest.mark.parametrize("bits", [0, 3, 20])
+def test_buckets_ascend_with_keys_and_stay_small(spark, bits):
+    keys = [-(2**63), -(2**40), *range(-40, 41), 2**40, 2**63 - 1]
+    df = spark.createDataFrame([(k,) for k in keys], "k long")
+    got = {r["k"]: r["b"] for r in df.select("k", bucket_of("k", bits).alias("b")).collect()}
+    assert got == {k: k // 2**bits for k in keys}
 
-    cuts = [3, 10, 11, 50, 100]
-    df = spark.range(-5, 120).select(F.col("id"), bucket_of(F.col("id"), cuts).alias("b"))
-    for r in df.collect():
-        assert r["b"] == bisect.bisect_right(cuts, r["id"])
+
+@pytest.mark.parametrize("n", [0, 1, 7, 1999, 2000, 5000])
+def test_first_in_order(spark, n):
+    keys = random.Random(3).sample(range(-10**5, 10**7), 2000)
+    df = spark.createDataFrame([(k,) for k in keys], "k long").repartition(4)
+    assert sorted(r["k"] for r in first_in_order(df, "k", n).collect()) == sorted(keys)[:n]
+
+
+def test_first_in_order_of_nothing(spark):
+    assert first_in_order(spark.createDataFrame([], "k long"), "k", 3).count() == 0
+
+
+def test_order_must_be_a_whole_number(spark):
+    with pytest.raises(TypeError):
+        with_ordinal(spark.createDataFrame([("a",)], "k string"), "k")
 
 
 @pytest.mark.parametrize("buckets", [16, 300])
@@ -135,23 +149,19 @@ def test_row_counts_table(spark):
     assert got == {"input": 7, "written": 7}
 
 
-def test_bucket_count_follows_row_count(spark):
-    from rosterflow.operators.ordinal import cut_points_and_count
-
-    df = spark.range(0, 50000).withColumnRenamed("id", "k")
-    few, n = cut_points_and_count(df, "k", 2, rows_per_bucket=10**9)
-    many, _ = cut_points_and_count(df, "k", 2, rows_per_bucket=1000)
-    assert n == 50000 and len(few) == 1 and 40 <= len(many) <= 50
-    sizes = [b - a for a, b in zip([0] + many, many + [50000])]
-    assert max(sizes) < 2000
+def test_bucket_size_is_bounded_at_any_row_count():
+    for rows in (1, 10**3, 10**6, 10**9, 10**13):
+        bits = bucket_bits(KeyRange(1, rows, rows), buckets=200)
+        assert 2**bits <= 2**20
+        assert rows < 200 or rows / 2**bits >= 199
 
 
-@pytest.mark.parametrize("rows_per_bucket", [500, 40])
-def test_rank_with_buckets_grown_from_row_count(spark, rows_per_bucket):
+@pytest.mark.parametrize("max_bits", [20, 16])
+def test_rank_with_bounded_buckets(spark, max_bits):
     keys = random.Random(5).sample(range(10**9), 20000)
     rows = [(k, "hot" if i % 3 == 0 else f"g{i % 5}") for i, k in enumerate(keys)]
     df = spark.createDataFrame(rows, "k long, g string").repartition(4)
-    got = {r["k"]: r["n"] for r in rank_within(df, "k", by=["g"], name="n", buckets=2, rows_per_bucket=rows_per_bucket).collect()}
+    got = {r["k"]: r["n"] for r in rank_within(df, "k", by=["g"], name="n", buckets=2, max_bits=max_bits).collect()}
     want = {}
     for g in {g for _, g in rows}:
         for i, k in enumerate(sorted(k for k, gg in rows if gg == g)):
