@@ -21,24 +21,30 @@ def duplicate_rows(df: DataFrame, content: Sequence[str], order_by: str = "src_p
 
     Columns: ``order_by``, ``first_<order_by>`` (the earliest row with that
     content) and ``copy_no`` (1-based rank in the content group, at least 2).
+
+    Only rows whose content hash occurs more than once are ranked, so most
+    rows send nothing but a hash over the network.  The ranking compares the
+    content itself: two contents with one hash stay apart.
     """
     first = f"first_{order_by}"
-    ranked = rank_within(df.select(order_by, *content), order_by, by=list(content), name="copy_no", first_name=first)
+    hashed = df.select(order_by, *content, F.xxhash64(*content).alias("_hash"))
+    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash")
+    candidates = hashed.join(repeated, "_hash", "left_semi").drop("_hash")
+    ranked = rank_within(candidates, order_by, by=list(content), name="copy_no", first_name=first)
     return ranked.where(F.col("copy_no") >= 2).select(order_by, first, "copy_no")
 
 
 def first_copies(df: DataFrame, content: Sequence[str], order_by: str = "src_pos") -> DataFrame:
     """One row per distinct content: the row with the smallest ``order_by``, all columns.
 
-    ``min`` of a struct led by ``order_by`` picks that row in one partial
-    aggregate, so no group is ever gathered whole.
+    ``min_by`` picks that row's other columns in one partial aggregate, so no
+    group is ever gathered whole.
     """
     rest = [c for c in df.columns if c not in content]
     if order_by not in rest:
         raise ValueError("order_by must not be a content column")
-    rest = [order_by] + [c for c in rest if c != order_by]
-    picked = df.groupBy(*content).agg(F.min(F.struct(*rest)).alias("_first"))
-    return picked.select(*[F.col(f"_first.{c}").alias(c) if c in rest else F.col(c) for c in df.columns])
+    others = [F.min_by(c, order_by).alias(c) for c in rest if c != order_by]
+    return df.groupBy(*content).agg(F.min(order_by).alias(order_by), *others).select(*df.columns)
 
 
 def relanding_intervals(
