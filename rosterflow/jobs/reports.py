@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterflow.jobs import sql as S
-from rosterflow.jobs.employees import DAILY_EMPLOYEE_LOAD_SQL, daily_employees, merged_employees
+from rosterflow.jobs.employees import AS_OF_YEAR, DAILY_EMPLOYEE_LOAD_SQL, daily_employees, merged_employees
 from rosterflow.operators.counts import count_by, count_by_ranked
 from rosterflow.operators.histogram import histogram, histogram_range
+from rosterflow.operators.ordinal import first_in_order, key_ranges
+from rosterflow.plans.enrich import enrich_companies, enrich_persons
 from rosterflow.plans.report import employee_report_per_group
+from rosterflow.sources.landing import read_companies, read_persons
 
 
 def _ranked_sql(label: str) -> str:
@@ -73,44 +76,59 @@ FROM employees GROUP BY company_size
 """
 
 
+def _with_partner(spark: SparkSession, landing_dir: str, side: str) -> DataFrame:
+    """The enriched rows of one side that become employees, without pairing them.
+
+    The i-th person pairs with the i-th company, so of either side the first
+    min(persons, companies) rows are employees.
+    """
+    sides = {"persons": read_persons(spark, landing_dir), "companies": read_companies(spark, landing_dir)}
+    keys = dict(zip(sides, key_ranges([(rows, "src_pos") for rows in sides.values()])))
+    pairs = min(k.rows for k in keys.values())
+    rows = first_in_order(sides[side], "src_pos", pairs, keys[side])
+    return enrich_persons(rows) if side == "persons" else enrich_companies(rows, AS_OF_YEAR)
+
+
 def count_by_salary_bracket(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Employees per salary bracket with the bracket's rank by label."""
-    return count_by_ranked(merged_employees(spark, landing_dir), "salary_bracket")
+    return count_by_ranked(_with_partner(spark, landing_dir, "persons"), "salary_bracket")
 
 
 def count_by_company_size(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Employees (rows, not head counts) per company size with the size's rank by label."""
-    return count_by_ranked(merged_employees(spark, landing_dir), "company_size")
+    return count_by_ranked(_with_partner(spark, landing_dir, "companies"), "company_size")
 
 
 def count_by_age_category(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Employees per age category with the category's rank by label."""
-    return count_by_ranked(merged_employees(spark, landing_dir), "age_category")
+    return count_by_ranked(_with_partner(spark, landing_dir, "persons"), "age_category")
 
 
 def count_by_revenue_category(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Employees per revenue category of their company with the category's rank by label."""
-    return count_by_ranked(merged_employees(spark, landing_dir), "revenue_category")
+    return count_by_ranked(_with_partner(spark, landing_dir, "companies"), "revenue_category")
 
 
 def count_by_email_domain(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Employees per personal e-mail domain; the hot placeholder domain is combined map-side."""
-    return count_by(merged_employees(spark, landing_dir), "email_domain")
+    return count_by(_with_partner(spark, landing_dir, "persons"), "email_domain")
 
 
 def count_by_industry(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Employees per upper-cased industry of their company."""
-    return count_by(merged_employees(spark, landing_dir), "industry")
+    companies = _with_partner(spark, landing_dir, "companies")
+    return count_by(companies.select(F.col("industry_clean").alias("industry")), "industry")
 
 
 def count_by_country(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Employees per country of the person."""
-    return count_by(merged_employees(spark, landing_dir), "country")
+    return count_by(_with_partner(spark, landing_dir, "persons"), "country")
 
 
 def employees_per_company_name(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Employees per company name as stored; repeated company rows add up under one name."""
-    return count_by(merged_employees(spark, landing_dir), "company_name")
+    companies = _with_partner(spark, landing_dir, "companies")
+    return count_by(companies.select(F.col("name").alias("company_name")), "company_name")
 
 
 def salary_bracket_by_company_size(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -125,18 +143,18 @@ def age_category_by_salary_bracket(spark: SparkSession, landing_dir: str) -> Dat
 
 def age_histogram(spark: SparkSession, landing_dir: str, bins: int = 15) -> DataFrame:
     """Employees in equal-width age bins over the observed range."""
-    return histogram(merged_employees(spark, landing_dir), "age", bins)
+    return histogram(_with_partner(spark, landing_dir, "persons"), "age", bins)
 
 
 def salary_histogram(spark: SparkSession, landing_dir: str, bins: int = 15) -> DataFrame:
     """Employees in equal-width salary bins over the observed range."""
-    return histogram(merged_employees(spark, landing_dir), "salary", bins)
+    return histogram(_with_partner(spark, landing_dir, "persons"), "salary", bins)
 
 
 def salary_histogram_by_company_size(spark: SparkSession, landing_dir: str, bins: int = 15) -> DataFrame:
     """Salary histogram per company size on one shared set of bins."""
-    employees = merged_employees(spark, landing_dir)
-    return histogram(employees, "salary", bins, by=["company_size"], value_range=histogram_range(employees, "salary"))
+    salaries = histogram_range(_with_partner(spark, landing_dir, "persons"), "salary")
+    return histogram(merged_employees(spark, landing_dir), "salary", bins, by=["company_size"], value_range=salaries)
 
 
 def salary_summary_by_company_size(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """A salary-bracket classifier trained with Spark ML.
 
 Features: age and company age (missing values replaced by the training
-median), and one-hot encodings of country, company size, revenue category
-and industry.  A multinomial logistic regression is trained with Spark's
+median), and country, company size, revenue category and industry hashed into
+a fixed number of columns, so the number of distinct values costs no memory.  A multinomial logistic regression is trained with Spark's
 distributed optimizer on a hash-based split of the rows, and every row is
 scored.  Held-out accuracy is the measure of fit.
 """
@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import Imputer, IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, Imputer, IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterflow.session import shared_root
+
 NUMERIC = ["age", "company_age"]
 CATEGORICAL = ["country", "company_size", "revenue_category", "industry"]
 LABEL = "salary_bracket"
@@ -26,37 +28,24 @@ def split_flag(key: str, test_fraction: float, seed: int):
     return h < F.lit(int(round(test_fraction * 10000)))
 
 
-def _categories(df: DataFrame) -> DataFrame:
-    """Prefix category values so '' is a category of its own and never an empty name."""
-    return df.withColumns({c: F.concat(F.lit("v:"), F.col(c)) for c in CATEGORICAL})
-
-
-def train_bracket_model(train: DataFrame, max_iter: int = 50, reg: float = 0.01) -> PipelineModel:
+def train_bracket_model(train: DataFrame, max_iter: int = 50, reg: float = 0.01, hashed: int = 4096) -> PipelineModel:
     imputer = Imputer(inputCols=NUMERIC, outputCols=[f"_{c}_f" for c in NUMERIC], strategy="median")
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"_{c}_i", handleInvalid="keep", stringOrderType="frequencyDesc")
-        for c in CATEGORICAL
-    ]
-    encoder = OneHotEncoder(
-        inputCols=[f"_{c}_i" for c in CATEGORICAL], outputCols=[f"_{c}_v" for c in CATEGORICAL], handleInvalid="keep"
-    )
-    assembler = VectorAssembler(
-        inputCols=[f"_{c}_f" for c in NUMERIC] + [f"_{c}_v" for c in CATEGORICAL], outputCol="_features"
-    )
+    hasher = FeatureHasher(inputCols=CATEGORICAL, outputCol="_categories", numFeatures=hashed)
+    assembler = VectorAssembler(inputCols=[f"_{c}_f" for c in NUMERIC] + ["_categories"], outputCol="_features")
     label = StringIndexer(inputCol=LABEL, outputCol="_label", handleInvalid="keep")
     lr = LogisticRegression(
         featuresCol="_features", labelCol="_label", predictionCol="_pred", family="multinomial",
         maxIter=max_iter, regParam=reg,
     )
-    return Pipeline(stages=[imputer, *indexers, encoder, assembler, label, lr]).fit(
-        _categories(train).select(*NUMERIC, *CATEGORICAL, F.coalesce(F.col(LABEL), F.lit("Senior")).alias(LABEL))
+    return Pipeline(stages=[imputer, hasher, assembler, label, lr]).fit(
+        train.select(*NUMERIC, *CATEGORICAL, F.coalesce(F.col(LABEL), F.lit("Senior")).alias(LABEL))
         .withColumns({c: F.col(c).cast("double") for c in NUMERIC})
     )
 
 
 def score_brackets(model: PipelineModel, rows: DataFrame, key: str) -> DataFrame:
     labels = model.stages[-2].labels
-    prepared = _categories(rows).withColumns({f"_{c}_d": F.col(c).cast("double") for c in NUMERIC})
+    prepared = rows.withColumns({f"_{c}_d": F.col(c).cast("double") for c in NUMERIC})
     prepared = prepared.select(
         key, LABEL, "_held_out", *[F.col(f"_{c}_d").alias(c) for c in NUMERIC], *CATEGORICAL
     )
@@ -66,8 +55,14 @@ def score_brackets(model: PipelineModel, rows: DataFrame, key: str) -> DataFrame
 
 
 def bracket_classifier(df: DataFrame, key: str = "employee_id", test_fraction: float = 0.2, seed: int = 11) -> DataFrame:
-    """Train on the rows not held out, score all rows: key, actual and predicted bracket, held_out."""
-    flagged = df.withColumn("_held_out", split_flag(key, test_fraction, seed))
+    """Train on the rows not held out, score all rows: key, actual and predicted bracket, held_out.
+
+    The optimizer reads its rows many times, so the columns it needs are
+    checkpointed first.
+    """
+    shared_root(df.sparkSession)
+    needed = df.select(key, LABEL, *NUMERIC, *CATEGORICAL).checkpoint()
+    flagged = needed.withColumn("_held_out", split_flag(key, test_fraction, seed))
     model = train_bracket_model(flagged.where(~F.col("_held_out")))
     out = score_brackets(model, flagged, key)
     return out.withColumnRenamed("_held_out", "held_out")

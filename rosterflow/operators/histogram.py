@@ -112,14 +112,14 @@ def histogram(
     )
 
 
-def _widened(lo: Column, hi: Column) -> tuple[Column, Column]:
+def widened(lo: Column, hi: Column) -> tuple[Column, Column]:
     """NumPy's range rules on columns: empty gives 0..1, constant widens by 0.5."""
     new_lo = F.when(lo.isNull(), F.lit(0.0)).when(lo == hi, lo - F.lit(0.5)).otherwise(lo)
     new_hi = F.when(lo.isNull(), F.lit(1.0)).when(lo == hi, hi + F.lit(0.5)).otherwise(hi)
     return new_lo, new_hi
 
 
-def _bin_of(x: Column, lo: Column, hi: Column, bins: int) -> Column:
+def bin_within(x: Column, lo: Column, hi: Column, bins: int) -> Column:
     """``bin_index`` with per-row edges given as columns."""
     width = (hi - lo) / F.lit(float(bins))
     guess = F.floor((x - lo) * (F.lit(float(bins)) / (hi - lo))).cast("int")
@@ -128,45 +128,3 @@ def _bin_of(x: Column, lo: Column, hi: Column, bins: int) -> Column:
     end = lo + (guess + 1).cast("double") * width
     fixed = F.when(x < start, guess - 1).when((x >= end) & (guess < bins - 1), guess + 1).otherwise(guess)
     return F.when(x.isNotNull() & ~F.isnan(x) & (x >= lo) & (x <= hi), fixed)
-
-
-def histogram_per_group(
-    df: DataFrame, value: str, by: Sequence[str], bins: int = 15, name: str = "employee_count"
-) -> DataFrame:
-    """Counts per bin where each group has its own range (its own min and max).
-
-    Columns: ``*by, bin, bin_start, bin_end, name``; every group present gets
-    ``bins`` rows.  The rows are first reduced to counts per (group, value) in
-    one partial aggregate; group ranges, binning and the join between them
-    then work on those counts only, so nothing passes through the driver and
-    the raw rows are scanned once.
-    """
-    by = list(by)
-    v = F.col(value).cast("double")
-    per_value = df.select(*by, F.when(v.isNotNull() & ~F.isnan(v), v).alias("_x")).groupBy(*by, "_x").agg(
-        F.count(F.lit(1)).alias("_c")
-    )
-    ranges = per_value.groupBy(*by).agg(F.min("_x").alias("_lo"), F.max("_x").alias("_hi"))
-    lo, hi = _widened(F.col("_lo"), F.col("_hi"))
-    r = ranges.select(*by, lo.alias("_lo"), hi.alias("_hi")).alias("r")
-    pv = per_value.alias("pv")
-    keys = [F.col(f"pv.{c}").eqNullSafe(F.col(f"r.{c}")) for c in by]
-    binned = pv.join(r, keys).select(
-        *[F.col(f"r.{c}").alias(c) for c in by],
-        F.col("r._lo").alias("_lo"),
-        F.col("r._hi").alias("_hi"),
-        _bin_of(F.col("pv._x"), F.col("r._lo"), F.col("r._hi"), bins).alias("bin"),
-        F.col("pv._c").alias("_c"),
-    )
-    per_bin = binned.groupBy(*by, "_lo", "_hi", "bin").agg(F.sum("_c").alias("_n"))
-    entry = F.when(F.col("bin").isNotNull(), F.struct(F.col("bin"), F.col("_n")))
-    per_group = per_bin.groupBy(*by, "_lo", "_hi").agg(F.map_from_entries(F.collect_list(entry)).alias("_m"))
-    width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
-    b = F.col("bin")
-    return per_group.select(*by, "_lo", "_hi", "_m", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin")).select(
-        *by,
-        b,
-        (F.col("_lo") + b.cast("double") * width).alias("bin_start"),
-        (F.col("_lo") + (b + 1).cast("double") * width).alias("bin_end"),
-        F.coalesce(F.element_at(F.col("_m"), b), F.lit(0)).cast("bigint").alias(name),
-    )

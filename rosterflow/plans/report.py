@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterflow.operators.histogram import bin_index, histogram_per_group, histogram_ranges
+from rosterflow.operators.histogram import bin_index, bin_within, histogram_ranges, widened
 
 REPORT_COLUMNS = ["panel", "position", "label", "bin_start", "bin_end", "employee_count"]
 
@@ -73,31 +73,40 @@ def employee_report_per_group(employees: DataFrame, by: str, bins: int = 15) ->
     """The four-panel report computed separately for every value of ``by``.
 
     Label ranks are within each group; each group's histograms span that
-    group's own observed range.
+    group's own observed range.  One pass counts the rows per group, panel and
+    distinct label or number; everything after it works on those counts.
     """
-
-    def labels(label: str) -> DataFrame:
-        counted = employees.groupBy(by, label).agg(F.count(F.lit(1)).alias("employee_count"))
-        rank = F.row_number().over(Window.partitionBy(by).orderBy(F.col(label).asc_nulls_first()))
-        return counted.select(
-            by,
-            F.lit(label).alias("panel"),
-            rank.cast("int").alias("position"),
-            F.col(label).alias("label"),
-            F.lit(None).cast("double").alias("bin_start"),
-            F.lit(None).cast("double").alias("bin_end"),
-            F.col("employee_count").cast("bigint"),
-        )
-
-    def hist(value: str) -> DataFrame:
-        return histogram_per_group(employees, value, [by], bins).select(
-            by,
-            F.lit(value).alias("panel"),
-            (F.col("bin") + 1).cast("int").alias("position"),
-            F.lit(None).cast("string").alias("label"),
-            "bin_start",
-            "bin_end",
-            "employee_count",
-        )
-
-    return labels("salary_bracket").unionByName(labels("company_size")).unionByName(hist("age")).unionByName(hist("salary"))
+    no_label, no_value = F.lit(None).cast("string"), F.lit(None).cast("double")
+    entries = [
+        F.struct(F.lit(c).alias("panel"), F.col(c).alias("label"), no_value.alias("value"))
+        for c in ("salary_bracket", "company_size")
+    ] + [
+        F.struct(F.lit(c).alias("panel"), no_label.alias("label"), F.col(c).cast("double").alias("value"))
+        for c in ("age", "salary")
+    ]
+    is_hist = F.col("panel").isin("age", "salary")
+    counted = employees.select(by, F.inline(F.array(*entries))).groupBy(by, "panel", "label", "value").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    panel = Window.partitionBy(by, "panel")
+    lo, hi = widened(F.min("value").over(panel), F.max("value").over(panel))
+    binned = counted.withColumns({"lo": lo, "hi": hi})
+    binned = binned.withColumn("bin", F.when(is_hist, bin_within(F.col("value"), F.col("lo"), F.col("hi"), bins)))
+    per_bin = binned.groupBy(by, "panel", "label", "lo", "hi", "bin").agg(F.sum("n").alias("n"))
+    in_bin = F.when(F.col("bin").isNotNull(), F.struct("bin", "n"))
+    whole = per_bin.groupBy(by, "panel", "label", "lo", "hi").agg(
+        F.sum("n").alias("n"), F.map_from_entries(F.collect_list(in_bin)).alias("in_bins")
+    )
+    every_bin = F.when(is_hist, F.sequence(F.lit(0), F.lit(bins - 1))).otherwise(F.array(F.lit(None).cast("int")))
+    filled = whole.withColumn("bin", F.explode(every_bin))
+    b, width = F.col("bin"), (F.col("hi") - F.col("lo")) / F.lit(float(bins))
+    label_rank = F.row_number().over(panel.orderBy(F.col("label").asc_nulls_first()))
+    return filled.select(
+        by,
+        "panel",
+        F.when(is_hist, b + 1).otherwise(label_rank).cast("int").alias("position"),
+        "label",
+        (F.col("lo") + b.cast("double") * width).alias("bin_start"),
+        (F.col("lo") + (b + 1).cast("double") * width).alias("bin_end"),
+        F.when(is_hist, F.coalesce(F.element_at("in_bins", b), F.lit(0))).otherwise(F.col("n")).cast("bigint").alias("employee_count"),
+    )

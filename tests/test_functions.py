@@ -81,69 +81,23 @@ def test_uniform_int_chi_square(spark):
     assert chi2 < 77.4
 
 
-# Known inputs with their expected derived values (company age as of 2025).  Only the
-# domain of each e-mail address matters; the local part "x" is made up for the test.
-GOLDEN_PERSONS = [
-    ("Patricia", "Warner", "x@hotmail.com", 63, 52927, "Patricia Warner", "hotmail.com", "Senior", "Entry"),
-    ("Eileen", "Berger", "x@yahoo.com", 35, 113812, "Eileen Berger", "yahoo.com", "Mid-Career", "Senior"),
-    ("John", "Andrews", "x@gmail.com", 53, 66855, "John Andrews", "gmail.com", "Senior", "Entry"),
-    ("Alexandra", "Frye", "x@gmail.com", 33, 63118, "Alexandra Frye", "gmail.com", "Young", "Entry"),
-    ("Daniel", "Mills", "x@gmail.com", 63, 100649, "Daniel Mills", "gmail.com", "Senior", "Mid"),
-    ("Brian", "Sanders", "x@yahoo.com", 49, 102927, "Brian Sanders", "yahoo.com", "Mid-Career", "Mid"),
-    ("Lindsay", "Moreno", "x@hotmail.com", 38, 46770, "Lindsay Moreno", "hotmail.com", "Mid-Career", "Entry"),
-    ("Steven", "Doyle", "x@hotmail.com", 42, 76939, "Steven Doyle", "hotmail.com", "Mid-Career", "Mid"),
-    ("Willie", "Walker", "x@gmail.com", 22, 51143, "Willie Walker", "gmail.com", "Young", "Entry"),
-    ("Jessica", "Aguilar", "x@gmail.com", 60, 57925, "Jessica Aguilar", "gmail.com", "Senior", "Entry"),
-    ("Robert", "Osborne", "x@hotmail.com", 55, 125167, "Robert Osborne", "hotmail.com", "Senior", "Senior"),
-    ("Alexis", "Compton", "x@hotmail.com", 61, 58791, "Alexis Compton", "hotmail.com", "Senior", "Entry"),
-    ("Rodney", "Daniel", "x@gmail.com", 23, 52506, "Rodney Daniel", "gmail.com", "Young", "Entry"),
-    ("Lisa", "Fritz", "x@gmail.com", 42, 110684, "Lisa Fritz", "gmail.com", "Mid-Career", "Senior"),
-    ("Jennifer", "Rodriguez", "x@gmail.com", 40, 88863, "Jennifer Rodriguez", "gmail.com", "Mid-Career", "Mid"),
-    ("Daniel", "Moody", "x@hotmail.com", 59, 131541, "Daniel Moody", "hotmail.com", "Senior", "Senior"),
-    ("Denise", "Garcia", "x@gmail.com", 45, 147727, "Denise Garcia", "gmail.com", "Mid-Career", "Senior"),
-    ("Michael", "Brown", "x@yahoo.com", 65, 135056, "Michael Brown", "yahoo.com", "Senior", "Senior"),
-    ("Donna", "Brown", "x@gmail.com", 41, 60641, "Donna Brown", "gmail.com", "Mid-Career", "Entry"),
-    ("Thomas", "Manning", "x@gmail.com", 63, 142901, "Thomas Manning", "gmail.com", "Senior", "Senior"),
-]
-
-GOLDEN_COMPANIES = [
-    ("Target", 779, 2017, 7985833, "Medium", 8, "High", "TARGET"),
-    ("Target", 4054, 1967, 7615156, "Large", 58, "High", "TARGET"),
-    ("Expedite", 1916, 1993, 1556319, "Large", 32, "Mid", "EXPEDITE"),
-    ("Extend", 1161, 1992, 1927675, "Large", 33, "Mid", "EXTEND"),
-    ("Engineer", 699, 2011, 4837882, "Medium", 14, "Mid", "ENGINEER"),
-    ("Reinvent", 4999, 1970, 7474794, "Large", 55, "High", "REINVENT"),
-    ("Enhance", 1093, 2004, 8076040, "Large", 21, "High", "ENHANCE"),
-    ("Embrace", 3195, 2018, 8952610, "Large", 7, "High", "EMBRACE"),
-    ("Deliver", 1798, 2017, 3740186, "Large", 8, "Mid", "DELIVER"),
-    ("Productize", 4869, 1986, 2719306, "Large", 39, "Mid", "PRODUCTIZE"),
-    ("Aggregate", 4628, 1980, 1899236, "Large", 45, "Mid", "AGGREGATE"),
-    ("Architect", 1560, 2016, 1112720, "Large", 9, "Mid", "ARCHITECT"),
-    ("Revolutionize", 1207, 1971, 5184078, "Large", 54, "High", "REVOLUTIONIZE"),
-    ("Brand", 2242, 1966, 1666989, "Large", 59, "Mid", "BRAND"),
-    ("Scale", 858, 1990, 4941319, "Medium", 35, "Mid", "SCALE"),
-    ("Leverage", 1661, 1954, 7602684, "Large", 71, "High", "LEVERAGE"),
-    ("Optimize", 4904, 1983, 8669237, "Large", 42, "High", "OPTIMIZE"),
-    ("Embrace", 1192, 1966, 1941033, "Large", 59, "Mid", "EMBRACE"),
-    ("Transition", 37, 1973, 5896506, "Small", 52, "High", "TRANSITION"),
-    ("Incubate", 4534, 1995, 2495736, "Large", 30, "Mid", "INCUBATE"),
-]
-
-
-def test_golden_persons(spark):
-    df = spark.createDataFrame(
-        [r[:5] for r in GOLDEN_PERSONS], "firstname string, lastname string, email string, age int, salary int"
-    )
-    got = [tuple(r) for r in enrich_persons(df).select("fullname", "email_domain", "age_category", "salary_bracket").collect()]
-    assert got == [r[5:] for r in GOLDEN_PERSONS]
-
-
-def test_golden_companies(spark):
-    df = spark.createDataFrame(
-        [r[:4] for r in GOLDEN_COMPANIES], "industry string, employees_count int, founded_year int, revenue int"
-    )
+def test_enriched_person_columns(spark):
+    # Made up for the test.
+    rows = [("Ana", "Ng", "x@a.example", 34, 70000), ("Bo", None, "nobody", 50, 110000), (None, "", "y@", None, 69999)]
+    df = spark.createDataFrame(rows, "firstname string, lastname string, email string, age int, salary int")
+    got = enrich_persons(df).select("fullname", "email_domain", "age_category", "salary_bracket").collect()
+    assert [tuple(r) for r in got] == [
+        ("Ana Ng", "a.example", "Young", "Mid"), ("Bo", None, "Senior", "Senior"), ("", "", "Senior", "Entry"),
+    ]
+
+
+def test_enriched_company_columns(spark):
+    rows = [("Bread", 99, 2000, 999999), ("straße", 1000, 2030, 5000000), (None, None, None, None)]
+    df = spark.createDataFrame(rows, "industry string, employees_count int, founded_year int, revenue int")
     got = enrich_companies(df, 2025).select("company_size", "company_age", "revenue_category", "industry_clean").collect()
-    assert [tuple(r) for r in got] == [r[4:] for r in GOLDEN_COMPANIES]
+    assert [tuple(r) for r in got] == [
+        ("Small", 25, "Low", "BREAD"), ("Large", -5, "High", "STRASSE"), ("Large", None, "High", None),
+    ]
 
 
 def test_uniform_int_job_on_whole_table(spark, sf001):

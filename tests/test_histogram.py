@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from rosterflow.operators.histogram import histogram
+from rosterflow.plans.report import employee_report_per_group
 
 
 def _spark_hist(spark, values, bins=15):
@@ -52,17 +53,19 @@ def test_grouped_histogram_shares_bins(spark):
 
 
 def test_per_group_ranges_match_numpy(spark):
-    from rosterflow.operators.histogram import histogram_per_group
-
     groups = {"a": [1.0, 2.0, 2.5, 9.0], "b": [7.0, 7.0], "c": [None], "d": [-3.0, 40.0, 11.1, 0.0, 40.0]}
-    rows = [(g, v) for g, vs in groups.items() for v in vs]
-    df = spark.createDataFrame(rows, "g string, x double")
-    got = {}
-    for r in histogram_per_group(df, "x", ["g"], 15).collect():
-        got.setdefault(r["g"], []).append((r["bin"], r["employee_count"], r["bin_start"]))
+    rows = [(g, v, "s", None) for g, vs in groups.items() for v in vs]
+    df = spark.createDataFrame(rows, "g string, age double, company_size string, salary_bracket string")
+    report = employee_report_per_group(df.withColumn("salary", df.age * 2), "g").collect()
     for g, vs in groups.items():
-        clean = np.array([v for v in vs if v is not None], dtype=float)
-        want, edges = np.histogram(clean, bins=15) if len(clean) else np.histogram(clean, bins=15, range=(0.0, 1.0))
-        have = sorted(got[g])
-        assert [c for _, c, _ in have] == list(want)
-        assert np.allclose([s for _, _, s in have], edges[:-1])
+        for panel, factor in (("age", 1), ("salary", 2)):
+            clean = np.array([v * factor for v in vs if v is not None], dtype=float)
+            want, edges = np.histogram(clean, bins=15) if len(clean) else np.histogram(clean, bins=15, range=(0.0, 1.0))
+            have = sorted((r["position"], r["employee_count"], r["bin_start"], r["bin_end"])
+                          for r in report if r["g"] == g and r["panel"] == panel)
+            assert [i for i, *_ in have] == list(range(1, 16))
+            assert [c for _, c, *_ in have] == list(want)
+            assert np.allclose([s for *_, s, _ in have] + [have[-1][3]], edges)
+        labels = [(r["panel"], r["label"], r["position"], r["employee_count"]) for r in report
+                  if r["g"] == g and r["bin_start"] is None]
+        assert sorted(labels) == [("company_size", "s", 1, len(vs)), ("salary_bracket", None, 1, len(vs))]

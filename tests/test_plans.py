@@ -32,6 +32,23 @@ def test_merge_plan(spark, sf0001, static_plans):
     assert all("HashAggregate" in line for line in below)
 
 
+@pytest.mark.parametrize("name", [
+    "count_by_salary_bracket", "count_by_company_size", "count_by_email_domain", "count_by_industry",
+])
+def test_one_sided_counts_do_not_pair(spark, sf0001, static_plans, name):
+    assert "Join" not in "\n".join(_plan_lines(getattr(reports, name)(spark, sf0001)))
+
+
+def test_daily_report_pairs_once(spark, sf0001, static_plans):
+    lines = _plan_lines(reports.employee_report_per_batch_date(spark, sf0001))
+    # Each side is read to rank its rows and to count them per cell.
+    assert sum("FileScan" in line for line in lines) <= 4
+
+
+def test_distinct_rows_without_sort_based_aggregates(spark, sf0001, static_plans):
+    assert "SortAggregate" not in "\n".join(_plan_lines(quality.distinct_persons(spark, sf0001)))
+
+
 def test_group_rank_is_partitioned_by_whole_cell(spark, sf0001, static_plans):
     lines = _plan_lines(quality.duplicate_person_rows(spark, sf0001))
     for i, line in enumerate(lines):
