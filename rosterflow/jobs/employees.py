@@ -12,6 +12,7 @@ from rosterflow.jobs import sql as S
 from rosterflow.operators.counts import row_counts as stage_row_counts
 from rosterflow.operators.ordinal import with_ordinal
 from rosterflow.operators.positional import zip_join
+from rosterflow.plans.daily import days_by_coverage, load_days
 from rosterflow.plans.employees import build_daily_employees, build_employees, conform
 from rosterflow.plans.enrich import enrich_companies as enrich_companies_df
 from rosterflow.plans.enrich import enrich_persons as enrich_persons_df
@@ -19,8 +20,8 @@ from rosterflow.plans.pipeline import run_pipeline
 from rosterflow.plans.report import employee_report
 from rosterflow.session import fresh_name, fresh_path, table_root
 from rosterflow.sources.csv import write_single_csv
-from rosterflow.sources.landing import read_companies, read_persons
-from rosterflow.sources.tables import read_table, read_table_in_ranges, replace_partitions, replace_table
+from rosterflow.sources.landing import read_companies, read_persons, read_task_runs
+from rosterflow.sources.tables import read_table, read_table_in_ranges, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -73,6 +74,16 @@ FROM p JOIN c ON p.batch_date = c.batch_date AND p.pos = c.pos
 """
 
 
+BACKFILL_MISSED_DAYS_SQL = f"""
+SELECT * FROM ({DAILY_EMPLOYEE_LOAD_SQL}) WHERE batch_date NOT IN (
+  SELECT logical_date FROM task_runs
+  WHERE lower(state) = 'success' AND task_id IN ('generate_persons', 'generate_companies', 'enrich_persons',
+                                                'enrich_companies', 'merge', 'load', 'analyze', 'cleanup')
+  GROUP BY logical_date, run_id HAVING count(DISTINCT task_id) = 8
+)
+"""
+
+
 def merged_employees(spark: SparkSession, landing_dir: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
     """The 18-column employee rows: the i-th person paired with the i-th company."""
     persons = enrich_persons_df(read_persons(spark, landing_dir))
@@ -217,10 +228,22 @@ def daily_employees(spark: SparkSession, landing_dir: str, as_of_year: int = AS_
 def daily_employee_load(spark: SparkSession, landing_dir: str, table: str | None = None) -> DataFrame:
     """Pair persons and companies per logical day into a table partitioned by day."""
     name = table or f"{NAMESPACE}.{fresh_name('daily_employees')}"
-    rows = replace_partitions(daily_employees(spark, landing_dir), name, "batch_date", fresh_path(spark, "daily"))
-    log.info("loaded %d rows into %s", rows, name)
-    stored = read_table(spark, name)
-    return stored.select("batch_date", *schemas.EMPLOYEE_COLUMNS)
+    return load_days(read_persons(spark, landing_dir), read_companies(spark, landing_dir), name, AS_OF_YEAR)
+
+
+def backfill_missed_days(spark: SparkSession, landing_dir: str, table: str | None = None) -> DataFrame:
+    """Load the logical days that no completed run covers into the day-partitioned table; returns their rows.
+
+    Each missed day replaces its own partition, so a backfill can be repeated
+    or started again after a stop.  Other days aren't read or written.
+    """
+    persons, companies = read_persons(spark, landing_dir), read_companies(spark, landing_dir)
+    _, missed = days_by_coverage(persons, companies, read_task_runs(spark, landing_dir))
+    added = load_days(persons, companies, table or f"{NAMESPACE}.{fresh_name('daily_employees')}", AS_OF_YEAR, missed)
+    rows = dict(added.groupBy("batch_date").count().collect())
+    for day in missed:
+        log.info("backfilled %s: %d rows", day, rows.get(day, 0))
+    return added
 
 
 def employees_per_batch_date(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -6,12 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow import functions as RF
+from rosterflow.jobs import sql as S
 from rosterflow.operators.duplicates import duplicate_rows, first_copies, relanding_intervals
 from rosterflow.operators.profile import late_rows, null_counts, range_violations as out_of_range
 from rosterflow.operators.runs import latest_loads
+from rosterflow.operators.shifts import mix_shifts
+from rosterflow.plans.enrich import enrich_companies, enrich_persons
 from rosterflow.schemas import COMPANIES, COMPANY_FIELDS, PERSON_FIELDS, PERSONS
 from rosterflow.sources.landing import read_companies, read_persons, read_task_runs
 
+# Columns whose mix of values a change at a source would move.
+WATCHED = {
+    "persons": ["country", "email_domain", "age_category", "salary_bracket"],
+    "companies": ["country", "industry_clean", "company_size", "revenue_category"],
+}
+
 # Ranges (both ends included) that the daily job's sources promise.
 PERSON_RANGES = {"age": (22, 65), "salary": (40000, 150000)}
 COMPANY_RANGES = {"employees_count": (10, 5000), "founded_year": (1950, 2023), "revenue": (100000, 10000000)}
@@ -115,6 +124,39 @@ ROWS_LANDED_AFTER_LOAD_SQL = (
 )
 
 
+def _shift_sql(table: str, column: str, enriched: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, '{column}' AS column_name, d.batch_date, d.previous_date, d.row_count,
+       CASE WHEN d.previous_date IS NOT NULL THEN round((
+         SELECT sum(abs(s)) / 2 FROM (
+           SELECT sum(CASE WHEN e.batch_date = d.batch_date THEN 1.0 / d.row_count ELSE -1.0 / d.previous_count END) AS s
+           FROM (SELECT batch_date, {column} AS v FROM ({enriched})) e
+           WHERE e.batch_date IN (d.batch_date, d.previous_date) GROUP BY e.v)
+       ), 9) END AS shift
+FROM (SELECT batch_date, count(*) AS row_count, lag(batch_date) OVER (ORDER BY batch_date) AS previous_date,
+             lag(count(*)) OVER (ORDER BY batch_date) AS previous_count
+      FROM {table} GROUP BY batch_date) d
+"""
+
+
+CATEGORY_SHIFT_PER_DAY_SQL = " UNION ALL ".join(
+    _shift_sql(table, column, {"persons": S.ENRICHED_PERSONS_SQL, "companies": S.ENRICHED_COMPANIES_SQL}[table])
+    for table, columns in WATCHED.items() for column in columns
+)
+
+
+def category_shift_per_day(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per watched column and logical day, how far the mix of values moved since the day before.
+
+    A jump tells that a source changed what it sends.
+    """
+    persons = mix_shifts(enrich_persons(read_persons(spark, landing_dir)), WATCHED["persons"])
+    companies = mix_shifts(enrich_companies(read_companies(spark, landing_dir)), WATCHED["companies"])
+    return persons.select(F.lit("persons").alias("table_name"), "*").unionByName(
+        companies.select(F.lit("companies").alias("table_name"), "*")
+    )
+
+
 def duplicate_person_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Person rows repeating an earlier row's nine content columns."""
     return duplicate_rows(read_persons(spark, landing_dir), PERSON_FIELDS)

@@ -76,6 +76,19 @@ FROM employees GROUP BY company_size
 """
 
 
+PAY_WITHIN_INDUSTRY_SQL = S.EMPLOYEES_CTE + """, ranked AS (
+  SELECT employee_id, industry, salary, count(*) OVER g AS n, median(salary) OVER g AS m,
+         rank() OVER (PARTITION BY industry ORDER BY salary DESC NULLS LAST) AS r
+  FROM employees WINDOW g AS (PARTITION BY industry)
+)
+SELECT employee_id, industry, salary, CASE WHEN industry IS NOT NULL THEN n END AS peers,
+       CASE WHEN industry IS NOT NULL THEN m END AS median_salary,
+       CASE WHEN industry IS NOT NULL AND salary IS NOT NULL THEN r END AS salary_rank,
+       CASE WHEN industry IS NOT NULL AND m <> 0 THEN salary / m END AS pay_ratio
+FROM ranked
+"""
+
+
 def _with_partner(spark: SparkSession, landing_dir: str, side: str) -> DataFrame:
     """The enriched rows of one side that become employees, without pairing them.
 
@@ -239,3 +252,27 @@ EMPLOYEE_REPORT_PER_BATCH_DATE_SQL = (
 def employee_report_per_batch_date(spark: SparkSession, landing_dir: str, bins: int = 15) -> DataFrame:
     """The four-panel report for every logical day, from the employees paired within each day."""
     return employee_report_per_group(daily_employees(spark, landing_dir), "batch_date", bins)
+
+
+def pay_within_industry(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Each employee's salary beside the median and its rank among all employees of the industry.
+
+    Ranks and medians come from counts per industry and salary, so an industry
+    with a large share of the employees is never sorted whole in one task.
+    """
+    employees = merged_employees(spark, landing_dir).select("employee_id", "industry", "salary")
+    counted = employees.where("industry IS NOT NULL").groupBy("industry", "salary").agg(F.count(F.lit(1)).alias("n"))
+    industry = Window.partitionBy("industry")
+    higher = industry.orderBy(F.col("salary").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    placed = counted.select(
+        F.col("industry").alias("of_industry"),
+        F.col("salary").alias("of_salary"),
+        F.sum("n").over(industry).alias("peers"),
+        F.percentile("salary", F.lit(0.5), F.col("n")).over(industry).alias("median_salary"),
+        F.when(F.col("salary").isNotNull(), F.coalesce(F.sum("n").over(higher), F.lit(0)) + 1).alias("salary_rank"),
+    )
+    same = (F.col("industry") == F.col("of_industry")) & F.col("salary").eqNullSafe(F.col("of_salary"))
+    ratio = F.when(F.col("median_salary") != 0, F.col("salary") / F.col("median_salary"))
+    return employees.join(placed, same, "left").select(
+        "employee_id", "industry", "salary", "peers", "median_salary", "salary_rank", ratio.alias("pay_ratio")
+    )

@@ -124,21 +124,24 @@ def with_ordinal(
     return rank_within(df, order_by, (), name=name, buckets=buckets, keys=keys)
 
 
-def first_in_order(df: DataFrame, order_by: str, n: int, keys: KeyRange | None = None) -> DataFrame:
-    """The ``n`` rows with the smallest ``order_by``, as a filter on that column.
+def among_first(df: DataFrame, order_by: str, n: int, keys: KeyRange | None = None) -> Column:
+    """Whether a row is one of the ``n`` with the smallest ``order_by``, as a bound on that column.
 
     The n-th key is found from counts per bucket and then inside its bucket,
     so no rows are sorted or moved but those of one bucket's key column.
     """
     keys = keys or key_ranges([(df, order_by)])[0]
-    if n >= keys.rows:
-        return df
-    if n <= 0:
-        return df.where(F.lit(False))
+    if n >= keys.rows or n <= 0:
+        return F.lit(n > 0)
     bucket = bucket_of(order_by, bucket_bits(keys, default_buckets(df)))
     counted = df.groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("c"))
     upto = counted.select("b", "c", F.sum("c").over(Window.orderBy("b")).alias("upto"))
     b, c, last = upto.where(F.col("upto") >= n).orderBy("b").first()
     left = n - (last - c)
     cut = df.where(bucket == b).select(order_by).orderBy(order_by).limit(left).agg(F.max(order_by)).first()[0]
-    return df.where(F.col(order_by) <= cut)
+    return F.col(order_by) <= cut
+
+
+def first_in_order(df: DataFrame, order_by: str, n: int, keys: KeyRange | None = None) -> DataFrame:
+    """The ``n`` rows with the smallest ``order_by``; no row is sorted or moved."""
+    return df.where(among_first(df, order_by, n, keys))

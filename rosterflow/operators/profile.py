@@ -51,6 +51,14 @@ def range_violations(
     return found.select(F.lit(table_name).alias("table_name"), key, F.inline("_v"))
 
 
+def with_failed_columns(
+    df: DataFrame, ranges: Mapping[str, tuple[int, int]], name: str = "failed_columns"
+) -> DataFrame:
+    """Add the names of all columns that are NULL or outside ``ranges[column]`` (ends included)."""
+    failed = [F.when(~F.coalesce(F.col(c).between(lo, hi), F.lit(False)), F.lit(c)) for c, (lo, hi) in ranges.items()]
+    return df.withColumn(name, F.array_compact(F.array(*failed)))
+
+
 def late_rows(df: DataFrame, table_name: str, day: str = "batch_date", ts: str = "landed_at") -> DataFrame:
     """Per logical day: rows, rows landed at or after 00:00 UTC two days later, latest landing."""
     cutoff_us = (F.unix_date(F.col(day)).cast("bigint") + 2) * F.lit(86400 * 1000000)

@@ -52,6 +52,12 @@ def run_summary(task_runs: DataFrame) -> DataFrame:
     )
 
 
+def days_covered(task_runs: DataFrame) -> DataFrame:
+    """Logical days for which at least one run completed."""
+    runs = task_runs.groupBy("logical_date", "run_id").agg(_complete_flag().alias("complete"))
+    return runs.where("complete").select("logical_date").distinct()
+
+
 def task_durations(task_runs: DataFrame) -> DataFrame:
     """Per task: successful attempts with both times, and their min, max, mean and median seconds."""
     ok = clean_records(task_runs).where(succeeded() & F.col("started_at").isNotNull() & F.col("ended_at").isNotNull())

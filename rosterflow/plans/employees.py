@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -94,6 +96,13 @@ def build_employees(
     return project_employee(zipped)
 
 
+def days_of_one_side(persons: DataFrame, companies: DataFrame, day_col: str = "batch_date") -> list[date]:
+    """The logical days that pair nothing, since only persons or only companies have them."""
+    sides = persons.select(day_col, F.lit(1).alias("side")).unionAll(companies.select(day_col, F.lit(2).alias("side")))
+    days = sides.groupBy(day_col).agg(F.min("side").alias("a"), F.max("side").alias("b")).where("a = b")
+    return [row[0] for row in days.select(day_col).collect()]
+
+
 def build_daily_employees(
     persons_enriched: DataFrame,
     companies_enriched: DataFrame,

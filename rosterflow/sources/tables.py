@@ -11,6 +11,8 @@ the storage retention policy.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -79,13 +81,16 @@ def table_location(spark: SparkSession, table: str) -> str:
     return rows[0]["data_type"]
 
 
-def replace_partitions(df: DataFrame, table: str, partition_col: str, location: str) -> int:
-    """Overwrite only the ``partition_col`` values present in ``df``; other days stay.
+def replace_partitions(
+    df: DataFrame, table: str, partition_col: str, location: str, emptied: Iterable[date] = ()
+) -> int:
+    """Overwrite only the ``partition_col`` values present in ``df``, and those in ``emptied``; other days stay.
 
     The table is created partitioned by ``partition_col`` at ``location`` on
     first use.  Rows are written with dynamic partition overwrite, then the
     catalog picks up new partitions.  Rerunning a day replaces that day's
-    rows, so a restart neither loses nor doubles a day.
+    rows, so a restart neither loses nor doubles a day.  ``emptied`` names
+    reloaded days that have no rows any more.
     """
     spark = df.sparkSession
     namespace, _ = _split_name(table)
@@ -106,6 +111,9 @@ def replace_partitions(df: DataFrame, table: str, partition_col: str, location:
         .partitionBy(partition_col)
         .parquet(table_location(spark, table))
     )
+    no_rows = spark.createDataFrame([], df.schema).select(*data_cols)
+    for day in emptied:
+        no_rows.write.mode("overwrite").parquet(f"{table_location(spark, table)}/{partition_col}={day}")
     spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     spark.sql(f"REFRESH TABLE {table}")
     return int(seen.get["rows"])

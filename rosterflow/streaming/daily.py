@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.plans.employees import PERSON_PART, build_daily_employees
+from rosterflow.plans.employees import PERSON_PART, build_daily_employees, days_of_one_side
 from rosterflow.sources.tables import replace_partitions
 
 COMPANY_FIELDS_KEPT = ["name", "email", "industry_clean", "company_size", "company_age", "revenue_category"]
@@ -50,4 +50,5 @@ class DailyPairing:
         state = state.join(touched, day, "left_semi")
         persons = state.where(F.col("side") == "persons").select(day, "src_pos", "p.*")
         companies = state.where(F.col("side") == "companies").select(day, "src_pos", "c.*")
-        replace_partitions(build_daily_employees(persons, companies, day_col=day), self.table, day, self.location)
+        employees = build_daily_employees(persons, companies, day_col=day)
+        replace_partitions(employees, self.table, day, self.location, days_of_one_side(persons, companies, day))

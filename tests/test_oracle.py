@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from rosterflow.jobs import columns, employees, models, quality, reports, runs, storage, streams
+from rosterflow.jobs import columns, employees, loads, models, quality, reports, runs, storage, streams
 from tests.oracle import diff, duckdb_over, rows_of_spark, rows_of_sql
 
 CASES = {
@@ -81,6 +81,11 @@ CASES = {
     "stream_daily_employee_load": (streams.stream_daily_employee_load, employees.DAILY_EMPLOYEE_LOAD_SQL),
     "employee_report_per_batch_date": (
         reports.employee_report_per_batch_date, reports.EMPLOYEE_REPORT_PER_BATCH_DATE_SQL),
+    "backfill_missed_days": (employees.backfill_missed_days, employees.BACKFILL_MISSED_DAYS_SQL),
+    "load_valid_employees": (loads.load_valid_employees, loads.LOAD_VALID_EMPLOYEES_SQL),
+    "split_employee_table": (loads.split_employee_table, loads.SPLIT_EMPLOYEE_TABLE_SQL),
+    "category_shift_per_day": (quality.category_shift_per_day, quality.CATEGORY_SHIFT_PER_DAY_SQL),
+    "pay_within_industry": (reports.pay_within_industry, reports.PAY_WITHIN_INDUSTRY_SQL),
 }
 
 FOLDERS = ["sf0.01", "odd"]

@@ -73,10 +73,13 @@ def test_count_uses_partial_aggregation(spark, sf0001):
 PYTHON_NODES = ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonMapInArrow")
 
 
+NOT_OVER_PARQUET = {"csv_scan_inferred", "run_employee_etl_from_csv"}
+
+
 def _jobs():
     from rosterflow.__main__ import available_jobs
 
-    return {k: v for k, v in sorted(available_jobs().items()) if k != "csv_scan_inferred"}
+    return {k: v for k, v in sorted(available_jobs().items()) if k not in NOT_OVER_PARQUET}
 
 
 @pytest.mark.parametrize("name", sorted(_jobs()))
