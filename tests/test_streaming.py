@@ -94,6 +94,29 @@ def test_windowed_counts_never_exceed_rows(spark, landing):
     assert out.where(F.col("window_end") <= F.col("window_start")).count() == 0
 
 
+def test_only_rows_past_the_lateness_limit_are_dropped(spark, tmp_path):
+    """One made-up file a batch; the limit is 6 hours."""
+    day = "2025-10-05"
+    landed = [
+        [f"{day} 12:10:00", f"{day} 12:20:00"],  # the newest row puts the limit at 06:20
+        [f"{day} 08:30:00", f"{day} 05:30:00"],  # late but within the limit; past the limit
+        ["2025-10-20 00:00:00"],  # closes all windows before it
+        ["2025-10-20 00:01:00"],
+    ]
+    os.makedirs(tmp_path / "landing")
+    for i, times in enumerate(landed):
+        rows = spark.createDataFrame([(10 * i + j, t) for j, t in enumerate(times)], "src_pos long, t string")
+        rows = rows.select("src_pos", F.to_timestamp("t").alias("landed_at")).coalesce(1)
+        rows.write.parquet(str(tmp_path / f"file-{i}"))
+        part = [f for f in os.listdir(tmp_path / f"file-{i}") if f.startswith("part-")][0]
+        target = tmp_path / "landing" / f"persons-{i}.parquet"
+        os.replace(tmp_path / f"file-{i}" / part, target)
+        os.utime(target, (1000 + i, 1000 + i))
+    out = ST.stream_windowed_counts_with_watermark(spark, str(tmp_path / "landing"), max_files=1)
+    got = {(r["hour"], r["person_count"]) for r in out.select(F.hour("window_start").alias("hour"), "person_count").collect()}
+    assert got == {(12, 2), (8, 1)}
+
+
 def test_daily_stream_equals_batch_daily_pairing(spark, landing, sf0001):
     streamed = ST.stream_daily_employee_load(spark, landing, max_files=1)
     batch = E.daily_employees(spark, sf0001)
