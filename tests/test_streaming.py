@@ -99,6 +99,7 @@ def test_only_rows_past_the_lateness_limit_are_dropped(spark, tmp_path):
     day = "2025-10-05"
     landed = [
         [f"{day} 12:10:00", f"{day} 12:20:00"],  # the newest row puts the limit at 06:20
+        [f"{day} 12:15:00"],  # a batch drops rows by the limit that the batch before it ran with
         [f"{day} 08:30:00", f"{day} 05:30:00"],  # late but within the limit; past the limit
         ["2025-10-20 00:00:00"],  # closes all windows before it
         ["2025-10-20 00:01:00"],
@@ -114,7 +115,7 @@ def test_only_rows_past_the_lateness_limit_are_dropped(spark, tmp_path):
         os.utime(target, (1000 + i, 1000 + i))
     out = ST.stream_windowed_counts_with_watermark(spark, str(tmp_path / "landing"), max_files=1)
     got = {(r["hour"], r["person_count"]) for r in out.select(F.hour("window_start").alias("hour"), "person_count").collect()}
-    assert got == {(12, 2), (8, 1)}
+    assert got == {(12, 3), (8, 1)}
 
 
 def test_daily_stream_equals_batch_daily_pairing(spark, landing, sf0001):
