@@ -244,7 +244,7 @@ def _encoder(vocabulary, sharpness: float, seed: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(**vocabulary.value)
         for batch in batches:
-            keys = mix(batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64) + np.uint64(seed))
+            keys = mix(batch.column(0).fill_null(0).to_numpy().view(np.uint64) + np.uint64(seed))
             for lo, hi, data, offsets in text_slices(batch.column(1), SLICE_BYTES):
                 ids, first = encode_texts(pieces, data, offsets, keys[lo:hi], sharpness)
                 back, ends = decode_pieces(pieces, ids, first)
@@ -265,7 +265,7 @@ def encode_documents(
 
     Returns ``id_col``, ``pieces`` (the ids of the model file) and ``n_pieces``.
     ``sharpness`` scales the logarithms of the piece probabilities: larger values
-    favour the likeliest segmentation.  Null and empty texts have no pieces.  The
+    favour the likeliest segmentation.  Null and empty texts have no pieces; a null id counts as 0.  The
     same id, text and seed give the same pieces.  Every segmentation is decoded
     again and compared with its text before it is returned.  The driver reads the
     model file; tasks get its vocabulary, whose size the file bounds.

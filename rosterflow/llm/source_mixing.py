@@ -167,7 +167,7 @@ def mix_sources(
         .select("id", "size", "source_no", F.xxhash64(F.lit(seed), "id").alias("draw"))
         .withColumn("cell", F.shiftrightunsigned("draw", 64 - CELLS.bit_length() + 1).cast("int"))
     )
-    so_far = Window.partitionBy("source_no", "cell").orderBy("draw", "id").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = Window.partitionBy("source_no", "cell").orderBy("draw", "id", "size").rowsBetween(Window.unboundedPreceding, -1)
     cells_before = Window.partitionBy("source_no").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
     cells = (
         drawn.groupBy("source_no", "cell")
@@ -205,8 +205,11 @@ def mixed_texts(documents: DataFrame, mix: DataFrame, id_col: str = "doc_id", te
     """The documents as often as ``mix_sources`` takes them, by shard and in the order inside it.
 
     All columns stay; a copy that the mix cuts short has its first words only.
+    Documents that share an id are each taken as often as one of them; those
+    without an id can't be found again and are left out.
     """
-    copies = mix.select(F.col(id_col).alias("id"), "size", F.explode("copies").alias("copy"))
+    chosen = mix.groupBy(F.col(id_col).alias("id")).agg(F.max(F.struct("size", "copies")).alias("one"))
+    copies = chosen.select("id", "one.size", F.explode("one.copies").alias("copy"))
     rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"))
     text = F.col("row")[text_col]
     # Each piece is a word with the space behind it, but for space that a text begins with.
