@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterflow.llm.collocations import collocations
 from rosterflow.llm.exact_duplicates import exact_duplicates
 from rosterflow.llm.languages import detect_languages, train_tagger
 from rosterflow.llm.near_duplicates import near_duplicate_groups
@@ -21,6 +22,7 @@ from rosterflow.llm.source_mixing import mix_sources
 from rosterflow.llm.text_likelihood import text_likelihoods
 from rosterflow.llm.token_counts import commit_batch, count_tokens, token_totals
 from rosterflow.llm.vector_duplicates import near_duplicate_vectors
+from rosterflow.llm.web_archives import index_archives, read_records, write_archives
 from rosterflow.session import fresh_path
 
 
@@ -94,3 +96,17 @@ def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def exact_document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stands for each group of equal texts."""
     return exact_duplicates(_table(spark, folder, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's strongest collocations."""
+    return collocations(_table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What the archives hold for every web page, read back from them."""
+    path = fresh_path(spark, "web-archives")
+    write_archives(_table(spark, folder, "pages"), path)
+    number = lambda c: F.col(c).cast("long").alias(c)
+    records = read_records(index_archives(spark, path))
+    return records.select(number("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to"))
