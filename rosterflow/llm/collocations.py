@@ -84,6 +84,11 @@ def _group_hash(groups: np.ndarray) -> np.ndarray:
     return span_hashes(data, np.append(0, end[:-1]), end)[which] if len(data) else np.zeros(len(groups), np.uint64)
 
 
+def _word_keys(groups: np.ndarray, tokens: Tokens) -> np.ndarray:
+    """Keys of the words in their groups.  Word and group aren't interchangeable: a group's name can be a word."""
+    return mix(tokens.hashes * _STEP + _group_hash(groups)[tokens.text])
+
+
 def _longer(keys: np.ndarray) -> np.ndarray:
     """Keys of the phrases that are one word longer, from those of their first and last words."""
     return mix(keys[:-1] * _STEP + keys[1:])
@@ -92,7 +97,7 @@ def _longer(keys: np.ndarray) -> np.ndarray:
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Words with their keys and counts in one slice; a row without a word counts all of a group's."""
     for groups, data, tokens in _slices(batches):
-        keys = mix(tokens.hashes ^ _group_hash(groups)[tokens.text])
+        keys = _word_keys(groups, tokens)
         unique, first, count = np.unique(keys, return_index=True, return_counts=True)
         held, start, end = data.tobytes(), tokens.start[first], tokens.end[first]
         words = [held[a:b].decode() for a, b in zip(start.tolist(), end.tolist())]
@@ -127,7 +132,7 @@ def _list_longer(table, words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = table.value
         for groups, _, tokens in _slices(batches):
-            keys = mix(tokens.hashes ^ _group_hash(groups)[tokens.text])
+            keys = _word_keys(groups, tokens)
             for _ in range(words - 2):
                 keys = _longer(keys) if len(keys) else keys
             place = keys & np.uint64(2**TABLE_BITS - 1)

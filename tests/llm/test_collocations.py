@@ -58,6 +58,12 @@ def test_same_as_plain_counting(spark, least, percent, top):
     assert sorted(tuple(r) for r in found.collect()) == plain(rows, least, percent, top)
 
 
+def test_words_that_are_names_of_groups(spark):
+    rows = [("de es en fr de de es en " * 3, lang) for lang in ("de", "es", "en", "fr")] * 2
+    found = collocations(spark.createDataFrame(rows, "text string, lang string"), least=3)
+    assert sorted(tuple(r) for r in found.collect()) == plain(rows, 3, 100, 2000)
+
+
 def test_several_tries_give_the_same(spark, monkeypatch):
     rows = made_up_texts(150)
     monkeypatch.setattr("rosterflow.llm.collocations.TRIE_PHRASES", 400)
