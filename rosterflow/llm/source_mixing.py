@@ -201,15 +201,19 @@ def mix_sources(
     )
 
 
-def mixed_texts(documents: DataFrame, mix: DataFrame, id_col: str = "doc_id", text_col: str = "text", shards: int = 64) -> DataFrame:
+def mixed_texts(documents: DataFrame, mix: DataFrame, id_col: str = "doc_id", text_col: str = "text", shards: int = 64, whole: bool = False) -> DataFrame:
     """The documents as often as ``mix_sources`` takes them, by shard and in the order inside it.
 
-    All columns stay; a copy that the mix cuts short has its first words only.
+    All columns stay.  The last copy of a source, which the mix cuts short, has
+    its first words only.  With ``whole`` it comes whole, if the mix takes at
+    least half of its words, or not at all.
     Documents that share an id are each taken as often as one of them; those
     without an id can't be found again and are left out.
     """
     chosen = mix.groupBy(F.col(id_col).alias("id")).agg(F.max(F.struct("size", "copies")).alias("one"))
     copies = chosen.select("id", "one.size", F.explode("one.copies").alias("copy"))
+    if whole:
+        copies = copies.where("2 * copy.words >= size").withColumn("copy", F.col("copy").withField("words", F.col("size")))
     rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"))
     text = F.col("row")[text_col]
     # Each piece is a word with the space behind it, but for space that a text begins with.
