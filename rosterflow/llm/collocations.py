@@ -33,6 +33,8 @@ BLANK[[0x20, 0x09]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
 
+#: Texts are taken in slices of about so many bytes; arrays of a slice need some 60 times as much memory.
+SLICE_BYTES = 1 << 19
 #: Bits of the table of frequent phrases: 16 MB at any size of the corpus.
 TABLE_BITS = 27
 #: Phrases in one trie: at most five nodes each, so a double array of some 40 MB.
@@ -71,7 +73,7 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.
     """Per slice of (group, text) rows: its groups, lower-case bytes and words."""
     for batch in batches:
         groups = np.array(batch.column(0).to_pylist(), object)
-        for lo, hi, data, offsets in text_slices(batch.column(1)):
+        for lo, hi, data, offsets in text_slices(batch.column(1), SLICE_BYTES):
             data = _LOWER[data]
             yield groups[lo:hi], data, split_pieces(data, offsets)
 
