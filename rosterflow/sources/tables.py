@@ -1,9 +1,10 @@
 """Stored tables: atomic full refresh, per-day refresh, and parallel reads.
 
 A full refresh writes the new rows to a fresh version folder and then points
-the catalog table at it with one ``ALTER TABLE ... SET LOCATION``.  Readers
-see the old version or the new one, never a mix or an empty table; a failed
-write leaves the table untouched.  Older version folders are kept (the job
+the table's name at it.  The name is a view in the catalog, so one replacement
+switches rows and columns together.  Readers see the old version or the new
+one, never a mix or an empty table; a load that fails at any point leaves the
+table untouched.  Older version folders are kept (the job
 never deletes data it did not write in the same run) and can be expired by
 the storage retention policy.
 """
@@ -38,14 +39,14 @@ def _remove_own_folder(spark: SparkSession, path: str) -> None:
 
 
 def replace_table(df: DataFrame, table: str, location_root: str, sort_within: str | None = None) -> int:
-    """Replace the catalog table ``table`` with the rows of ``df``; return the row count.
+    """Replace the stored table ``table`` with the rows and columns of ``df``; return the row count.
 
     The namespace is created if missing.  The rows are written to a new folder
-    under ``location_root``; only after the write has committed is the table
+    under ``location_root``; only after the write has committed is the name
     switched to it.  Loading twice leaves one copy.  With ``sort_within`` each
     file is sorted by that column (no shuffle), so Parquet row-group
-    statistics let range filters on it skip most of the data.  Columns may
-    change between loads; the table is then missing for a moment.
+    statistics let range filters on it skip most of the data.  A catalog table
+    of this name that isn't a view is replaced by one, which takes two steps.
     """
     spark = df.sparkSession
     namespace, _ = _split_name(table)
@@ -56,21 +57,13 @@ def replace_table(df: DataFrame, table: str, location_root: str, sort_within: st
     out = df.sortWithinPartitions(sort_within) if sort_within else df
     try:
         out.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(version)
+        if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "VIEW":
+            spark.sql(f"DROP TABLE {table}")
+        spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM parquet.`{version.replace('`', '``')}`")
     except Exception:
         _remove_own_folder(spark, version)
         raise
-    rows = int(seen.get["rows"])
-    exists = spark.catalog.tableExists(table)
-    if exists and [(f.name, f.dataType) for f in spark.table(table).schema] != [(f.name, f.dataType) for f in df.schema]:
-        # The catalog can't switch schema and location in one step; the old rows stay in their folder.
-        spark.sql(f"DROP TABLE {table}")
-        exists = False
-    if exists:
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
-        spark.sql(f"REFRESH TABLE {table}")
-    else:
-        spark.sql(f"CREATE TABLE {table} ({_ddl(df.schema)}) USING parquet LOCATION '{version}'")
-    return rows
+    return int(seen.get["rows"])
 
 
 def table_location(spark: SparkSession, table: str) -> str:

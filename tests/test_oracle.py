@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from rosterflow.jobs import columns, employees, loads, models, quality, reports, runs, storage, streams
+from rosterflow.jobs import columns, companies, employees, loads, models, quality, reports, runs, storage, streams
 from tests.oracle import diff, duckdb_over, rows_of_spark, rows_of_sql
 
 CASES = {
@@ -86,6 +86,7 @@ CASES = {
     "split_employee_table": (loads.split_employee_table, loads.SPLIT_EMPLOYEE_TABLE_SQL),
     "category_shift_per_day": (quality.category_shift_per_day, quality.CATEGORY_SHIFT_PER_DAY_SQL),
     "pay_within_industry": (reports.pay_within_industry, reports.PAY_WITHIN_INDUSTRY_SQL),
+    "company_history": (companies.company_history, companies.COMPANY_HISTORY_SQL),
 }
 
 FOLDERS = ["sf0.01", "odd"]

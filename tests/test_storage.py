@@ -1,6 +1,8 @@
 """CSV round trips, single-file export and the stored table's full refresh."""
 
 import os
+import threading
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -201,12 +203,47 @@ def test_text_like_the_null_marker_survives(spark, scratch):
 
 def test_load_with_a_changed_column(spark, scratch):
     table = "workforce.changing_columns"
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
     replace_table(spark.createDataFrame([(1, "x")], "employee_id int, a string"), table, scratch)
     replace_table(spark.createDataFrame([(1, "y")], "employee_id int, b string"), table, scratch)
     assert [tuple(r) for r in read_table(spark, table).select("employee_id", "b").collect()] == [(1, "y")]
 
 
+def test_failed_switch_of_columns_keeps_the_old_table(spark, scratch, monkeypatch):
+    table = "testing_ns.failed_switch"
+    replace_table(spark.createDataFrame([(1, "x")], "employee_id int, a string"), table, scratch)
+    run = type(spark).sql
+
+    def stopped(self, statement, *args, **kwargs):
+        if "VIEW" in statement:
+            raise RuntimeError("stopped")
+        return run(self, statement, *args, **kwargs)
+
+    monkeypatch.setattr(type(spark), "sql", stopped)
+    with pytest.raises(RuntimeError):
+        replace_table(spark.createDataFrame([(2, 3)], "employee_id int, b int"), table, scratch)
+    monkeypatch.undo()
+    assert [r.asDict() for r in read_table(spark, table).collect()] == [{"employee_id": 1, "a": "x"}]
+    assert len(os.listdir(os.path.join(scratch, table))) == 1
+
+
+def test_readers_never_miss_a_table_whose_columns_change(spark, scratch):
+    table = "testing_ns.read_while_switched"
+    replace_table(spark.createDataFrame([(0, 0)], "employee_id int, c0 int"), table, scratch)
+    done, seen = threading.Event(), []
+
+    def read():
+        while not done.is_set():
+            seen.append(tuple(read_table(spark, table).first().asDict().items()))
+
+    with ThreadPoolExecutor(1) as pool:
+        reader = pool.submit(read)
+        for k in range(1, 9):
+            replace_table(spark.createDataFrame([(k, k)], f"employee_id int, c{k} int"), table, scratch)
+        done.set()
+        reader.result()
+    assert seen and all(row == (("employee_id", k), (f"c{k}", k)) for row in seen for k in [row[0][1]])
+
+
 def test_default_loads_share_one_table(spark, sf0001):
     from rosterflow.jobs.employees import EMPLOYEE_TABLE, load_employees
 
