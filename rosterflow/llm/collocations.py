@@ -35,8 +35,8 @@ _LOWER[0x41:0x5B] += 0x20
 
 #: Texts are taken in slices of about so many bytes; arrays of a slice need some 60 times as much memory.
 SLICE_BYTES = 1 << 19
-#: Bits of the table of frequent phrases: 16 MB at any size of the corpus.
-TABLE_BITS = 27
+#: The table of frequent phrases has 2^27 bits (16 MB) at most, at any size of the corpus.
+MOST_TABLE_BITS = 27
 #: Phrases in one trie: at most five nodes each, so a double array of some 40 MB.
 TRIE_PHRASES = 1 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -119,11 +119,12 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _bit_table(keys: DataFrame) -> np.ndarray:
-    """A table with one bit set per ``key``; it has the same size however many there are."""
-    place = F.col("key").bitwiseAND(2**TABLE_BITS - 1)
+    """A table of a power of two bits, one of them set per ``key``; 64 bits a key as long as it may grow."""
+    bits = min(max(keys.count(), 1).bit_length() + 6, MOST_TABLE_BITS)
+    place = F.col("key").bitwiseAND(2**bits - 1)
     slots = keys.select(F.shiftright(place, 6).cast("int").alias("slot"), F.expr("shiftleft(1L, cast(key & 63 AS int))").alias("bit"))
     found = slots.groupBy("slot").agg(F.bit_or("bit").alias("bits")).toArrow()
-    table = np.zeros(2 ** (TABLE_BITS - 6), np.int64)
+    table = np.zeros(2 ** (bits - 6), np.int64)
     table[found.column("slot").to_numpy()] = found.column("bits").to_numpy()
     return table.view(np.uint64)
 
@@ -137,7 +138,7 @@ def _list_longer(table, words: int):
             keys = _word_keys(groups, tokens)
             for _ in range(words - 2):
                 keys = _longer(keys) if len(keys) else keys
-            place = keys & np.uint64(2**TABLE_BITS - 1)
+            place = keys & np.uint64(64 * len(bits) - 1)
             often = (bits[(place >> np.uint64(6)).astype(np.int64)] >> (keys & np.uint64(63))) & np.uint64(1) == 1
             n = max(len(tokens.piece) - words + 1, 0)
             at = np.flatnonzero(often[:n] & often[1 : n + 1] & (tokens.piece[:n] == tokens.piece[words - 1 :][:n]))
