@@ -15,9 +15,9 @@ import logging
 
 from pyspark.sql import SparkSession
 
-from rosterflow.jobs import columns, employees, estimates, loads, models, quality, reports, runs, sharing, storage, streams
+from rosterflow.jobs import columns, companies, employees, estimates, loads, models, quality, reports, runs, sharing, storage, streams
 
-MODULES = [columns, employees, estimates, loads, models, quality, reports, runs, sharing, storage, streams]
+MODULES = [columns, companies, employees, estimates, loads, models, quality, reports, runs, sharing, storage, streams]
 
 
 def available_jobs() -> dict:
