@@ -2,21 +2,14 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.jobs.employees import NAMESPACE
-from rosterflow.operators.history import daily_states, merge_states, periods
 from rosterflow.operators.similar import one_error_apart, plain_name
-from rosterflow.session import fresh_name, table_root
+from rosterflow.plans.history import DETAILS, update_company_history
+from rosterflow.session import fresh_name
 from rosterflow.sources.landing import read_companies
-from rosterflow.sources.tables import read_table, replace_table
-
-log = logging.getLogger(__name__)
-
-DETAILS = ["email", "phone", "country", "website", "industry", "catch_phrase", "employees_count", "founded_year", "revenue"]
 
 _DETAILS = ", ".join(DETAILS)
 COMPANY_HISTORY_SQL = f"""
@@ -38,28 +31,6 @@ FROM joined
 """
 
 
-def update_company_history(spark: SparkSession, companies: DataFrame, table: str) -> DataFrame:
-    """Bring the stored history ``table`` up to date with newly landed rows; returns it.
-
-    ``<table>_days`` keeps each company's state per day.  Only rows that landed
-    after the last one seen are read.  They can belong to any day, and the
-    history is then the same as if it were built anew.  Without new rows nothing
-    changes.
-    """
-    days = f"{table}_days"
-    named = companies.where("name <> ''")
-    known = read_table(spark, days) if spark.catalog.tableExists(days) else None
-    if known is not None:
-        last = known.agg(F.max("last_position")).first()[0]
-        named = named.where(F.col("src_pos") > (-1 if last is None else last))
-    states = daily_states(named, "name", "batch_date", "src_pos", DETAILS)
-    if known is not None:
-        states = merge_states(known, states, "name", "batch_date")
-    log.info("%d days of companies stored", replace_table(states, days, table_root(spark)))
-    replace_table(periods(read_table(spark, days), "name", "batch_date"), table, table_root(spark))
-    return read_table(spark, table)
-
-
 def company_history(spark: SparkSession, landing_dir: str, table: str | None = None) -> DataFrame:
     """Which details each company had from which day until which, from a stored history."""
     return update_company_history(spark, read_companies(spark, landing_dir), table or f"{NAMESPACE}.{fresh_name('company_history')}")

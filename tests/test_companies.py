@@ -6,7 +6,8 @@ import itertools
 import numpy as np
 
 from rosterflow import schemas
-from rosterflow.jobs.companies import similar_company_names, update_company_history
+from rosterflow.jobs.companies import similar_company_names
+from rosterflow.plans.history import update_company_history
 from rosterflow.session import fresh_name
 
 
