@@ -7,8 +7,9 @@ its share of that sum.  The random numbers are hashes of the row's key, so a row
 always gets the same segmentation.
 
 Pieces never reach across the start of a word, so the lattice falls apart into
-words.  A task filters each distinct word once and samples all its occurrences
-together.  Spaces stay bytes of their own here, where the model file writes a
+words, and these into units wherever no piece spans a gap; text without spaces
+therefore needs no long walks.  A task filters each distinct word once and samples
+all units of all its occurrences together.  Spaces stay bytes of their own here, where the model file writes a
 visible mark; a mark in the text itself goes to byte pieces like any character
 that the vocabulary lacks.  Decoding therefore gives back the exact text.
 """
@@ -148,11 +149,14 @@ def _edges(vocabulary: Pieces, data: np.ndarray, unit_end: np.ndarray) -> tuple[
 def _lattice(vocabulary: Pieces, data: np.ndarray, first: np.ndarray, sharpness: float):
     """Forward filtering over words at ``first`` in ``data``.
 
-    Returns, for edges grouped by their end: start, id and the running share of
-    the edge among those with the same end; and where each end's group begins.
+    Returns where each unit begins (and the last one ends); for edges grouped by
+    their end: start, id and the running share of the edge among those with the
+    same end; and where each end's group begins.
     """
+    start, end, piece = _edges(vocabulary, data, np.repeat(first[1:], np.diff(first)))
+    spanning = np.cumsum(np.bincount(start + 1, minlength=len(data) + 1) - np.bincount(end, minlength=len(data) + 1))
+    first = np.flatnonzero(spanning == 0)
     unit = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    start, end, piece = _edges(vocabulary, data, first[1:][unit])
     depth = end - first[unit[start]]
     order = np.lexsort((end, depth))
     start, end, piece, depth = start[order], end[order], piece[order], depth[order]
@@ -181,7 +185,7 @@ def _lattice(vocabulary: Pieces, data: np.ndarray, first: np.ndarray, sharpness:
     running[last] = 2.0  # rounding never runs past the last edge
     group = np.zeros(len(data) + 1, np.int64)
     group[end[new]] = new
-    return start, piece, running, group
+    return first, start, piece, running, group
 
 
 def encode_texts(vocabulary: Pieces, data: np.ndarray, offsets: np.ndarray, keys: np.ndarray, sharpness: float) -> tuple[np.ndarray, np.ndarray]:
@@ -203,11 +207,16 @@ def encode_texts(vocabulary: Pieces, data: np.ndarray, offsets: np.ndarray, keys
     length = (end - begin)[sample]
     first = np.concatenate([[0], np.cumsum(length)])
     distinct = data[np.repeat(begin[sample] - first[:-1], length) + np.arange(first[-1])]
-    start, piece, running, group = _lattice(vocabulary, distinct, first, sharpness)
+    units, start, piece, running, group = _lattice(vocabulary, distinct, first, sharpness)
 
+    # Each occurrence of a word becomes one of each of its units.
+    unit_first = np.searchsorted(units, first)
+    count = np.diff(unit_first)[word]
+    unit = np.arange(count.sum()) + np.repeat(unit_first[word] - np.cumsum(count) + count, count)
+    begin = np.repeat(begin - first[word], count) + units[unit]
     text = np.searchsorted(offsets, begin, "right") - 1
     seed = mix(keys[text].astype(np.uint64) ^ mix((begin - offsets[text]).astype(np.uint64)))
-    at, home = first[word + 1], first[word]
+    at, home = units[unit + 1], units[unit]
     count = np.zeros(len(begin), np.int64)
     steps = []
     walking = np.arange(len(begin))
