@@ -23,6 +23,10 @@ from rosterflow.llm.words import Words, span_hashes, split_words, text_slices
 WEIGHTS = 1 << 17
 #: Words whose messages are computed together before texts are joined up.
 CHUNK = 32
+#: White space between words.
+SPACES = r"[\x20\x09-\x0D]+"
+#: Numbers in the matrices of the words handled together; longer texts are cut into several chains.
+MATRIX_NUMBERS = 4_000_000
 UNKNOWN = "und"
 
 _FOLD = np.arange(256, dtype=np.uint8)
@@ -58,9 +62,28 @@ def word_features(data: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarra
     return out, first
 
 
-def _emissions(tagger: Tagger, data: np.ndarray, words: Words) -> np.ndarray:
-    features, first = word_features(data, words)
-    return np.add.reduceat(tagger.weights[features], first[:-1], axis=0)
+def _blocks(first: np.ndarray, most: int) -> Iterator[np.ndarray]:
+    """Borders of texts in runs of about ``most`` words; a longer text is cut every ``most`` words from its start."""
+    pieces = np.maximum(-(-np.diff(first) // most), 1)
+    nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    cuts = np.append(np.repeat(first[:-1], pieces) + nth * most, first[-1])
+    lo = 0
+    while lo < len(cuts) - 1:
+        hi = max(lo + 1, int(np.searchsorted(cuts, cuts[lo] + most, "right")) - 1)
+        yield cuts[lo : hi + 1]
+        lo = hi
+
+
+def _beliefs(tagger: Tagger, data: np.ndarray, words: Words) -> np.ndarray:
+    """``word_probabilities`` of all words, in memory that neither languages nor long texts raise."""
+    features, at = word_features(data, words)
+    out = np.empty((len(words.hashes), len(tagger.languages)), np.float32)
+    for cuts in _blocks(words.first, max(CHUNK, MATRIX_NUMBERS // len(tagger.languages) ** 2)):
+        a, b = cuts[0], cuts[-1]
+        if a < b:
+            emissions = np.add.reduceat(tagger.weights[features[at[a] : at[b]]], at[a:b] - at[a], axis=0)
+            out[a:b] = word_probabilities(tagger, emissions, cuts - a)
+    return out
 
 
 def word_probabilities(tagger: Tagger, emissions: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -162,19 +185,29 @@ def fit_tagger(texts: list[str], languages: list[str], rounds: int = 30, length:
     return tagger
 
 
-def train_tagger(documents: DataFrame, id_col: str, text_col: str, lang_col: str, use: Column, per_language: int = 400, characters: int = 1500) -> Tagger:
+def _spread_words(text: Column, runs: int, length: int) -> Column:
+    """``runs`` runs of ``length`` words at even distances from a text's first word to its last; a shorter text whole."""
+    words = F.split(F.trim(F.regexp_replace(text, SPACES, " ")), " ")
+    part = lambda k: F.slice(words, (F.floor(k * (F.size(words) - length) / (runs - 1)) + 1).cast("int"), F.lit(length))
+    spread = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(runs - 1)), part))
+    return F.array_join(F.when(F.size(words) <= runs * length, words).otherwise(spread), " ")
+
+
+def train_tagger(documents: DataFrame, id_col: str, text_col: str, lang_col: str, use: Column, per_language: int = 400, runs: int = 16, run_words: int = 20) -> Tagger:
     """Fit a tagger on about ``per_language`` texts of each language for which ``use`` holds.
 
-    Training reads at most ``characters`` of each of these texts.  Rows without a
+    Of texts with more than ``runs * run_words`` words, training takes so many
+    runs of so many words, spread evenly over the whole text.  Rows without a
     language or text are left out.
     """
     known = documents.where(use & F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
-        F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text")
+        F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text")
     )
-    shares = known.groupBy("lang").agg((per_language / F.count("*")).alias("share"))
+    # One row per language; the tagger, which every task holds, has far more numbers for each.
+    shares = F.broadcast(known.groupBy("lang").agg((per_language / F.count("*")).alias("share")))
     draw = F.shiftrightunsigned(F.xxhash64("id"), 11) / F.lit(2.0**53)
-    sample = known.join(shares, "lang").where(draw < F.col("share")).select("id", "lang", F.substring("text", 1, characters).alias("text"))
-    rows = sorted(sample.toArrow().to_pylist(), key=lambda r: (r["id"], r["lang"], r["text"]))
+    sample = known.join(shares, "lang").where(draw < F.col("share")).select("id", "lang", _spread_words(F.col("text"), runs, run_words).alias("text"))
+    rows = sorted(sample.toArrow().to_pylist(), key=lambda r: (r["id"] is None, r["id"] or 0, r["lang"], r["text"]))
     return fit_tagger([r["text"] for r in rows], [r["lang"] for r in rows])
 
 
@@ -182,7 +215,8 @@ def detect_languages(documents: DataFrame, tagger: Tagger, id_col: str = "doc_id
     """Per document: ``id_col``, ``lang_pred`` and ``score``, the mean share of that language among its words.
 
     Words without a letter don't count.  A null text and one without any letter
-    are ``und`` with score 0.
+    are ``und`` with score 0.  Of languages with equal sums the first by name
+    wins.  Other columns of ``documents`` play no part, whatever their names.
     """
     broadcast = documents.sparkSession.sparkContext.broadcast(vars(tagger))
 
@@ -193,7 +227,7 @@ def detect_languages(documents: DataFrame, tagger: Tagger, id_col: str = "doc_id
                 words = split_words(data, offsets)
                 total = np.zeros((hi - lo, len(tagger.languages)))
                 if len(words.hashes):
-                    belief = word_probabilities(tagger, _emissions(tagger, data, words), words.first)
+                    belief = _beliefs(tagger, data, words)
                     letters = np.concatenate([[0], np.cumsum(_LETTER[data], dtype=np.int64)])
                     belief[letters[words.end] == letters[words.start]] = 0
                     sums = np.concatenate([np.zeros((1, belief.shape[1])), np.cumsum(belief, axis=0, dtype=np.float64)])
