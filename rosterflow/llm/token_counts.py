@@ -9,6 +9,7 @@ are the sum of these small tables, so no batch reads the documents again.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -18,16 +19,30 @@ from pyspark.sql import functions as F
 from rosterflow.session import fresh_name, path_exists
 
 #: How byte-level vocabularies split a text before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
+_WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: White space too long for the splitter to look back over.
+LONG_SPACE = re.compile(f"(?<![{_WHITE}])[{_WHITE}]{{100000,}}")
 GROUP = ["source", "lang", "version"]
 _ROWS = "id long, source string, lang string, version string, documents long, tokens long"
 _SUMS = "source string, lang string, version string, documents long, tokens long"
 
 
+def _stretches(text: str) -> Iterator[str]:
+    """The text cut in very long white space where the splitter cuts too: before its last character, unless it ends the text."""
+    start = 0
+    for space in LONG_SPACE.finditer(text):
+        if space.end() < len(text):
+            yield text[start : space.end() - 1]
+            start = space.end() - 1
+    yield text[start:]
+
+
 def count_tokens(documents: DataFrame, rank_file: str, version: str, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", lang_col: str = "lang") -> DataFrame:
     """Per document: id, source, lang, version and tokens, by a byte-level vocabulary of ranked pieces.
 
-    Null and empty texts have no tokens.  The driver reads ``rank_file``; tasks
+    Null and empty texts have no tokens; texts of any length are counted whole.
+    Ids may be null or repeated, and other columns play no part.  The driver reads ``rank_file``; tasks
     get its entries, whose number the file bounds.
     """
     with open(rank_file, "rb") as lines:
@@ -39,7 +54,7 @@ def count_tokens(documents: DataFrame, rank_file: str, version: str, id_col: str
 
         encoding = tiktoken.Encoding(version, pat_str=SPLIT, mergeable_ranks=shared.value, special_tokens={})
         for batch in batches:
-            tokens = [len(encoding.encode_ordinary(text)) if text else 0 for text in batch.column(3).to_pylist()]
+            tokens = [sum(len(encoding.encode_ordinary(part)) for part in _stretches(text or "")) for text in batch.column(3).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(tokens, pa.int64())], ["id", "source", "lang", "tokens"])
 
     columns = {"id": F.col(id_col).cast("long"), "source": F.col(source_col).cast("string"), "lang": F.col(lang_col).cast("string"), "text": F.col(text_col).cast("string")}
