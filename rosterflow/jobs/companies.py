@@ -39,6 +39,6 @@ def company_history(spark: SparkSession, landing_dir: str, table: str | None = N
 def similar_company_names(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Pairs of company names that are one typing error apart, with the number of rows that have each."""
     names = read_companies(spark, landing_dir).select(plain_name(F.col("name")).alias("name")).where("name <> ''").groupBy("name").count()
-    rows = lambda x: names.select(F.col("name").alias(f"name_{x}"), F.col("count").alias(f"rows_{x}"))
+    rows = lambda x: names.select(F.col("name").alias(f"name_{x}"), F.col("count").alias(f"rows_{x}")).hint("merge")
     pairs = one_error_apart(names.select("name"), "name")
     return pairs.join(rows("a"), "name_a").join(rows("b"), "name_b").select("name_a", "name_b", "rows_a", "rows_b")

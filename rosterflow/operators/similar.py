@@ -16,12 +16,13 @@ def one_error_apart(names: DataFrame, name: str) -> DataFrame:
 
     Two such names become equal when each loses at most one character.  So every
     name is filed under itself and under all it becomes without one character,
-    and only names that meet there are compared.
+    and only names that meet there are compared.  There are far more spellings
+    than the size of the names suggests, so no side of these joins is broadcast.
     """
     without_one = F.expr(f"transform(sequence(1, char_length({name})), i -> xxhash64(concat(substr({name}, 1, i - 1), substr({name}, i + 1))))")
     filed = names.select(name, F.explode(F.array_distinct(F.concat(F.array(F.xxhash64(name)), without_one))).alias("spelling"))
     side = lambda x: filed.select("spelling", F.col(name).alias(x))
-    met = side("name_a").join(side("name_b"), "spelling").where("name_a < name_b").select("name_a", "name_b").distinct()
+    met = side("name_a").join(side("name_b").hint("merge"), "spelling").where("name_a < name_b").select("name_a", "name_b").distinct()
     swapped = """
     char_length(name_a) = char_length(name_b) AND exists(sequence(1, char_length(name_a)), i ->
       concat(substr(name_a, 1, i - 1), substr(name_a, i + 1, 1), substr(name_a, i, 1), substr(name_a, i + 2)) = name_b)"""

@@ -72,3 +72,10 @@ def test_similar_names_match_all_variants(spark, scratch):
     found = similar_company_names(spark, scratch).collect()
     assert {(r["name_a"], r["name_b"]) for r in found} == expected and len(found) == len(expected)
     assert all((r["rows_a"], r["rows_b"]) == (plain.count(r["name_a"]), plain.count(r["name_b"])) for r in found)
+
+
+def test_spellings_are_not_broadcast(spark, scratch):
+    _companies(spark, [(i, n, 1, 1) for i, n in enumerate(["abc", "abd", "xyz"])]).write.parquet(f"{scratch}/companies.parquet")
+    found = similar_company_names(spark, scratch)
+    assert [tuple(r) for r in found.collect()] == [("abc", "abd", 1, 1)]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
