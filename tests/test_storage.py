@@ -70,6 +70,27 @@ def test_single_file_export(spark, scratch):
     assert sorted(tuple(r)[1:] for r in back) == sorted(TRICKY)
 
 
+def test_single_file_export_is_written_in_parts(spark, scratch, monkeypatch):
+    from rosterflow.sources import csv as csv_module
+
+    copied = []
+    join = csv_module.join_on_disk
+    monkeypatch.setattr(csv_module, "join_on_disk", lambda s, t, first, parts: (copied.extend(parts), join(s, t, first, parts)))
+    target = os.path.join(scratch, "export.csv")
+    # An older file with a checksum beside it, as Spark writes them.
+    fs_path = spark._jvm.org.apache.hadoop.fs.Path(target)
+    out = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(fs_path)
+    out.write(bytearray(b"old\n" * 500))
+    out.close()
+    assert os.path.exists(os.path.join(scratch, ".export.csv.crc"))
+    monkeypatch.setattr(csv_module, "PART_ROWS", 250)
+    df = spark.range(5000).select("id", F.concat(F.lit('say "é", '), "id").alias("v")).repartition(3)
+    assert write_single_csv(df, target, "id") == 5000
+    assert len(copied) >= 18 and max(size for _, size in copied) < os.path.getsize(target) / 4
+    back = read_csv_with_position(spark, target, df.schema, multiline=False)
+    assert sorted(map(tuple, back.collect())) == [(i + 1, i, f'say "é", {i}') for i in range(5000)]
+
+
 def test_inferred_scan(spark, scratch):
     df = spark.createDataFrame([(1, "a", 3.5), (2, "b", None)], "i int, s string, x double")
     path = os.path.join(scratch, "infer")
