@@ -9,7 +9,7 @@ from rosterflow import schemas
 from rosterflow.jobs import sql as S
 from rosterflow.plans.enrich import COMPANY_DERIVED, PERSON_DERIVED, enrich_companies, enrich_persons
 from rosterflow.session import fresh_path
-from rosterflow.sources.csv import read_csv, read_csv_with_position, write_csv, write_single_csv
+from rosterflow.sources.csv import one_record_per_line, read_csv, read_csv_with_position, write_csv, write_single_csv
 from rosterflow.sources.landing import read_companies, read_persons
 
 AS_OF_YEAR = 2025
@@ -55,7 +55,8 @@ def csv_sink_single_file(spark: SparkSession, landing_dir: str, path: str | None
     enriched = enrich_companies(read_companies(spark, landing_dir), AS_OF_YEAR).select(*ENRICHED_COMPANY_CSV_COLUMNS)
     target = path or fresh_path(spark, "companies_enriched") + ".csv"
     write_single_csv(enriched, target, "src_pos")
-    return read_csv_with_position(spark, target, _schema_of(enriched, ENRICHED_COMPANY_CSV_COLUMNS), name="line_no")
+    schema = _schema_of(enriched, ENRICHED_COMPANY_CSV_COLUMNS)
+    return read_csv_with_position(spark, target, schema, name="line_no", multiline=not one_record_per_line(spark, target))
 
 
 def csv_scan_inferred(spark: SparkSession, path: str) -> DataFrame:

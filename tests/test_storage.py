@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rosterflow import schemas
 from rosterflow.plans.employees import conform
-from rosterflow.sources.csv import read_csv, read_csv_with_position, write_csv, write_single_csv
+from rosterflow.sources.csv import one_record_per_line, read_csv, read_csv_with_position, write_csv, write_single_csv
 from rosterflow.sources.tables import read_table, read_table_in_ranges, replace_partitions, replace_table
 
 # Made-up rows with awkward text: quotes, commas, padding, NULL-like words, newlines.
@@ -91,6 +91,12 @@ def test_single_file_export_is_written_in_parts(spark, scratch, monkeypatch):
     assert sorted(map(tuple, back.collect())) == [(i + 1, i, f'say "é", {i}') for i in range(5000)]
 
 
+@pytest.mark.parametrize("value, whole", [('a "b", c', True), ("a\nb", False), ("a\rb", False), ('"\n"', False), (None, True)])
+def test_line_breaks_inside_values_are_noticed(spark, scratch, value, whole):
+    write_single_csv(spark.createDataFrame([(1, "x"), (2, value), (3, "")], "k int, v string"), f"{scratch}/one.csv", "k")
+    assert one_record_per_line(spark, f"{scratch}/one.csv") == whole
+
+
 def test_inferred_scan(spark, scratch):
     df = spark.createDataFrame([(1, "a", 3.5), (2, "b", None)], "i int, s string, x double")
     path = os.path.join(scratch, "infer")
