@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rosterflow import schemas
 from rosterflow.plans.employees import conform
+from rosterflow.jobs.employees import enrich_companies
 from rosterflow.sources.csv import one_record_per_line, read_csv, read_csv_with_position, write_csv, write_single_csv
 from rosterflow.sources.tables import read_table, read_table_in_ranges, replace_partitions, replace_table
 
@@ -97,6 +98,19 @@ def test_line_breaks_inside_values_are_noticed(spark, scratch, value, whole):
     assert one_record_per_line(spark, f"{scratch}/one.csv") == whole
 
 
+def test_company_export_in_many_parts(spark, scratch, sf0001, monkeypatch):
+    from rosterflow.sources import csv as csv_module
+
+    parts = []
+    join = csv_module.join_on_disk
+    monkeypatch.setattr(csv_module, "join_on_disk", lambda s, t, first, sources: (parts.extend(sources), join(s, t, first, sources)))
+    monkeypatch.setattr(csv_module, "PART_ROWS", 50)
+    enriched = enrich_companies(spark, sf0001, export_path=f"{scratch}/companies.csv")
+    back = read_csv_with_position(spark, f"{scratch}/companies.csv", enriched.schema).orderBy("file_pos").collect()
+    assert len(parts) > 8
+    assert [tuple(r)[1:] for r in back] == [tuple(r) for r in enriched.orderBy("src_pos").collect()]
+
+
 def test_inferred_scan(spark, scratch):
     df = spark.createDataFrame([(1, "a", 3.5), (2, "b", None)], "i int, s string, x double")
     path = os.path.join(scratch, "infer")
