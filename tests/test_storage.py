@@ -111,6 +111,11 @@ def test_company_export_in_many_parts(spark, scratch, sf0001, monkeypatch):
     assert [tuple(r)[1:] for r in back] == [tuple(r) for r in enriched.orderBy("src_pos").collect()]
 
 
+def test_files_stay_small_enough_for_one_reader(spark, scratch):
+    write_csv(spark.range(0, 600_000, 1, 1), f"{scratch}/many")
+    assert len([f for f in os.listdir(f"{scratch}/many") if f.endswith(".csv")]) == 3
+
+
 def test_inferred_scan(spark, scratch):
     df = spark.createDataFrame([(1, "a", 3.5), (2, "b", None)], "i int, s string, x double")
     path = os.path.join(scratch, "infer")
