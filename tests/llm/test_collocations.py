@@ -1,6 +1,7 @@
 """Collocations against plain counting of every phrase."""
 
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -94,3 +95,13 @@ def test_trie_finds_its_paths_and_no_others():
             assert (state[0] >= 0) == (tuple(path[:k].tolist()) in known)
             if state[0] < 0:
                 break
+
+
+def test_large_tries_are_built_in_time():
+    # Words with many followers each, in two groups: made up to be hard to pack into one array.
+    random = np.random.default_rng(1)
+    paths = np.column_stack([random.integers(0, 2, 400_000), 10 + random.integers(0, 20_000, (400_000, 2))]).astype(np.uint64)
+    began = time.process_time()
+    trie, ends = build_trie(paths, np.full(len(paths), 3))
+    assert time.process_time() - began < 5
+    assert len(np.unique(ends)) == len(np.unique(paths, axis=0))
