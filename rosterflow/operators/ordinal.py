@@ -32,6 +32,9 @@ _IN_CELL = "_ord_in_cell"
 # One task sorts a cell, and no runtime re-plan splits it: at most 2^20 rows.
 MAX_BITS = 20
 
+#: Rows of a large table that one task gets when whole rows are shuffled, about.
+TASK_ROWS = 500_000
+
 
 class KeyRange(NamedTuple):
     """Smallest and largest key (None without rows) and the number of rows."""
@@ -46,6 +49,12 @@ def default_buckets(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
+def dealt(df: DataFrame, rows: int, *by: str) -> DataFrame:
+    """Shuffle a table of ``rows`` rows by ``by`` if the session's partitions would each get over ``TASK_ROWS`` of them."""
+    parts = -(-rows // TASK_ROWS)
+    return df.repartition(parts, *by) if parts > default_buckets(df) else df
+
+
 def key_ranges(frames: Sequence[tuple[DataFrame, str]]) -> list[KeyRange]:
     """The key range and row count of each (frame, key), all in one job.
 
@@ -94,7 +103,9 @@ def rank_within(
     if not isinstance(df.schema[order_by].dataType, T.IntegralType):
         raise TypeError(f"{order_by} must be a whole number")
     keys = keys or key_ranges([(df, order_by)])[0]
-    bucket = bucket_of(order_by, bucket_bits(keys, buckets or default_buckets(df), max_bits))
+    # Four cells or so for each task even out their sizes.
+    buckets = buckets or max(default_buckets(df), 4 * keys.rows // TASK_ROWS)
+    bucket = bucket_of(order_by, bucket_bits(keys, buckets, max_bits))
     # One cell column = (group, bucket).  Partitioning by the whole cell, never
     # by the group alone, keeps a hot group spread over its buckets.
     group = [F.struct(*[F.col(b) for b in by]).alias("g")] if by else []
@@ -112,7 +123,7 @@ def rank_within(
     offsets = per_cell.select(*cols)
 
     # Ranking first leaves the rows partitioned and sorted by cell, as a merge join needs them.
-    ranked = keyed.withColumn(_IN_CELL, F.row_number().over(Window.partitionBy(_CELL).orderBy(order_by)))
+    ranked = dealt(keyed, keys.rows, _CELL).withColumn(_IN_CELL, F.row_number().over(Window.partitionBy(_CELL).orderBy(order_by)))
     out = ranked.join(offsets, _CELL).withColumn(name, (F.col(_IN_CELL) + F.col(_OFFSET)).cast("bigint"))
     return out.drop(_CELL, _OFFSET, _IN_CELL)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from rosterflow.operators.ordinal import key_ranges, with_ordinal
+from rosterflow.operators.ordinal import dealt, key_ranges, with_ordinal
 
 
 def zip_join(
@@ -30,4 +30,5 @@ def zip_join(
     ranked_right = with_ordinal(right, right_order, name=name, buckets=buckets, keys=right_keys)
     if counts is not None:
         counts["left"], counts["right"] = left_keys.rows, right_keys.rows
-    return ranked_left.join(ranked_right, name, "inner")
+    rows = max(left_keys.rows, right_keys.rows)
+    return dealt(ranked_left, rows, name).join(dealt(ranked_right, rows, name), name, "inner")

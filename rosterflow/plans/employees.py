@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rosterflow import schemas
-from rosterflow.operators.ordinal import key_ranges, rank_within
+from rosterflow.operators.ordinal import dealt, key_ranges, rank_within
 from rosterflow.operators.positional import zip_join
 
 PERSON_PART = [
@@ -121,7 +121,8 @@ def build_daily_employees(
     p_keys, c_keys = key_ranges([(person_side, "_p_order"), (company_side, "_c_order")])
     p = rank_within(person_side, "_p_order", by=[day_col], name="pos", buckets=buckets, keys=p_keys)
     c = rank_within(company_side, "_c_order", by=[day_col], name="pos", buckets=buckets, keys=c_keys)
-    zipped = p.join(c, [day_col, "pos"], "inner")
+    rows = max(p_keys.rows, c_keys.rows)
+    zipped = dealt(p, rows, day_col, "pos").join(dealt(c, rows, day_col, "pos"), [day_col, "pos"], "inner")
     return conform(
         zipped.withColumnRenamed("pos", "employee_id").select(day_col, *schemas.EMPLOYEE_COLUMNS),
         T.StructType([T.StructField(day_col, T.DateType(), True)] + schemas.EMPLOYEES.fields),

@@ -47,7 +47,8 @@ class DailyPairing:
         batch.write.mode("overwrite").partitionBy("side", day).parquet(f"{self.state_dir}/landed/batch_id={batch_id}")
         touched = batch.select(day).distinct()
         state = spark.read.parquet(f"{self.state_dir}/landed").where(F.col("batch_id") <= batch_id)
-        state = state.join(touched, day, "left_semi")
+        # There are few days, so rows needn't be shuffled by day, where a large day would fall to one task.
+        state = state.join(F.broadcast(touched), day, "left_semi")
         persons = state.where(F.col("side") == "persons").select(day, "src_pos", "p.*")
         companies = state.where(F.col("side") == "companies").select(day, "src_pos", "c.*")
         employees = build_daily_employees(persons, companies, day_col=day)

@@ -4,7 +4,9 @@ import datetime
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from rosterflow.operators import ordinal
 from rosterflow.operators.duplicates import duplicate_rows, first_copies, relanding_intervals
 from rosterflow.operators.ordinal import KeyRange, bucket_bits, bucket_of, first_in_order, rank_within, with_ordinal
 from rosterflow.operators.positional import zip_join
@@ -167,3 +169,12 @@ def test_rank_with_bounded_buckets(spark, max_bits):
         for i, k in enumerate(sorted(k for k, gg in rows if gg == g)):
             want[k] = i + 1
     assert got == want
+
+
+def test_more_rows_are_paired_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ordinal, "TASK_ROWS", 100)
+    persons = spark.range(3000).select((F.col("id") * 3).alias("p"))
+    companies = spark.range(2500).select((F.col("id") * 7).alias("c"))
+    paired = zip_join(persons, companies, "p", "c")
+    assert paired.rdd.getNumPartitions() == 30
+    assert {tuple(r) for r in paired.select("pos", "p", "c").collect()} == {(i + 1, 3 * i, 7 * i) for i in range(2500)}
