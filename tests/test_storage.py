@@ -43,6 +43,19 @@ def test_file_position_over_many_files(spark, scratch):
     assert sorted((r["k"], r["file_pos"]) for r in got) == [(k * 3, k + 1) for k in range(500)]
 
 
+def test_file_position_shuffles_no_rows(spark, scratch):
+    # Large tables aren't broadcast unasked; so small ones aren't here.
+    unasked = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    df = spark.range(100).select(F.col("id").alias("k"), F.lit("x").alias("v"))
+    write_csv(df, f"{scratch}/rows.csv", order_by="k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = read_csv_with_position(spark, f"{scratch}/rows.csv", df.schema)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", unasked)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_file_position_with_split_files(spark, scratch):
     rows = [(k, "w" * 50, "", None, "x") for k in range(3000)]
     df = spark.createDataFrame(rows, SCHEMA)
