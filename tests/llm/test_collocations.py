@@ -7,7 +7,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from rosterflow.llm.collocations import build_trie, collocations
+from rosterflow.llm import words
+from rosterflow.llm.collocations import build_trie, collocations, partial_counts
+from rosterflow.llm.words import word_hash
 
 
 def plain(rows, least, percent, top, most=5):
@@ -72,6 +74,20 @@ def test_several_tries_give_the_same(spark, monkeypatch):
     assert sorted(tuple(r) for r in found.collect()) == plain(rows, 3, 100, 2000)
 
 
+def test_rows_of_counts_dont_grow_with_the_texts(spark):
+    group, word = (word_hash(w) for w in ("en", "often"))
+    trie, _ = build_trie(np.array([[group, word]], np.uint64), np.array([2]))
+    texts = spark.createDataFrame([("en", "often often")] * 200, "grp string, text string").repartition(50)
+    found = partial_counts(texts, spark.sparkContext.broadcast(trie), 5).where("state = 2").collect()
+    assert sum(r["f"] for r in found) == 400 and len(found) <= spark.sparkContext.defaultParallelism
+
+
+def test_short_words_make_no_large_tables(monkeypatch):
+    monkeypatch.setattr(words, "_powers", {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)})
+    word_hash("often")
+    assert sum(p.nbytes for p in words._powers.values()) < 1000
+
+
 def test_nothing_frequent(spark):
     for rows in ([], [("one two", "en"), (None, None)]):
         assert collocations(spark.createDataFrame(rows, "text string, lang string")).collect() == []
