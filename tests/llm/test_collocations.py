@@ -78,7 +78,7 @@ def test_rows_of_counts_dont_grow_with_the_texts(spark):
     group, word = (word_hash(w) for w in ("en", "often"))
     trie, _ = build_trie(np.array([[group, word]], np.uint64), np.array([2]))
     texts = spark.createDataFrame([("en", "often often")] * 200, "grp string, text string").repartition(50)
-    found = partial_counts(texts, spark.sparkContext.broadcast(trie), 5).where("state = 2").collect()
+    found = partial_counts(texts, spark.sparkContext.broadcast((trie.symbols, trie.edges)), 5).where("state = 2").collect()
     assert sum(r["f"] for r in found) == 400 and len(found) <= spark.sparkContext.defaultParallelism
 
 
