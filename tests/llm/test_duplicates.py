@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from rosterflow.llm import near_duplicates
 from rosterflow.llm.exact_duplicates import EXACT_DUPLICATES_SQL, exact_duplicates
 from rosterflow.llm.near_duplicates import near_duplicate_groups
 from rosterflow.llm.vector_duplicates import near_duplicate_vectors
@@ -72,6 +73,17 @@ def test_near_copies_among_texts_of_shared_passages(spark):
     assert [a for a, b in copies.items() if component[a] != component[b]] == []
 
 
+def test_links_that_sketches_miss_are_found(spark, texts, monkeypatch):
+    """With sketches that bring no texts together, the groups are still those of all pairs."""
+    expected = {tuple(r) for r in near_duplicate_groups(spark.createDataFrame(texts)).collect()}
+    nothing = spark.createDataFrame([], "a long, b long")
+    monkeypatch.setattr(near_duplicates, "_centre_pairs", lambda *_: nothing)
+    monkeypatch.setattr(near_duplicates, "_mixed_pairs", lambda *_: nothing)
+    for block in (2000, 7):
+        monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", block)
+        assert {tuple(r) for r in near_duplicate_groups(spark.createDataFrame(texts)).collect()} == expected
+
+
 def test_exact_groups_match_sql(spark, texts):
     connection = duckdb.connect()
     connection.register("documents", texts)
