@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from rosterflow.llm import near_duplicates
 
 SCHEMA = "doc_id long, text string, source string, lang string, score double, id long, size long, kept boolean, copies string, n_shingles long"
 
@@ -87,3 +88,15 @@ def test_no_documents(spark, folder, tmp_path):
     docs = spark.read.parquet(f"{folder}/documents.parquet").where("false")
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, folder).count() == 0
+
+
+def test_near_copies_go_without_help_of_sketches(spark, tmp_path, monkeypatch):
+    """Made-up texts: the second lacks a tenth of the first, the third shares less than half with it."""
+    words = [f"w{i}" for i in range(200)]
+    rows = [(1, " ".join(words)), (2, " ".join(words[20:])), (3, " ".join(words[:90]))]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/texts")
+    nothing = spark.createDataFrame([], "a long, b long")
+    monkeypatch.setattr(near_duplicates, "_centre_pairs", lambda *_: nothing)
+    monkeypatch.setattr(near_duplicates, "_mixed_pairs", lambda *_: nothing)
+    left = corpus_pipeline.dissimilar_documents(spark, spark.read.parquet(f"{tmp_path}/texts"), str(tmp_path))
+    assert sorted(r["doc_id"] for r in left.collect()) == [1, 3]
