run_employee_etl_from_csv: CSV files aren't parsed again and again to rank rows

Symptom: The job parsed both CSV folders at least seven times, to count rows, find key ranges and rank rows whose position in the files was known already.
Evidence: On 125,000 persons and 86,000 companies it read 2,243,030 rows and shuffled 70 MB; on ten times as many it was stopped after 18,990,000 rows read and over 0.706 GB of disk.
Fix: File positions run from 1 without gaps, so they count as ranks: one pass counts the rows, and the pairing needs no ranking shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1544 -> 1126 s, shuffle 6.96 -> 4.82 GB, spill 0.00 -> 0.00 GB, read 21.74 -> 10.67 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 5806 -> 3916 s, shuffle 41.72 -> 28.85 GB, spill 0.00 -> 0.00 GB, read 130.21 -> 63.92 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1480 -> 858 s, shuffle 6.89 -> 4.77 GB, spill 0.00 -> 0.00 GB, read 21.65 -> 10.62 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -12,14 +12,14 @@ from rosterflow import schemas
 from rosterflow.jobs import sql as S
 from rosterflow.jobs.employees import AS_OF_YEAR, EMPLOYEE_TABLE, MERGE_EMPLOYEES_SQL, NAMESPACE
 from rosterflow.jobs.quality import COMPANY_RANGES, PERSON_RANGES
-from rosterflow.operators.ordinal import among_first, key_ranges
+from rosterflow.operators.ordinal import KeyRange, among_first, key_ranges
 from rosterflow.operators.positional import zip_join
 from rosterflow.operators.profile import with_failed_columns
 from rosterflow.plans.employees import PERSON_PART, build_employees
 from rosterflow.plans.enrich import COMPANY_DERIVED, enrich_companies, enrich_persons
 from rosterflow.plans.pipeline import run_pipeline
 from rosterflow.session import table_root
-from rosterflow.sources.csv import read_csv_with_position
+from rosterflow.sources.csv import read_csv, read_csv_with_position
 from rosterflow.sources.landing import read_companies, read_persons
 from rosterflow.sources.tables import read_table, replace_table
 
@@ -55,13 +55,16 @@ def run_employee_etl_from_csv(
     the files.  A number that doesn't fit its column stops the run and leaves
     the previous table whole.
     """
-    sides = []
+    sides, uncounted = [], []
     for side, fields in (("persons", schemas.PERSON_FIELDS), ("companies", schemas.COMPANY_FIELDS)):
         schema = T.StructType([schemas.LANDING[side][c] for c in fields])
         path = f"{landing_dir.rstrip('/')}/{side}.csv"
         sides.append(read_csv_with_position(spark, path, schema, name="src_pos", mode="FAILFAST"))
+        uncounted.append((read_csv(spark, path, schema).select(F.monotonically_increasing_id().alias("id")), "id"))
+    # Positions in the files run from 1 without gaps, so the number of rows gives their range.
+    keys = tuple(KeyRange(1, found.rows, found.rows, dense=True) for found in key_ranges(uncounted))
     name = table or EMPLOYEE_TABLE
-    result = run_pipeline(spark, *sides, name, table_root(spark), as_of_year=as_of_year)
+    result = run_pipeline(spark, *sides, name, table_root(spark), as_of_year=as_of_year, keys=keys)
     for row in result.report.collect():
         log.info("report: %s", row.asDict())
     return read_table(spark, name)

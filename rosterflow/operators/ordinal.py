@@ -37,11 +37,15 @@ TASK_ROWS = 500_000
 
 
 class KeyRange(NamedTuple):
-    """Smallest and largest key (None without rows) and the number of rows."""
+    """Smallest and largest key (None without rows) and the number of rows.
+
+    ``dense`` says that every whole number from lo to hi is the key of exactly one row.
+    """
 
     lo: int | None
     hi: int | None
     rows: int
+    dense: bool = False
 
 
 def default_buckets(df: DataFrame) -> int:
@@ -98,11 +102,14 @@ def rank_within(
     ``order_by`` must be a whole number, unique within a group and never NULL.
     Groups compare NULLs as equal.  With ``first_name`` the group's smallest
     ``order_by`` is added too.  The rank is a BIGINT.  ``keys`` passes a key
-    range found beforehand (for example for two tables in one job).
+    range found beforehand (for example for two tables in one job).  Dense keys
+    are ranks already, but for where they start, so no row is moved for them.
     """
     if not isinstance(df.schema[order_by].dataType, T.IntegralType):
         raise TypeError(f"{order_by} must be a whole number")
     keys = keys or key_ranges([(df, order_by)])[0]
+    if keys.dense and not by and not first_name:
+        return df.withColumn(name, F.col(order_by).cast("bigint") - F.lit(keys.lo - 1))
     # Four cells or so for each task even out their sizes.
     buckets = buckets or max(default_buckets(df), 4 * keys.rows // TASK_ROWS)
     bucket = bucket_of(order_by, bucket_bits(keys, buckets, max_bits))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rosterflow import schemas
-from rosterflow.operators.ordinal import dealt, key_ranges, rank_within
+from rosterflow.operators.ordinal import KeyRange, dealt, key_ranges, rank_within
 from rosterflow.operators.positional import zip_join
 
 PERSON_PART = [
@@ -73,6 +73,7 @@ def build_employees(
     order_by: str = "src_pos",
     buckets: int | None = None,
     counts: dict | None = None,
+    keys: tuple[KeyRange, KeyRange] | None = None,
 ) -> DataFrame:
     """Pair the i-th person with the i-th company (both in ``order_by`` order).
 
@@ -80,6 +81,7 @@ def build_employees(
     person keeps its own email and country, the company contributes its name,
     email, cleaned industry and bands.  With ``counts`` the enriched input
     row counts are stored under "enriched_persons" and "enriched_companies".
+    ``keys`` passes the key ranges of persons and companies if they are known.
     """
     seen: dict = {}
     zipped = zip_join(
@@ -90,6 +92,7 @@ def build_employees(
         name="pos",
         buckets=buckets,
         counts=seen,
+        keys=keys,
     )
     if counts is not None:
         counts["enriched_persons"], counts["enriched_companies"] = seen["left"], seen["right"]

@@ -10,10 +10,11 @@ from rosterflow import schemas
 from rosterflow.jobs import loads, sharing
 from rosterflow.jobs.employees import merged_employees
 from rosterflow.operators.shifts import mix_shifts
+from rosterflow.plans import pipeline
 from rosterflow.plans.daily import load_days
 from rosterflow.sources.csv import write_csv
 from rosterflow.sources.landing import read_companies, read_persons
-from rosterflow.sources.tables import read_table
+from rosterflow.sources.tables import read_table, replace_table
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +40,29 @@ def test_csv_input_with_a_misfit_keeps_the_table(spark, sf0001, scratch):
     _same_rows(read_table(spark, table), merged_employees(spark, sf0001))
 
 
+def test_csv_input_is_read_once_for_positions_and_once_for_rows(spark, sf0001, scratch, monkeypatch):
+    written = []
+    for side, fields in (("persons", schemas.PERSON_FIELDS), ("companies", schemas.COMPANY_FIELDS)):
+        rows = read_persons(spark, sf0001) if side == "persons" else read_companies(spark, sf0001)
+        write_csv(rows, f"{scratch}/{side}.csv", order_by="src_pos", columns=fields)
+
+    def noted(df, *args, **kwargs):
+        written.append(df._jdf.queryExecution().executedPlan().toString())
+        return replace_table(df, *args, **kwargs)
+
+    monkeypatch.setattr(pipeline, "replace_table", noted)
+    stored = loads.run_employee_etl_from_csv(spark, scratch, "testing_ns.read_once")
+    _same_rows(stored, merged_employees(spark, sf0001))
+    assert [plan.count("FileScan csv") for plan in written] == [4]
+
+
+def test_csv_input_without_rows_empties_the_table(spark, sf0001, scratch):
+    for side, fields in (("persons", schemas.PERSON_FIELDS), ("companies", schemas.COMPANY_FIELDS)):
+        rows = read_persons(spark, sf0001) if side == "persons" else read_companies(spark, sf0001).limit(0)
+        write_csv(rows, f"{scratch}/{side}.csv", order_by="src_pos", columns=fields)
+    assert loads.run_employee_etl_from_csv(spark, scratch, "testing_ns.no_rows").count() == 0
+
+
 def test_invalid_rows_are_set_aside_once(spark, odd):
     table = "testing_ns.valid"
     for _ in range(2):

@@ -171,6 +171,13 @@ def test_rank_with_bounded_buckets(spark, max_bits):
     assert got == want
 
 
+def test_dense_keys_are_ranked_in_place(spark):
+    df = spark.range(5, 105).select(F.col("id").alias("k")).repartition(3)
+    ranked = with_ordinal(df, "k", keys=KeyRange(5, 104, 100, dense=True))
+    assert {(r["k"], r["pos"]) for r in ranked.collect()} == {(k, k - 4) for k in range(5, 105)}
+    assert "Window" not in ranked._jdf.queryExecution().executedPlan().toString()
+
+
 def test_more_rows_are_paired_by_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(ordinal, "TASK_ROWS", 100)
     persons = spark.range(3000).select((F.col("id") * 3).alias("p"))
