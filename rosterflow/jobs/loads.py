split_employee_table: employees find their company by a short key

Symptom: To give employees their company_id, the job shuffled all ten company columns of every landed row and of every company, several times over, and persons with derived columns that could wait.
Evidence: On 125,000 persons and 86,000 companies (0.01 GB) it wrote 99 MB of shuffle data; on ten times as many it was stopped with 785 MB written and over 0.706 GB of disk.
Fix: Companies are looked up by the SHA-256 of their content, key ranges found at the start are used again instead of running that join to find them, and names, domains and bands are derived after the pairing.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1151 -> 877 s, shuffle 10.05 -> 4.35 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 2.40 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 336 -> 369 MB; at 6 GB of input CPU 4727 -> 3539 s, shuffle 60.25 -> 26.12 GB, spill 0.00 -> 0.00 GB, read 19.30 -> 14.43 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 638 -> 470 MB; with hot keys, at 1 GB of input CPU 1186 -> 939 s, shuffle 10.16 -> 4.34 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 2.46 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 336 -> 369 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,7 +16,7 @@ from rosterflow.operators.ordinal import KeyRange, among_first, key_ranges
 from rosterflow.operators.positional import zip_join
 from rosterflow.operators.profile import with_failed_columns
 from rosterflow.plans.employees import PERSON_PART, build_employees
-from rosterflow.plans.enrich import COMPANY_DERIVED, enrich_companies, enrich_persons
+from rosterflow.plans.enrich import COMPANY_DERIVED, PERSON_DERIVED, enrich_companies, enrich_persons
 from rosterflow.plans.pipeline import run_pipeline
 from rosterflow.session import table_root
 from rosterflow.sources.csv import read_csv, read_csv_with_position
@@ -96,6 +96,13 @@ def load_valid_employees(spark: SparkSession, landing_dir: str, table: str | Non
     return read_table(spark, name)
 
 
+def _content_key(columns: list[str]) -> Column:
+    """32 bytes that stand for a row's content: the SHA-256 of all values, each behind its length, or a dash for NULL."""
+    texts = [F.col(c).cast("string") for c in columns]
+    values = [F.coalesce(F.concat(F.octet_length(t), F.lit(":"), t), F.lit("-")) for t in texts]
+    return F.unhex(F.sha2(F.concat(*values), 256))
+
+
 def split_employee_table(spark: SparkSession, landing_dir: str, namespace: str = NAMESPACE) -> DataFrame:
     """Store each company once, and employees that refer to it; returns the companies.
 
@@ -117,12 +124,15 @@ def split_employee_table(spark: SparkSession, landing_dir: str, namespace: str =
     replace_table(companies, f"{namespace}.company", table_root(spark))
     stored = read_table(spark, f"{namespace}.company")
 
-    # Structs compare nulls as equal.
-    content = F.struct(*schemas.COMPANY_FIELDS).alias("content")
+    # Rows find their company by a short key, so that its texts aren't shuffled again.
+    content = _content_key(schemas.COMPANY_FIELDS).alias("content")
     ids = landed.select("src_pos", content).join(stored.select("company_id", content), "content")
-    people = enrich_persons(persons).select(F.col("src_pos").alias("person_pos"), *PERSON_PART)
-    employees = zip_join(people, ids.select("src_pos", "company_id"), "person_pos", "src_pos", name="employee_id")
-    employees = employees.select(F.col("employee_id").cast("int"), *PERSON_PART, "company_id")
+    # Derived columns are added after the pairing; until then they would only travel along.
+    people = persons.select(F.col("src_pos").alias("person_pos"), *[c for c in PERSON_PART if c not in PERSON_DERIVED])
+    employees = zip_join(
+        people, ids.select("src_pos", "company_id"), "person_pos", "src_pos", name="employee_id", keys=(person_keys, company_keys)
+    )
+    employees = enrich_persons(employees).select(F.col("employee_id").cast("int"), *PERSON_PART, "company_id")
     rows = replace_table(employees, f"{namespace}.company_employee", table_root(spark), sort_within="employee_id")
     log.info("stored %d employees of %d companies", rows, stored.count())
     return stored

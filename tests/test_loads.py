@@ -86,6 +86,46 @@ def test_split_tables_give_the_employees_again(spark, odd):
     _same_rows(people.join(of_company, "company_id").select(*schemas.EMPLOYEE_COLUMNS), merged_employees(spark, odd))
 
 
+def _shuffled(df):
+    """The types of the rows in every shuffle of the plan."""
+    def below(node):
+        yield node
+        for i in range(node.children().size()):
+            yield from below(node.children().apply(i))
+
+    nodes = below(df._jdf.queryExecution().executedPlan().initialPlan())
+    return [node.schema().simpleString() for node in nodes if node.nodeName() == "Exchange"]
+
+
+def test_employees_find_their_company_by_a_short_key(spark, odd, monkeypatch):
+    shuffles = {}
+
+    def noted(df, table, *args, **kwargs):
+        shuffles[table] = _shuffled(df)
+        return replace_table(df, table, *args, **kwargs)
+
+    monkeypatch.setattr(loads, "replace_table", noted)
+    loads.split_employee_table(spark, odd, "testing_ns")
+    assert shuffles["testing_ns.company_employee"]
+    for row in shuffles["testing_ns.company_employee"]:
+        assert "catch_phrase" not in row and "fullname" not in row
+
+
+def test_companies_that_nearly_agree_stay_apart(spark, scratch):
+    """Made-up companies: gaps against empty texts, texts that give the same when joined, and one that lands three times."""
+    texts = [("a", "b"), ("ab", ""), ("ab", None), (None, "ab"), ("", "ab"), ("a", "b"), (None, None), ("1:a", "-"), ("a", "b"), ("-", "1:a")]
+    landed = [(3 * i, name, email, 5) for i, (name, email) in enumerate(texts)]
+    for side, rows in (("companies", "name string, email string, revenue int"), ("persons", "firstname string, email string, age int")):
+        spark.createDataFrame(landed, f"src_pos long, {rows}").write.parquet(f"{scratch}/{side}.parquet")
+    companies = loads.split_employee_table(spark, scratch, "testing_ns")
+    first = {text: 3 * texts.index(text) for text in texts}
+    assert {(c.company_id, c.name, c.email, c.landings) for c in companies.collect()} == {
+        (first[text], *text, texts.count(text)) for text in texts
+    }
+    people = read_table(spark, "testing_ns.company_employee").collect()
+    assert {(p.employee_id, p.firstname, p.company_id) for p in people} == {(i + 1, text[0], first[text]) for i, text in enumerate(texts)}
+
+
 def test_reloaded_day_without_pairs_is_emptied(spark, sf0001):
     persons, companies = read_persons(spark, sf0001), read_companies(spark, sf0001)
     table = "testing_ns.by_day"
