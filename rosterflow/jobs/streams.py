stream_employees_merge: each micro-batch is read three times instead of five

Symptom: For every micro-batch the merge read both sides in full five times, each time deriving names, domains and bands, to find key ranges and to count and rank each side.
Evidence: On 1,250,000 persons and 860,000 companies (0.10 GB) it read 13,164,840 rows, wrote 381 MB of shuffle data and took 334 CPU seconds a GB.
Fix: The keys are read once and kept on disk for the batch's key ranges and counts, and persons get their derived columns only when they are paired; streams begun before go on as they are.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 735 -> 632 s, shuffle 3.81 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 2.39 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 705 -> 537 MB; at 6 GB of input CPU 2800 -> 2363 s, shuffle 22.81 -> 18.21 GB, spill 2.23 -> 0.44 GB, read 20.61 -> 14.33 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 1342 -> 1007 MB; with hot keys, at 1 GB of input CPU 726 -> 569 s, shuffle 3.76 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 2.37 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 705 -> 537 MB.

@@ -99,7 +99,7 @@ def stream_employees_merge(
     base = work_dir or fresh_path(spark, "stream_employees_merge")
     year = as_of_year if as_of_year is not None else current_year()
     both = merge_input(
-        enrich_persons(_stream(spark, landing_dir, "persons", max_files)),
+        _stream(spark, landing_dir, "persons", max_files),
         enrich_companies(_stream(spark, landing_dir, "companies", max_files), year),
     )
     step = PositionalMerge(f"{base}/state", f"{base}/output")

@@ -96,6 +96,7 @@ def rank_within(
     buckets: int | None = None,
     keys: KeyRange | None = None,
     max_bits: int = MAX_BITS,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``name``: the 1-based rank of ``order_by`` within each group of ``by``.
 
@@ -104,6 +105,8 @@ def rank_within(
     ``order_by`` is added too.  The rank is a BIGINT.  ``keys`` passes a key
     range found beforehand (for example for two tables in one job).  Dense keys
     are ranks already, but for where they start, so no row is moved for them.
+    Rows are counted in ``counted`` if that is given: a frame with the same keys
+    and groups that is cheaper to read than ``df``.
     """
     if not isinstance(df.schema[order_by].dataType, T.IntegralType):
         raise TypeError(f"{order_by} must be a whole number")
@@ -116,12 +119,13 @@ def rank_within(
     # One cell column = (group, bucket).  Partitioning by the whole cell, never
     # by the group alone, keeps a hot group spread over its buckets.
     group = [F.struct(*[F.col(b) for b in by]).alias("g")] if by else []
-    keyed = df.withColumn(_CELL, F.struct(*group, bucket.alias("b")))
+    cell = F.struct(*group, bucket.alias("b"))
+    keyed = df.withColumn(_CELL, cell)
 
     aggs = [F.count(F.lit(1)).alias(_COUNT)]
     if first_name:
         aggs.append(F.min(order_by).alias(_FIRST))
-    per_cell = keyed.groupBy(_CELL).agg(*aggs)
+    per_cell = (keyed if counted is None else counted.withColumn(_CELL, cell)).groupBy(_CELL).agg(*aggs)
     group_of = [F.col(f"{_CELL}.g")] if by else []
     before = Window.partitionBy(*group_of).orderBy(F.col(f"{_CELL}.b")).rowsBetween(Window.unboundedPreceding, -1)
     cols = [_CELL, F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).alias(_OFFSET)]
@@ -136,10 +140,15 @@ def rank_within(
 
 
 def with_ordinal(
-    df: DataFrame, order_by: str, name: str = "pos", buckets: int | None = None, keys: KeyRange | None = None
+    df: DataFrame,
+    order_by: str,
+    name: str = "pos",
+    buckets: int | None = None,
+    keys: KeyRange | None = None,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Number all rows 1..n without gaps in ascending ``order_by``."""
-    return rank_within(df, order_by, (), name=name, buckets=buckets, keys=keys)
+    return rank_within(df, order_by, (), name=name, buckets=buckets, keys=keys, counted=counted)
 
 
 def among_first(df: DataFrame, order_by: str, n: int, keys: KeyRange | None = None) -> Column:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from rosterflow.jobs import employees as E
 from rosterflow.jobs import streams as ST
-from rosterflow.plans.enrich import enrich_persons
-from rosterflow.sources.landing import read_persons
+from rosterflow.plans.enrich import enrich_companies, enrich_persons
+from rosterflow.sources.landing import read_companies, read_persons
 from rosterflow.streaming import jobs as SJ
+from rosterflow.streaming.merge import PositionalMerge, merge_input, read_merged
 from rosterflow.streaming.sources import landing_stream
 from rosterflow import schemas
 
@@ -87,6 +88,23 @@ def test_merge_stream_equals_batch_merge(spark, landing, sf0001):
     assert _rows(streamed, cols) == _rows(batch, cols)
 
 
+def test_merge_reads_a_batch_once_for_keys_and_once_for_each_side(spark, sf0001, tmp_path):
+    rows = merge_input(enrich_persons(read_persons(spark, sf0001)), enrich_companies(read_companies(spark, sf0001), 2025))
+    read = spark.sparkContext.accumulator(0)
+
+    def noted(row):
+        read.add(1)
+        return row
+
+    batch = spark.createDataFrame(rows.rdd.map(noted), rows.schema)
+    kept = len(spark.sparkContext._jsc.getPersistentRDDs())
+    PositionalMerge(f"{tmp_path}/state", f"{tmp_path}/output")(batch, 0)
+    assert read.value == 3 * rows.count()
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) == kept
+    cols = schemas.EMPLOYEE_COLUMNS
+    assert _rows(read_merged(spark, f"{tmp_path}/output"), cols) == _rows(E.merged_employees(spark, sf0001), cols)
+
+
 def test_windowed_counts_never_exceed_rows(spark, landing):
     out = ST.stream_windowed_counts_with_watermark(spark, landing, max_files=1)
     total = out.agg(F.sum("person_count")).first()[0] or 0
